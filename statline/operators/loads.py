@@ -187,6 +187,7 @@ def append_parent_child(spark: SparkSession, parent: DataFrame, child: DataFrame
     parent = parent.checkpoint()
     child = child.checkpoint()
     written = []
+    # the checkpointed batches no longer depend on the tables written below
     for df, path in ((child, child_path), (parent, parent_path)):
         existing = read_existing(spark, path)
         if existing is not None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,15 +10,20 @@ from pyspark.sql import functions as F
 
 from statline.operators import events as ev
 from statline.operators import pro
-from statline.operators.reports import CURRENT, LEGACY, ParsedReports, parse_reports, report_lines, \
-    sectioned_lines, classify_pages
+from statline.operators.reports import CURRENT, LEGACY, ParsedReports, classify_pages, parse_reports, \
+    report_lines, sectioned_lines
 from statline.sources.files import accepted_text, check_files
 from statline.sources.payloads import landed
-from statline.session import read_table
+from statline.session import new_run_dir, read_table, stage
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ev.completed_events(landed(spark, base_dir, "event_pages"))
+    """Completed events of the pages read, written once so later steps start from files."""
+    return stage(spark, ev.completed_events(landed(spark, base_dir, "event_pages")), "events")
+
+
+def _stager(spark: SparkSession, label: str):
+    return lambda df: stage(spark, df, label)
 
 
 def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -25,7 +31,8 @@ def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, base_dir: str) -> ParsedReports:
-    return parse_reports(_pages(spark, base_dir), ev.report_teams(_events(spark, base_dir)))
+    return parse_reports(_pages(spark, base_dir), ev.report_teams(_events(spark, base_dir)),
+                         _stager(spark, "report-rows"))
 
 
 # ---- listing ------------------------------------------------------------------
@@ -184,7 +191,8 @@ class ProBatch:
 
 
 def pro_batch(events: DataFrame, pages: DataFrame, files: DataFrame | None = None,
-              loaded_ids: DataFrame | None = None) -> ProBatch:
+              loaded_ids: DataFrame | None = None,
+              materialize: Callable[[DataFrame], DataFrame] | None = None) -> ProBatch:
     """Build the matches and player rows that a load would append.
 
     ``events`` are completed events with feed coordinates; ``loaded_ids``
@@ -194,6 +202,8 @@ def pro_batch(events: DataFrame, pages: DataFrame, files: DataFrame | None = Non
     report is readable when it has pages.
     """
     eligible = ev.eligible_events(events, loaded_ids)
+    if materialize is not None:
+        eligible = materialize(eligible)
     teams = ev.report_teams(eligible)
     wanted = pages.join(teams.select("report_url"), "report_url", "left_semi")
     if files is not None:
@@ -202,7 +212,7 @@ def pro_batch(events: DataFrame, pages: DataFrame, files: DataFrame | None = Non
         wanted = wanted.join(readable, "report_url", "left_semi")
     else:
         readable = wanted.select("report_url").distinct()
-    parsed = parse_reports(wanted, teams)
+    parsed = parse_reports(wanted, teams, materialize)
     verdicts = parsed.verdicts()
     routes = pro.route_rejects(eligible, readable, parsed.layouts, parsed.player_counts(), verdicts)
     loadable = eligible.join(routes.where(F.col("reject_reason").isNull()).select("event_id"), "event_id", "left_semi")
@@ -216,7 +226,8 @@ def pro_batch(events: DataFrame, pages: DataFrame, files: DataFrame | None = Non
 
 def _batch(spark: SparkSession, base_dir: str, with_files: bool = False) -> ProBatch:
     files = read_table(spark, base_dir, "report_files") if with_files else None
-    return pro_batch(_events(spark, base_dir), _pages(spark, base_dir), files)
+    return pro_batch(_events(spark, base_dir), _pages(spark, base_dir), files,
+                     materialize=_stager(spark, "pro-batch"))
 
 
 def project_matches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -298,3 +309,66 @@ def match_leaders(spark: SparkSession, base_dir: str) -> DataFrame:
 def row_identity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pro player rows whose kill percentage or points disagree with their own counts."""
     return pro.row_identity_failures(_batch(spark, base_dir).boxscores)
+
+
+# ---- table loads ----------------------------------------------------------------
+
+def load_pro(spark: SparkSession, base_dir: str, root: str, season: int | None = None) -> ProBatch:
+    """One pro volleyball run: new events and reports into ``<root>/matches`` and ``<root>/boxscores``.
+
+    Already-loaded match ids come from the matches table (the record of
+    what is loaded).  Player rows are written before match rows, so a
+    crash between the two writes is healed by the next run.
+    """
+    from statline.operators.loads import append_parent_child, read_existing
+
+    events = _events(spark, base_dir)
+    if season is not None:
+        events = events.where(F.col("season_id") == int(season))
+    matches_path, box_path = f"{root}/matches", f"{root}/boxscores"
+    stored = read_existing(spark, matches_path)
+    loaded_ids = stored.select("volley_station_match_id") if stored is not None else None
+    batch = pro_batch(events, _pages(spark, base_dir), read_table(spark, base_dir, "report_files"), loaded_ids,
+                      materialize=_stager(spark, "pro-batch"))
+    append_parent_child(spark, batch.matches, batch.boxscores, matches_path, box_path, "volley_station_match_id")
+    return batch
+
+
+def load_pro_volleyball(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Outcome per eligible event of a load into empty (or given) tables.
+
+    One row per event: its reject reason (NULL when loaded), checksum flag
+    and the player rows stored for it.
+    """
+    from pyspark.storagelevel import StorageLevel
+
+    root = root or new_run_dir(spark, "pro")
+    batch = load_pro(spark, base_dir, root)
+    routes = batch.routes.persist(StorageLevel.MEMORY_AND_DISK)
+    stored = spark.read.parquet(f"{root}/boxscores").groupBy(
+        F.col("schedule_event_id").alias("event_id")).agg(F.count(F.lit(1)).cast("bigint").alias("stored_rows")) \
+        if _exists(spark, f"{root}/boxscores") else None
+    out = routes if stored is None else routes.join(stored, "event_id", "left")
+    if stored is None:
+        out = out.withColumn("stored_rows", F.lit(None).cast("bigint"))
+    return out.select("event_id", "volley_station_match_id", "report", "layout", "reject_reason", "checksum_ok",
+                      F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    from statline.operators.loads import read_existing
+
+    return read_existing(spark, path) is not None
+
+
+def append_matches_and_players(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Matches and their stored player rows after loading twice; the second run appends nothing."""
+    root = root or new_run_dir(spark, "pro")
+    load_pro(spark, base_dir, root)
+    load_pro(spark, base_dir, root)
+    matches = spark.read.parquet(f"{root}/matches")
+    box = spark.read.parquet(f"{root}/boxscores").groupBy("schedule_event_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("player_rows"))
+    return matches.join(box, "schedule_event_id", "left").select(
+        "schedule_event_id", "volley_station_match_id", "checksum_ok", "source_format",
+        F.coalesce("player_rows", F.lit(0)).cast("bigint").alias("player_rows"))

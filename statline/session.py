@@ -36,3 +36,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
+    """Write an intermediate result once as Parquet under the checkpoint root and read it back.
+
+    Later steps then start from files instead of re-running (and
+    re-planning) the lineage, and a lost executor only costs the re-read.
+    """
+    path = new_run_dir(spark, f"stage-{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
