@@ -326,3 +326,130 @@ def approx_distinct_batters_per_pitcher(spark: SparkSession, base_dir: str, rsd:
     """
     p = _pitches(spark, base_dir)
     return p.groupBy("pitcher").agg(F.approx_count_distinct("batter", rsd).cast("bigint").alias("batters_faced_est"))
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
+# Each statement restates what one job returns with its default parameters, straight
+# from the base tables, so tests can compare the Spark plan with an independent query.
+
+# The default run date / cutoff: the middle day of the publication span.
+_MIDPOINT_SQL = (
+    "(SELECT CAST(min(landed_date) + CAST((max(landed_date) - min(landed_date)) // 2 AS INTEGER) AS DATE) "
+    "FROM pitch_log)"
+)
+
+DATE_RANGE_SCAN_SQL = """
+SELECT * FROM pitch_log
+WHERE game_date BETWEEN (SELECT min(game_date) FROM pitch_log) AND (SELECT max(game_date) FROM pitch_log)
+"""
+
+LOOKBACK_DAYS_SQL = f"""
+WITH run AS (SELECT {_MIDPOINT_SQL} AS as_of),
+days AS (SELECT CAST(as_of - CAST(k AS INTEGER) AS DATE) AS day, as_of FROM run, range(1, 4) t(k))
+SELECT day,
+       (SELECT count(*) FROM pitch_log p WHERE p.game_date = days.day AND p.landed_date <= days.as_of) AS visible_rows
+FROM days
+"""
+
+UNLOADED_BATCH_ROWS_SQL = f"""
+WITH c AS (SELECT {_MIDPOINT_SQL} AS cutoff)
+SELECT p.* FROM pitch_log p, c
+WHERE p.landed_date > c.cutoff
+  AND (p.game_date IS NULL OR p.game_date NOT IN (
+       SELECT t.game_date FROM pitch_log t, c c2 WHERE t.landed_date <= c2.cutoff AND t.game_date IS NOT NULL))
+"""
+
+ALREADY_LOADED_DATES_SQL = f"""
+WITH c AS (SELECT {_MIDPOINT_SQL} AS cutoff)
+SELECT DISTINCT t.game_date FROM pitch_log t, c
+WHERE t.landed_date <= c.cutoff AND t.game_date IS NOT NULL
+  AND t.game_date IN (SELECT b.game_date FROM pitch_log b, c c2 WHERE b.landed_date > c2.cutoff)
+"""
+
+RECENT_LOAD_ROWS_SQL = f"""
+WITH run AS (SELECT {_MIDPOINT_SQL} AS as_of)
+SELECT p.* FROM pitch_log p, run
+WHERE p.landed_date <= run.as_of AND p.game_date BETWEEN run.as_of - 3 AND run.as_of - 1
+"""
+
+BACKFILL_ROWS_SQL = DATE_RANGE_SCAN_SQL
+
+ALL_PITCH_ROWS_SQL = "SELECT * FROM pitch_log"
+
+FIRST_LANDING_ROWS_SQL = """
+SELECT p.* FROM pitch_log p
+WHERE p.game_date IS NULL
+   OR p.landed_date = (SELECT min(q.landed_date) FROM pitch_log q WHERE q.game_date = p.game_date)
+"""
+
+DAILY_RUN_AUDIT_SQL = """
+WITH bounds AS (SELECT min(landed_date) AS lo, max(landed_date) AS hi FROM pitch_log),
+runs AS (SELECT CAST(lo + CAST(k AS INTEGER) AS DATE) AS as_of FROM bounds, range(0, (SELECT hi - lo + 1 FROM bounds)) t(k)),
+fetched AS (
+  SELECT r.as_of, p.game_date FROM runs r JOIN pitch_log p
+    ON p.landed_date <= r.as_of AND p.game_date BETWEEN r.as_of - 3 AND r.as_of - 1),
+fetched_days AS (SELECT DISTINCT as_of, game_date FROM fetched),
+flags AS (
+  SELECT fd.as_of, fd.game_date,
+         EXISTS (SELECT 1 FROM fetched_days e WHERE e.game_date = fd.game_date AND e.as_of < fd.as_of) AS skipped
+  FROM fetched_days fd)
+SELECT r.as_of,
+       count(f.game_date) AS rows_fetched,
+       count(f.game_date) FILTER (WHERE fl.skipped) AS rows_skipped,
+       count(f.game_date) FILTER (WHERE NOT fl.skipped) AS rows_loaded,
+       coalesce(list_sort(list(DISTINCT f.game_date) FILTER (WHERE fl.skipped)), []::DATE[]) AS skipped_dates
+FROM runs r
+LEFT JOIN fetched f ON f.as_of = r.as_of
+LEFT JOIN flags fl ON fl.as_of = f.as_of AND fl.game_date = f.game_date
+GROUP BY r.as_of
+"""
+
+NEVER_LOADED_DAYS_SQL = """
+SELECT game_date, count(*) AS pitch_rows, min(landed_date) AS first_landed
+FROM pitch_log GROUP BY game_date
+HAVING NOT bool_or(landed_date <= game_date + 3)
+"""
+
+LANDING_LATENESS_SQL = """
+SELECT game_date, count(*) AS rows,
+       count(*) FILTER (WHERE landed_date = game_date + 1) AS next_day_rows,
+       min(landed_date) AS first_landed, max(landed_date) AS last_landed,
+       count(*) FILTER (WHERE landed_date > game_date + 3) AS late_rows
+FROM pitch_log GROUP BY game_date
+"""
+
+REPEATED_DOWNLOADS_SQL = """
+WITH per_game AS (
+  SELECT game_pk, count(*) AS n_rows, count(DISTINCT (at_bat_number, pitch_number)) AS pitches
+  FROM pitch_log GROUP BY game_pk),
+whole AS (SELECT game_pk, count(*) AS n_lines FROM (SELECT DISTINCT * FROM pitch_log) GROUP BY game_pk),
+repeated AS (
+  SELECT DISTINCT game_pk FROM pitch_log GROUP BY game_pk, at_bat_number, pitch_number HAVING count(*) > 1)
+SELECT g.game_pk, g.pitches, g.n_rows - g.pitches AS extra_rows, g.n_rows - w.n_lines AS exact_copies
+FROM per_game g JOIN whole w USING (game_pk) JOIN repeated USING (game_pk)
+"""
+
+DAILY_VELOCITY_SQL = """
+SELECT pitcher, game_date, pitch_type, count(*) AS pitches,
+       avg(release_speed) AS mean_speed, max(release_speed) AS max_speed
+FROM (SELECT DISTINCT * FROM pitch_log)
+GROUP BY pitcher, game_date, pitch_type
+"""
+
+EXIT_VELOCITY_LEADERS_SQL = """
+WITH per AS (
+  SELECT batter, count(*) AS balls, avg(exit_velocity) AS mean_ev, max(exit_velocity) AS max_ev
+  FROM (SELECT DISTINCT * FROM pitch_log) WHERE exit_velocity IS NOT NULL
+  GROUP BY batter HAVING count(*) >= 25)
+SELECT row_number() OVER (ORDER BY mean_ev DESC, batter) AS position, batter, balls, mean_ev, max_ev
+FROM per ORDER BY mean_ev DESC, batter LIMIT 20
+"""
+
+LATE_DAY_STREAM_ROWS_SQL = """
+WITH bounds AS (SELECT max(landed_date) AS hi FROM pitch_log),
+first AS (SELECT game_date, min(landed_date) AS fl FROM pitch_log GROUP BY game_date),
+run AS (
+  SELECT game_date, greatest(game_date + 1, fl) AS r FROM first, bounds
+  WHERE greatest(game_date + 1, fl) <= game_date + 3 AND greatest(game_date + 1, fl) <= hi)
+SELECT p.* FROM pitch_log p JOIN run USING (game_date) WHERE p.landed_date <= run.r
+"""
