@@ -77,3 +77,59 @@ def backfill_date_range(spark: SparkSession, base_dir: str, start=None, end=None
     return days.join(counts, "day", "left").select(
         "day", F.coalesce("completed_games", F.lit(0)).cast("bigint").alias("completed_games"))
 
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
+
+# A landed response counts when it is one complete JSON object.
+VALID_PAYLOAD_SQL = "json_valid(payload) AND json_type(payload) = 'OBJECT'"
+
+# Completed hockey games per schedule date, from every valid schedule response.
+HOCKEY_COMPLETED_SQL = f"""
+SELECT DISTINCT g->>'id' AS game_id, schedule_date AS game_date
+FROM (SELECT schedule_date, unnest(CAST(json_extract(payload, '$.games') AS JSON[])) AS g
+      FROM rink_schedules WHERE {VALID_PAYLOAD_SQL})
+WHERE (g->>'id') IS NOT NULL AND (g->>'gameState') IN ('OFF', 'FINAL', 'OFFICIAL')
+"""
+
+# Completed college games per board date.
+COLLEGE_COMPLETED_SQL = f"""
+SELECT DISTINCT sport, division, g->'game'->>'gameID' AS game_id, board_date AS game_date
+FROM (SELECT sport, division, board_date, unnest(CAST(json_extract(payload, '$.games') AS JSON[])) AS g
+      FROM college_scoreboards WHERE {VALID_PAYLOAD_SQL})
+WHERE (g->'game'->>'gameID') IS NOT NULL AND (g->'game'->>'gameState') = 'final'
+"""
+
+
+def latest_valid_sql(table: str) -> str:
+    """The latest valid response per game id of a boxscore table."""
+    return f"""
+    SELECT * EXCLUDE (rn) FROM (
+      SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY fetched_at DESC, payload_id DESC) AS rn
+      FROM {table} WHERE {VALID_PAYLOAD_SQL}) WHERE rn = 1
+    """
+
+
+COMPLETED_GAMES_SQL = f"""
+SELECT 'hockey' AS league, CAST(NULL AS VARCHAR) AS division, game_id, game_date FROM ({HOCKEY_COMPLETED_SQL})
+UNION
+SELECT sport, division, game_id, game_date FROM ({COLLEGE_COMPLETED_SQL})
+"""
+
+SCHEDULE_BOXSCORE_PAIRS_SQL = f"""
+SELECT 'hockey' AS league, h.game_id, h.game_date, b.payload_id AS boxscore_payload_id
+FROM ({HOCKEY_COMPLETED_SQL}) h LEFT JOIN ({latest_valid_sql('rink_boxscores')}) b
+  ON TRY_CAST(h.game_id AS BIGINT) = b.game_id
+UNION ALL
+SELECT c.league, c.game_id, c.game_date, b.payload_id
+FROM (SELECT DISTINCT sport AS league, game_id, game_date FROM ({COLLEGE_COMPLETED_SQL})) c
+LEFT JOIN ({latest_valid_sql('college_boxscores')}) b ON c.game_id = b.game_id
+"""
+
+BACKFILL_DAY_COUNTS_SQL = f"""
+WITH bounds AS (SELECT min(schedule_date) AS lo, max(schedule_date) AS hi FROM rink_schedules),
+days AS (SELECT CAST(lo + CAST(k AS INTEGER) AS DATE) AS day FROM bounds, range(0, (SELECT hi - lo + 1 FROM bounds)) t(k))
+SELECT d.day, count(DISTINCT h.game_id) AS completed_games
+FROM days d LEFT JOIN ({HOCKEY_COMPLETED_SQL}) h ON h.game_date = d.day
+GROUP BY d.day
+"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.operators import games, loads
-from statline.plans.games import hockey_boxscores, hockey_games
+from statline.plans.games import HOCKEY_COMPLETED_SQL, hockey_boxscores, hockey_games, latest_valid_sql
 from statline.session import new_run_dir
 
 
@@ -141,3 +141,127 @@ HOCKEY_TYPES = [
     ("toi", "STRING"), ("shots_against", "BIGINT"), ("saves", "BIGINT"), ("goals_against", "BIGINT"),
     ("save_pctg", "DOUBLE"), ("decision", "STRING"),
 ]
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
+
+
+
+def _player_rows_sql(groups: list[tuple[str, str]]) -> str:
+    """One row per player object of the named arrays (feed key, group name) of both sides."""
+    parts = []
+    for side, key in (("away", "awayTeam"), ("home", "homeTeam")):
+        for array, group in groups:
+            parts.append(
+                f"SELECT game_id, CAST(payload->>'gameDate' AS DATE) AS game_date, payload->'{key}'->>'abbrev' AS team, "
+                f"'{side}' AS home_away, '{group}' AS position_group, "
+                f"unnest(CAST(payload->'playerByGameStats'->'{key}'->'{array}' AS JSON[])) AS p FROM latest")
+    return " UNION ALL ".join(parts)
+
+
+def _whole(field: str) -> str:
+    return f"CASE WHEN json_type(p->'{field}') IN ('BIGINT', 'UBIGINT') THEN CAST(p->>'{field}' AS BIGINT) END"
+
+
+_NAME = ("CASE json_type(p->'name') WHEN 'VARCHAR' THEN p->>'name' "
+         "WHEN 'OBJECT' THEN p->'name'->>'default' END")
+
+_SKATERS_SELECT = f"""
+SELECT game_id, game_date, team, home_away, position_group, {_whole('playerId')} AS player_id, {_NAME} AS player_name,
+       p->>'position' AS position, {_whole('goals')} AS goals, {_whole('assists')} AS assists,
+       {_whole('points')} AS points, {_whole('plusMinus')} AS plus_minus, {_whole('pim')} AS penalty_minutes,
+       {_whole('sog')} AS shots_on_goal, {_whole('hits')} AS hits, {_whole('blockedShots')} AS blocked_shots,
+       p->>'toi' AS toi
+"""
+
+_GOALIES_SELECT = f"""
+SELECT game_id, game_date, team, home_away, 'goalie' AS position_group, {_whole('playerId')} AS player_id,
+       {_NAME} AS player_name, 'G' AS position, p->>'toi' AS toi, {_whole('shotsAgainst')} AS shots_against,
+       {_whole('saves')} AS saves, {_whole('goalsAgainst')} AS goals_against,
+       TRY_CAST(p->>'savePctg' AS DOUBLE) AS save_pctg, p->>'decision' AS decision
+"""
+
+SKATER_ROWS_SQL = f"""
+WITH latest AS ({latest_valid_sql('rink_boxscores')})
+{_SKATERS_SELECT} FROM ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense')])})
+"""
+
+GOALIE_ROWS_SQL = f"""
+WITH latest AS ({latest_valid_sql('rink_boxscores')})
+{_GOALIES_SELECT} FROM ({_player_rows_sql([('goalies', 'goalie')])})
+"""
+
+_COMPLETED_LATEST_SQL = f"""
+latest AS (SELECT * FROM ({latest_valid_sql('rink_boxscores')})
+           WHERE game_id IN (SELECT TRY_CAST(game_id AS BIGINT) FROM ({HOCKEY_COMPLETED_SQL})))
+"""
+
+SKATER_SEASON_TOTALS_SQL = f"""
+WITH {_COMPLETED_LATEST_SQL},
+rows AS ({_SKATERS_SELECT} FROM ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense')])}))
+SELECT player_id, count(DISTINCT game_id) AS games, coalesce(sum(goals), 0) AS goals,
+       coalesce(sum(assists), 0) AS assists, coalesce(sum(points), 0) AS points,
+       coalesce(sum(shots_on_goal), 0) AS shots_on_goal
+FROM rows GROUP BY player_id
+"""
+
+GOALIE_SAVE_LEADERS_SQL = f"""
+WITH {_COMPLETED_LATEST_SQL},
+rows AS ({_GOALIES_SELECT} FROM ({_player_rows_sql([('goalies', 'goalie')])})),
+per AS (SELECT player_id, count(DISTINCT game_id) AS games, coalesce(sum(shots_against), 0) AS shots_against,
+               coalesce(sum(saves), 0) AS saves
+        FROM rows GROUP BY player_id HAVING coalesce(sum(shots_against), 0) >= 100)
+SELECT row_number() OVER (ORDER BY saves / shots_against DESC, player_id) AS position, player_id, games,
+       shots_against, saves, saves / shots_against AS save_pct
+FROM per ORDER BY saves / shots_against DESC, player_id LIMIT 10
+"""
+
+
+def _all_null_sql(group: str, arrays: list[tuple[str, str]], fields: tuple[str, ...]) -> str:
+    checks = " UNION ALL ".join(
+        f"SELECT game_date, '{group}' AS position_group, '{f}' AS field FROM rows_{group} "
+        f"GROUP BY game_date HAVING count(p->>'{f}') = 0" for f in fields)
+    return f"rows_{group} AS ({_player_rows_sql(arrays)})", checks
+
+
+_SK_CTE, _SK_CHECKS = _all_null_sql("skater", [("forwards", "forward"), ("defense", "defense")], SKATER_FEED_FIELDS)
+_GO_CTE, _GO_CHECKS = _all_null_sql("goalie", [("goalies", "goalie")], GOALIE_FEED_FIELDS)
+
+ALL_NULL_FIELDS_SQL = f"""
+WITH latest AS ({latest_valid_sql('rink_boxscores')}), {_SK_CTE}, {_GO_CTE}
+{_SK_CHECKS} UNION ALL {_GO_CHECKS}
+"""
+
+_HOCKEY_LOAD_CTES = f"""
+done AS (SELECT DISTINCT TRY_CAST(game_id AS BIGINT) AS gid, game_date AS sched_date FROM ({HOCKEY_COMPLETED_SQL})),
+valid AS ({latest_valid_sql('rink_boxscores')}),
+latest AS (SELECT v.* EXCLUDE (payload), v.payload, d.sched_date FROM done d JOIN valid v ON v.game_id = d.gid),
+players AS ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense'), ('goalies', 'goalie')]).replace(
+    "CAST(payload->>'gameDate' AS DATE)", "sched_date")}),
+blocked AS (SELECT 1 FROM done WHERE gid NOT IN (SELECT game_id FROM valid))
+"""
+
+HOCKEY_LOAD_ROWS_SQL = f"""
+WITH {_HOCKEY_LOAD_CTES}
+SELECT game_id, game_date, team, home_away, position_group, {_whole('playerId')} AS player_id,
+       {_NAME} AS player_name,
+       CASE WHEN position_group = 'goalie' THEN 'G' ELSE p->>'position' END AS position,
+       {_whole('goals')} AS goals, {_whole('assists')} AS assists, {_whole('points')} AS points,
+       {_whole('plusMinus')} AS plus_minus, {_whole('pim')} AS penalty_minutes, {_whole('sog')} AS shots_on_goal,
+       {_whole('hits')} AS hits, {_whole('blockedShots')} AS blocked_shots, p->>'toi' AS toi,
+       {_whole('shotsAgainst')} AS shots_against, {_whole('saves')} AS saves,
+       {_whole('goalsAgainst')} AS goals_against, TRY_CAST(p->>'savePctg' AS DOUBLE) AS save_pctg,
+       p->>'decision' AS decision
+FROM players WHERE NOT EXISTS (SELECT 1 FROM blocked)
+"""
+
+DAILY_STREAM_ROWS_SQL = f"""
+WITH done AS (SELECT DISTINCT TRY_CAST(game_id AS BIGINT) AS gid, game_date AS sched_date FROM ({HOCKEY_COMPLETED_SQL})),
+valid AS ({latest_valid_sql('rink_boxscores')}),
+held AS (SELECT DISTINCT sched_date FROM done WHERE gid NOT IN (SELECT game_id FROM valid)),
+latest AS (SELECT v.*, d.sched_date FROM done d JOIN valid v ON v.game_id = d.gid
+           WHERE d.sched_date NOT IN (SELECT sched_date FROM held)),
+players AS ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense'), ('goalies', 'goalie')]).replace(
+    "CAST(payload->>'gameDate' AS DATE)", "sched_date")})
+SELECT game_id, game_date, team, home_away, position_group, {_whole('playerId')} AS player_id FROM players
+"""
