@@ -82,7 +82,19 @@ def backfill_date_range(spark: SparkSession, base_dir: str, start=None, end=None
 # ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
 
 # A landed response counts when it is one complete JSON object.
-VALID_PAYLOAD_SQL = "json_valid(payload) AND json_type(payload) = 'OBJECT'"
+VALID_PAYLOAD_SQL = "(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)"
+
+
+def decimal_text_sql(expr: str) -> str:
+    """A JSON value's text as DOUBLE when it is a plain signed decimal, else NULL."""
+    v = f"trim({expr})"
+    return f"(CASE WHEN regexp_full_match({v}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST({v} AS DOUBLE) END)"
+
+
+def whole_text_sql(expr: str) -> str:
+    """A JSON value's text as BIGINT when it is a signed decimal without fraction, else NULL."""
+    d = decimal_text_sql(expr)
+    return f"(CASE WHEN {d} = floor({d}) THEN CAST({d} AS BIGINT) END)"
 
 # Completed hockey games per schedule date, from every valid schedule response.
 HOCKEY_COMPLETED_SQL = f"""

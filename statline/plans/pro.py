@@ -14,6 +14,7 @@ from statline.operators.reports import CURRENT, LEGACY, ParsedReports, classify_
     report_lines, sectioned_lines
 from statline.sources.files import accepted_text, check_files
 from statline.sources.payloads import landed
+from statline.plans.games import VALID_PAYLOAD_SQL, whole_text_sql
 from statline.session import new_run_dir, read_table, stage
 
 
@@ -372,3 +373,96 @@ def append_matches_and_players(spark: SparkSession, base_dir: str, root: str | N
     return matches.join(box, "schedule_event_id", "left").select(
         "schedule_event_id", "volley_station_match_id", "checksum_ok", "source_format",
         F.coalesce("player_rows", F.lit(0)).cast("bigint").alias("player_rows"))
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
+
+_PDF_OK_SQL = ("starts_with(hex(content), '255044462D') "
+               "AND (declared_length IS NULL OR declared_length = octet_length(content))")
+
+FILE_CHECKS_SQL = """
+SELECT report_url, octet_length(content) AS size, reason IS NULL AS accepted, reason FROM (
+  SELECT report_url, content,
+         CASE WHEN NOT starts_with(hex(content), '255044462D') THEN 'not_pdf'
+              WHEN declared_length IS NOT NULL AND declared_length <> octet_length(content) THEN 'truncated' END
+         AS reason
+  FROM report_files)
+"""
+
+_TEXTS_SQL = """
+SELECT report_url, count(*) AS pages, string_agg(page_text, chr(10) ORDER BY page_no) AS text
+FROM (SELECT DISTINCT report_url, page_no, page_text FROM report_pages {where}) GROUP BY report_url
+"""
+
+ACCEPTED_TEXTS_SQL = _TEXTS_SQL.format(
+    where=f"WHERE report_url IN (SELECT report_url FROM report_files WHERE {_PDF_OK_SQL})")
+
+LAYOUTS_SQL = f"""
+SELECT report_url, CASE WHEN contains(text, 'Atts K E Eff K%') THEN 'new'
+                        WHEN contains(text, 'Tot BP W-L') THEN 'legacy' ELSE 'unknown' END AS layout
+FROM ({_TEXTS_SQL.format(where='')})
+"""
+
+SEASONS_SQL = """
+SELECT season_id, row_number() OVER (ORDER BY season_id) - 1 AS season_pos
+FROM (SELECT DISTINCT season_id FROM event_pages)
+"""
+
+# Pages read per season: page 1 up, stopping after a page without meta.last_page, after the
+# last page, or before a missing page; then the completed events on them in feed order.
+_PAGED_EVENTS_SQL = f"""
+pages AS (
+  SELECT season_id, page, payload, TRY_CAST(payload->'meta'->>'last_page' AS BIGINT) AS last_page FROM (
+    SELECT *, row_number() OVER (PARTITION BY season_id, page ORDER BY fetched_at DESC, payload_id DESC) AS rn
+    FROM event_pages WHERE {VALID_PAYLOAD_SQL}) WHERE rn = 1),
+ok AS (SELECT season_id, page FROM pages WHERE last_page IS NOT NULL AND page < last_page),
+readable AS (
+  SELECT p.* FROM pages p WHERE p.page >= 1 AND p.page - 1 =
+    (SELECT count(*) FROM ok WHERE ok.season_id = p.season_id AND ok.page >= 1 AND ok.page < p.page)),
+elements AS (
+  SELECT season_id, page, i AS pos, TRY_CAST(payload->'data' AS JSON[])[i + 1] AS e
+  FROM readable, range(len(coalesce(TRY_CAST(payload->'data' AS JSON[]), []))) t(i)),
+events AS (
+  SELECT season_id, page, pos, {whole_text_sql("e->>'id'")} AS event_id,
+         {whole_text_sql("e->>'volley_station_match_id'")} AS volley_station_match_id,
+         TRY_CAST(e->>'start_datetime' AS TIMESTAMPTZ) AS game_date, e->>'location' AS location,
+         {whole_text_sql("e->>'first_team_id'")} AS first_team_id, e->>'first_team_name' AS first_team_name,
+         {whole_text_sql("e->>'first_team_score'")} AS first_team_score,
+         {whole_text_sql("e->>'second_team_id'")} AS second_team_id, e->>'second_team_name' AS second_team_name,
+         {whole_text_sql("e->>'second_team_score'")} AS second_team_score,
+         e->'volley_station_match'->>'report' AS report,
+         {whole_text_sql("e->'volley_station_match'->>'won_set_home'")} AS won_set_home,
+         {whole_text_sql("e->'volley_station_match'->>'won_set_guest'")} AS won_set_guest
+  FROM elements WHERE (e->>'status') = 'completed'),
+with_report AS (
+  SELECT *, row_number() OVER (PARTITION BY volley_station_match_id ORDER BY season_id, page, pos) AS rn,
+         count(*) OVER (PARTITION BY volley_station_match_id) AS n
+  FROM events WHERE report IS NOT NULL AND report <> '')
+"""
+
+PAGED_EVENTS_SQL = f"WITH {_PAGED_EVENTS_SQL} SELECT * FROM events"
+
+FIRST_EVENT_SQL = f"""
+WITH {_PAGED_EVENTS_SQL}
+SELECT volley_station_match_id, event_id, n AS events_for_match FROM with_report WHERE rn = 1
+"""
+
+ELIGIBLE_EVENTS_SQL = f"""
+WITH {_PAGED_EVENTS_SQL},
+stripped AS (
+  SELECT event_id, volley_station_match_id, regexp_replace(first_team_name, '^No\\.\\s*\\d+\\s+', '') AS team1,
+         regexp_replace(second_team_name, '^No\\.\\s*\\d+\\s+', '') AS team2, report
+  FROM with_report WHERE rn = 1)
+SELECT * FROM stripped WHERE team1 <> '' AND team2 <> ''
+"""
+
+UNLOADED_EVENTS_SQL = f"""
+WITH ev AS (
+  SELECT {whole_text_sql("e->>'id'")} AS event_id, {whole_text_sql("e->>'volley_station_match_id'")} AS mid,
+         TRY_CAST(e->>'start_datetime' AS TIMESTAMPTZ) AS game_date
+  FROM (SELECT unnest(TRY_CAST(payload->'data' AS JSON[])) AS e FROM event_pages WHERE {VALID_PAYLOAD_SQL})),
+c AS (SELECT to_timestamp(floor((epoch(min(game_date)) + epoch(max(game_date))) / 2)) AS cutoff FROM ev)
+SELECT event_id, mid AS volley_station_match_id, game_date FROM ev, c
+WHERE game_date >= c.cutoff
+  AND NOT EXISTS (SELECT 1 FROM ev l, c c2 WHERE l.game_date < c2.cutoff AND l.mid IS NOT DISTINCT FROM ev.mid)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from statline.operators import loads
 from statline.operators import snapshots as snap
+from statline.plans.games import VALID_PAYLOAD_SQL, decimal_text_sql, whole_text_sql
 from statline.session import new_run_dir
 from statline.sources.payloads import landed
 
@@ -202,3 +203,95 @@ def replace_snapshot(spark: SparkSession, base_dir: str, path: str | None = None
     if loads.read_existing(spark, path) is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path).select("snapshot_date", "player_id", "player_name", "team_id")
+
+
+# ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
+
+
+def _splits_sql(where: str) -> str:
+    """Splits of the first ``stats`` element of valid responses matching ``where``."""
+    return f"""
+    SELECT payload_id, stat_group, level, snapshot_date,
+           unnest(TRY_CAST(payload->'stats'->0->'splits' AS JSON[])) AS s
+    FROM stat_payloads WHERE {VALID_PAYLOAD_SQL} AND {where}
+    """
+
+
+def _stat_map_sql(fixed: tuple[str, ...]) -> str:
+    names = ", ".join(f"'{f}'" for f in fixed)
+    return (
+        "map_from_entries(list_filter(list_transform(map_entries(TRY_CAST(s->'stat' AS MAP(VARCHAR, JSON))), "
+        "lambda e: {'key': e.key, 'value': json_extract_string(e.value, '$')}), "
+        f"lambda e: e.key NOT IN ({names})))"
+    )
+
+
+_PLAYER_FIELDS_SQL = f"""
+{whole_text_sql("s->'player'->>'id'")} AS player_id, s->'player'->>'fullName' AS player_name,
+{whole_text_sql("s->'team'->>'id'")} AS team_id, s->'team'->>'name' AS team_name
+"""
+
+PLAYER_SPLIT_ROWS_SQL = f"""
+SELECT payload_id, stat_group, snapshot_date, {_PLAYER_FIELDS_SQL}, s->'league'->>'name' AS league_name,
+       s->'position'->>'abbreviation' AS position, {whole_text_sql("s->>'rank'")} AS rank,
+       {_stat_map_sql(snap.PLAYER_FIXED)} AS stats
+FROM ({_splits_sql("level = 'player'")})
+"""
+
+TEAM_SPLIT_ROWS_SQL = f"""
+SELECT payload_id, stat_group, snapshot_date, {whole_text_sql("s->'team'->>'id'")} AS team_id,
+       s->'team'->>'name' AS team_name, {whole_text_sql("s->>'rank'")} AS rank,
+       {_stat_map_sql(snap.TEAM_FIXED)} AS stats
+FROM ({_splits_sql("level = 'team'")})
+"""
+
+_BATTING_SQL = _splits_sql("stat_group = 'hitting' AND level = 'player'")
+
+LATEST_DAY_ROWS_SQL = f"""
+WITH b AS ({_BATTING_SQL})
+SELECT {_PLAYER_FIELDS_SQL}, snapshot_date FROM b WHERE snapshot_date = (SELECT max(snapshot_date) FROM b)
+"""
+
+HOME_RUN_LEADERS_SQL = f"""
+WITH b AS ({_BATTING_SQL}),
+v AS (SELECT {_PLAYER_FIELDS_SQL}, {decimal_text_sql("s->'stat'->>'homeRuns'")} AS value
+      FROM b WHERE snapshot_date = (SELECT max(snapshot_date) FROM b))
+SELECT row_number() OVER (ORDER BY value DESC, player_id) AS position, player_id, player_name, value
+FROM v WHERE value IS NOT NULL ORDER BY value DESC, player_id LIMIT 10
+"""
+
+HOME_RUN_TREND_SQL = f"""
+WITH b AS ({_BATTING_SQL}),
+per AS (SELECT {whole_text_sql("s->'player'->>'id'")} AS player_id, snapshot_date,
+               max({decimal_text_sql("s->'stat'->>'homeRuns'")}) AS value
+        FROM b GROUP BY ALL)
+SELECT player_id, snapshot_date, value,
+       value - lag(value) OVER (PARTITION BY player_id ORDER BY snapshot_date) AS change,
+       CASE WHEN value IS NOT NULL THEN 1 + (SELECT count(*) FROM per q
+            WHERE q.snapshot_date = per.snapshot_date AND q.value > per.value) END AS day_rank
+FROM per
+"""
+
+READABLE_DAY_ROWS_SQL = f"""
+WITH days AS (SELECT snapshot_date FROM stat_payloads WHERE stat_group = 'hitting' AND level = 'player'
+              GROUP BY snapshot_date HAVING bool_and(coalesce({VALID_PAYLOAD_SQL}, false)))
+SELECT snapshot_date, {whole_text_sql("s->'player'->>'id'")} AS player_id, s->'player'->>'fullName' AS player_name,
+       {whole_text_sql("s->'team'->>'id'")} AS team_id
+FROM ({_BATTING_SQL}) WHERE snapshot_date IN (SELECT snapshot_date FROM days)
+"""
+
+REFRESH_STATUS_SQL = f"""
+WITH d AS (SELECT max(snapshot_date) AS d FROM stat_payloads),
+tables AS (SELECT * FROM (VALUES ('batting', 'hitting', 'player'), ('pitching', 'pitching', 'player'),
+                                 ('team_batting', 'hitting', 'team'), ('team_pitching', 'pitching', 'team'))
+           t(table_name, grp, lvl)),
+per AS (
+  SELECT stat_group, level, bool_or(NOT coalesce({VALID_PAYLOAD_SQL}, false)) AS bad,
+         sum(CASE WHEN coalesce({VALID_PAYLOAD_SQL}, false)
+             THEN len(coalesce(TRY_CAST(payload->'stats'->0->'splits' AS JSON[]), [])) ELSE 0 END) AS n
+  FROM stat_payloads WHERE snapshot_date = (SELECT d FROM d) GROUP BY stat_group, level)
+SELECT t.table_name, (SELECT d FROM d) AS snapshot_date,
+       CASE WHEN coalesce(per.bad, false) THEN 0 ELSE coalesce(per.n, 0) END AS rows_written,
+       NOT coalesce(per.bad, false) AS ok
+FROM tables t LEFT JOIN per ON per.stat_group = t.grp AND per.level = t.lvl
+"""
