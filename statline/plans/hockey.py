@@ -54,6 +54,34 @@ def goalie_save_leaders(spark: SparkSession, base_dir: str, min_shots: int = 100
                       "shots_against", "saves", "save_pct")
 
 
+
+def hockey_team_game_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per completed game and side: goals and shots from the skaters, against the other side's goalies.
+
+    Shots on goal should equal the opposing goalies' saves plus goals
+    against; ``shots_agree`` flags the sides where the boxscore is not
+    consistent with itself.  The opponent's figures come from a window over
+    the game's two sides, so no self-join is needed.
+    """
+    rows = games.flatten_hockey_players(_completed_boxscores(spark, base_dir))
+    skater = F.col("position_group") != "goalie"
+    sides = rows.groupBy("game_id", "game_date", "team", "home_away").agg(
+        F.count_if(skater).cast("bigint").alias("skaters"),
+        F.coalesce(F.sum(F.when(skater, F.col("goals"))), F.lit(0)).cast("bigint").alias("goals"),
+        F.coalesce(F.sum(F.when(skater, F.col("shots_on_goal"))), F.lit(0)).cast("bigint").alias("shots_on_goal"),
+        F.coalesce(F.sum(F.when(~skater, F.col("saves"))), F.lit(0)).cast("bigint").alias("_saves"),
+        F.coalesce(F.sum(F.when(~skater, F.col("goals_against"))), F.lit(0)).cast("bigint").alias("_against"),
+    )
+    game = Window.partitionBy("game_id")
+    opp_saves = F.sum("_saves").over(game) - F.col("_saves")
+    opp_against = F.sum("_against").over(game) - F.col("_against")
+    return sides.select(
+        "game_id", "game_date", "team", "home_away", "skaters", "goals", "shots_on_goal",
+        opp_saves.cast("bigint").alias("opponent_saves"), opp_against.cast("bigint").alias("opponent_goals_against"),
+        (F.col("shots_on_goal") == opp_saves + opp_against).alias("shots_agree"),
+    )
+
+
 # Feed fields watched for silent renames, per position group.
 SKATER_FEED_FIELDS = ("goals", "assists", "points", "plusMinus", "pim", "sog", "hits", "blockedShots", "toi")
 GOALIE_FEED_FIELDS = ("shotsAgainst", "saves", "goalsAgainst", "savePctg", "toi", "decision")
@@ -265,3 +293,25 @@ players AS ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense'),
     "CAST(payload->>'gameDate' AS DATE)", "sched_date")})
 SELECT game_id, game_date, team, home_away, position_group, {_whole('playerId')} AS player_id FROM players
 """
+
+TEAM_GAME_TOTALS_SQL = f"""
+WITH {_COMPLETED_LATEST_SQL},
+rows AS (SELECT game_id, game_date, team, home_away, position_group, {_whole('goals')} AS goals,
+                {_whole('sog')} AS sog, {_whole('saves')} AS saves, {_whole('goalsAgainst')} AS goals_against
+         FROM ({_player_rows_sql([('forwards', 'forward'), ('defense', 'defense'), ('goalies', 'goalie')])})),
+sides AS (
+  SELECT game_id, game_date, team, home_away,
+         count(*) FILTER (WHERE position_group <> 'goalie') AS skaters,
+         coalesce(sum(goals) FILTER (WHERE position_group <> 'goalie'), 0) AS goals,
+         coalesce(sum(sog) FILTER (WHERE position_group <> 'goalie'), 0) AS shots_on_goal,
+         coalesce(sum(saves) FILTER (WHERE position_group = 'goalie'), 0) AS saves,
+         coalesce(sum(goals_against) FILTER (WHERE position_group = 'goalie'), 0) AS goals_against
+  FROM rows GROUP BY ALL)
+SELECT s.game_id, s.game_date, s.team, s.home_away, s.skaters, s.goals, s.shots_on_goal,
+       coalesce((SELECT sum(o.saves) FROM sides o WHERE o.game_id = s.game_id), 0) - s.saves AS opponent_saves,
+       coalesce((SELECT sum(o.goals_against) FROM sides o WHERE o.game_id = s.game_id), 0) - s.goals_against
+         AS opponent_goals_against,
+       s.shots_on_goal = coalesce((SELECT sum(o.saves + o.goals_against) FROM sides o WHERE o.game_id = s.game_id), 0)
+                         - s.saves - s.goals_against AS shots_agree
+FROM sides s
+"""

@@ -328,6 +328,25 @@ def approx_distinct_batters_per_pitcher(spark: SparkSession, base_dir: str, rsd:
     return p.groupBy("pitcher").agg(F.approx_count_distinct("batter", rsd).cast("bigint").alias("batters_faced_est"))
 
 
+
+def pitch_movement_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pitcher and pitch type: pitches and the mean spin, break and release extension.
+
+    The scouting view of the tracking measures.  A line downloaded twice
+    counts once; each mean skips NULL measures and is NULL when none is
+    left.  The hot pitcher's rows are combined map-side like any other.
+    """
+    measures = ["spin_rate", "pfx_x", "pfx_z", "release_extension"]
+    lines = distinct_lines(_pitches(spark, base_dir), ["pitcher", "pitch_type", *measures])
+    return lines.groupBy("pitcher", "pitch_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pitches"),
+        F.avg("spin_rate").alias("mean_spin_rate"),
+        F.avg("pfx_x").alias("mean_horizontal_break"),
+        F.avg("pfx_z").alias("mean_vertical_break"),
+        F.avg("release_extension").alias("mean_extension"),
+    )
+
+
 # ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
 # Each statement restates what one job returns with its default parameters, straight
 # from the base tables, so tests can compare the Spark plan with an independent query.
@@ -453,3 +472,11 @@ run AS (
   WHERE greatest(game_date + 1, fl) <= game_date + 3 AND greatest(game_date + 1, fl) <= hi)
 SELECT p.* FROM pitch_log p JOIN run USING (game_date) WHERE p.landed_date <= run.r
 """
+
+MOVEMENT_PROFILE_SQL = """
+SELECT pitcher, pitch_type, count(*) AS pitches, avg(spin_rate) AS mean_spin_rate,
+       avg(pfx_x) AS mean_horizontal_break, avg(pfx_z) AS mean_vertical_break,
+       avg(release_extension) AS mean_extension
+FROM (SELECT DISTINCT * FROM pitch_log)
+GROUP BY pitcher, pitch_type
+"""

@@ -312,6 +312,41 @@ def row_identity_checks(spark: SparkSession, base_dir: str) -> DataFrame:
     return pro.row_identity_failures(_batch(spark, base_dir).boxscores)
 
 
+
+def report_backfill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per season: events listed, with a report link, eligible, loaded, skipped per reason, checksum-clean.
+
+    The figures an operator reconciles after a report backfill: every
+    listed event is accounted for, and ``loaded`` splits into clean and
+    flagged matches.
+    """
+    events = _events(spark, base_dir)
+    b = _batch(spark, base_dir, with_files=True)
+    has_report = F.col("report").isNotNull() & (F.col("report") != "")
+    listed = events.groupBy("season_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("events_listed"),
+        F.count_if(has_report).cast("bigint").alias("with_report"),
+    )
+    loaded = F.col("reject_reason").isNull()
+    routed = b.routes.join(b.eligible.select("event_id", "season_id"), "event_id")
+    per = routed.groupBy("season_id").agg(
+        F.count(F.lit(1)).alias("eligible"),
+        F.count_if(loaded).alias("loaded"),
+        F.count_if(F.col("reject_reason") == "unreadable_file").alias("unreadable_file"),
+        F.count_if(F.col("reject_reason") == "unknown_layout").alias("unknown_layout"),
+        F.count_if(F.col("reject_reason") == "no_players").alias("no_players"),
+        F.count_if(loaded & F.col("checksum_ok")).alias("checksum_clean"),
+        F.count_if(loaded & ~F.col("checksum_ok")).alias("checksum_flagged"),
+        F.sum(F.when(loaded, F.col("player_rows"))).alias("player_rows"),
+    )
+    counts = ["eligible", "loaded", "unreadable_file", "unknown_layout", "no_players", "checksum_clean",
+              "checksum_flagged", "player_rows"]
+    return listed.join(per, "season_id", "left").select(
+        "season_id", "events_listed", "with_report",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
+    )
+
+
 # ---- table loads ----------------------------------------------------------------
 
 def load_pro(spark: SparkSession, base_dir: str, root: str, season: int | None = None) -> ProBatch:

@@ -26,6 +26,7 @@ CASES = [
     (P.duplicate_pitch_lines, P.REPEATED_DOWNLOADS_SQL),
     (P.pitcher_daily_velocity, P.DAILY_VELOCITY_SQL),
     (P.batter_exit_velocity_leaders, P.EXIT_VELOCITY_LEADERS_SQL),
+    (P.pitch_movement_profile, P.MOVEMENT_PROFILE_SQL),
 ]
 
 

@@ -121,3 +121,14 @@ def test_current_layout_variants(spark):
     layouts = {r["report_url"]: r["layout"] for r in parsed.layouts.collect()}
     assert layouts["unknown"] == "unknown"
     assert counts.get("no_headers", 0) == 0
+
+
+def test_backfill_summary_accounts_for_every_event(spark, sf_small):
+    from statline.plans import pro
+
+    rows = pro.report_backfill_summary(spark, sf_small).collect()
+    assert rows
+    for r in rows:
+        assert r["events_listed"] >= r["with_report"] >= r["eligible"]
+        assert r["eligible"] == r["loaded"] + r["unreadable_file"] + r["unknown_layout"] + r["no_players"]
+        assert r["loaded"] == r["checksum_clean"] + r["checksum_flagged"]

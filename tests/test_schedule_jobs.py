@@ -18,6 +18,7 @@ CASES = [
     (H.goalie_save_leaders, H.GOALIE_SAVE_LEADERS_SQL),
     (H.null_column_drift, H.ALL_NULL_FIELDS_SQL),
     (H.load_hockey_boxscores, H.HOCKEY_LOAD_ROWS_SQL),
+    (H.hockey_team_game_totals, H.TEAM_GAME_TOTALS_SQL),
 ]
 
 
