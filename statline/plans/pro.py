@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statline.operators import events as ev
 from statline.operators import pro
-from statline.operators.reports import CURRENT, LEGACY, ParsedReports, classify_pages, parse_reports, \
+from statline.operators.reports import CURRENT, LEGACY, ParsedReports, ReportLayout as ReportLayoutSpec, classify_pages, parse_reports, \
     report_lines, sectioned_lines
 from statline.sources.files import accepted_text, check_files
 from statline.sources.payloads import landed
@@ -501,3 +501,181 @@ SELECT event_id, mid AS volley_station_match_id, game_date FROM ev, c
 WHERE game_date >= c.cutoff
   AND NOT EXISTS (SELECT 1 FROM ev l, c c2 WHERE l.game_date < c2.cutoff AND l.mid IS NOT DISTINCT FROM ev.mid)
 """
+
+# Report line plan: the text of each report split into trimmed, numbered lines, with the
+# layout, the seed-stripped team names of the first completed event linking to it, each
+# line's header team and section, total rows and footer flags.
+
+# White space as Python's str.strip sees it, for RE2 patterns.
+_WS = r"[\pZ\t\n\x0b\f\r\x1c-\x1f\x{85}]"
+_SEED_SQL = r"'^No\.\s*\d+\s+'"
+
+_LINE_PLAN_SQL = f"""
+{_PAGED_EVENTS_SQL},
+report_teams AS (
+  SELECT report AS report_url, regexp_replace(first_team_name, {_SEED_SQL}, '') AS team1,
+         regexp_replace(second_team_name, {_SEED_SQL}, '') AS team2
+  FROM (SELECT *, row_number() OVER (PARTITION BY report ORDER BY season_id, page, pos) AS k
+        FROM events WHERE report IS NOT NULL) WHERE k = 1),
+texts AS (
+  SELECT report_url, string_agg(page_text, chr(10) ORDER BY page_no) AS text
+  FROM (SELECT DISTINCT report_url, page_no, page_text FROM report_pages) GROUP BY report_url),
+layouts AS (
+  SELECT report_url, text, CASE WHEN contains(text, 'Atts K E Eff K%') THEN 'new'
+                                WHEN contains(text, 'Tot BP W-L') THEN 'legacy' END AS layout
+  FROM texts),
+split AS (SELECT report_url, layout, string_split(text, chr(10)) AS parts FROM layouts WHERE layout IS NOT NULL),
+raw_lines AS (
+  SELECT report_url, layout, i AS pos, regexp_replace(parts[i], '^{_WS}+|{_WS}+$', '', 'g') AS line
+  FROM split, range(1, len(parts) + 1) t(i)),
+lines AS (
+  SELECT r.report_url, r.layout, row_number() OVER (PARTITION BY r.report_url ORDER BY pos) AS line_no, r.line,
+         t.team1, t.team2
+  FROM raw_lines r LEFT JOIN report_teams t USING (report_url) WHERE r.line <> ''),
+headed AS (
+  SELECT *, CASE WHEN layout = 'new' THEN (CASE WHEN line = team1 THEN team1 WHEN line = team2 THEN team2 END)
+                 ELSE (CASE WHEN line IN (team1, team1 || 'Set', team1 || ' Set') THEN team1
+                            WHEN line IN (team2, team2 || 'Set', team2 || ' Set') THEN team2 END) END AS header
+  FROM lines),
+sectioned AS (
+  SELECT *, last_value(header IGNORE NULLS) OVER (PARTITION BY report_url ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS team
+  FROM headed),
+flagged AS (
+  SELECT *, header IS NULL AND team IS NOT NULL
+              AND starts_with(line, CASE WHEN layout = 'new' THEN 'Team Total' ELSE 'Players total' END) AS is_total,
+         bool_or(starts_with(line, 'Set Atts K E Eff SO% PS%')) OVER (PARTITION BY report_url ORDER BY line_no
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS past_current_footer
+  FROM sectioned),
+footed AS (
+  SELECT *, CASE WHEN layout = 'new' THEN past_current_footer
+                 ELSE coalesce(sum(CAST(is_total AS INTEGER)) OVER (PARTITION BY report_url ORDER BY line_no
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) >= 2 END AS in_footer
+  FROM flagged)
+"""
+
+
+def _number_sql(layout: ReportLayoutSpec) -> str:
+    """A report token as DOUBLE: outer parentheses (legacy) and one trailing % removed, then a decimal."""
+    unwrap = "regexp_replace(x, '^[()]+|[()]+$', '', 'g')" if layout.strip_parentheses else "x"
+    plain = f"regexp_replace({unwrap}, '%$', '')"
+    return f"(CASE WHEN regexp_full_match({plain}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST({plain} AS DOUBLE) END)"
+
+
+def _layout_ctes(layout: ReportLayoutSpec) -> str:
+    """CTEs ``players_<layout>`` and ``totals_<layout>``: player lines and each team's last total row,
+    with their statistics aligned (last n tokens, left-padded with '.') and read as numbers."""
+    name, n = layout.name, len(layout.stat_columns)
+    dots = ", ".join(["'.'"] * n)
+    repair = layout.repair_pattern.replace("'", "''")
+    stats = ", ".join(f"list_transform(v, lambda x: {_number_sql(layout)})[{i + 1}] AS {c}"
+                      for i, c in enumerate(layout.stat_columns))
+    return f"""
+    toks_{name} AS (
+      SELECT report_url, line_no, team, is_total,
+             string_split_regex(regexp_replace(line, '{repair}', '\\1 \\2', 'g'), '{_WS}+') AS t
+      FROM footed WHERE layout = '{name}' AND team IS NOT NULL AND header IS NULL AND NOT in_footer),
+    shaped_{name} AS (
+      SELECT report_url, line_no, team, t, coalesce(t[2] = 'L', false) AS libero,
+             CASE WHEN t[2] = 'L' THEN t[3:] ELSE t[2:] END AS rest
+      FROM toks_{name} WHERE NOT is_total),
+    players_{name} AS (
+      SELECT report_url, line_no, team, t[1] AS jersey, libero, rest[1] AS last_name, rest[2] AS first_name,
+             rest[2] || ' ' || rest[1] AS player_name, {stats}
+      FROM (SELECT *, list_concat([{dots}], rest[3:])[-{n}:] AS v FROM shaped_{name})
+      WHERE regexp_full_match(t[1], '[0-9]+') AND len(t) >= 2 AND NOT regexp_full_match(t[2], '[0-9]+')
+        AND len(rest) >= 2 AND NOT regexp_matches(rest[1], '[0-9:]') AND NOT regexp_matches(rest[2], '[0-9:]')),
+    totals_{name} AS (
+      SELECT report_url, team, line_no, {stats}
+      FROM (SELECT *, list_concat([{dots}], t[3:])[-{n}:] AS v,
+                   row_number() OVER (PARTITION BY report_url, team ORDER BY line_no DESC) AS k
+            FROM toks_{name} WHERE is_total) WHERE k = 1)
+    """
+
+
+_PLAYER_OUT = "report_url, line_no, team, jersey, libero, last_name, first_name, player_name"
+
+CURRENT_PLAYER_LINES_SQL = f"""
+WITH {_LINE_PLAN_SQL}, {_layout_ctes(CURRENT)}
+SELECT {_PLAYER_OUT}, {", ".join(CURRENT.stat_columns)} FROM players_new
+"""
+
+LEGACY_PLAYER_LINES_SQL = f"""
+WITH {_LINE_PLAN_SQL}, {_layout_ctes(LEGACY)}
+SELECT {_PLAYER_OUT}, {", ".join(LEGACY.stat_columns)} FROM players_legacy
+"""
+
+_BOTH_LAYOUTS = f"{_LINE_PLAN_SQL}, {_layout_ctes(CURRENT)}, {_layout_ctes(LEGACY)}"
+
+
+def _long_sql(table: str, keys: str, columns: tuple[str, ...], value: str) -> str:
+    return " UNION ALL ".join(f"SELECT {keys}, '{c}' AS stat, {c} AS {value} FROM {table}" for c in columns)
+
+
+CONTROL_TOTALS_SQL = f"""
+WITH {_BOTH_LAYOUTS}
+SELECT report_url, layout, team, line_no, stat, value FROM (
+  SELECT *, 'new' AS layout FROM ({_long_sql('totals_new', 'report_url, team, line_no', CURRENT.stat_columns, 'value')})
+  UNION ALL
+  SELECT *, 'legacy' FROM ({_long_sql('totals_legacy', 'report_url, team, line_no', LEGACY.stat_columns, 'value')}))
+"""
+
+
+def _sums_cte(layout: ReportLayoutSpec) -> str:
+    cols = ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in layout.checked_columns)
+    return (f"sums_{layout.name} AS (SELECT report_url, team, count(*) AS players, {cols} "
+            f"FROM players_{layout.name} GROUP BY report_url, team)")
+
+
+_SUMS_CTES = f"{_sums_cte(CURRENT)}, {_sums_cte(LEGACY)}"
+
+TEAM_SUMS_SQL = f"""
+WITH {_BOTH_LAYOUTS}, {_SUMS_CTES}
+SELECT report_url, 'new' AS layout, team, players, stat, summed
+FROM ({_long_sql('sums_new', 'report_url, team, players', CURRENT.checked_columns, 'summed')})
+UNION ALL
+SELECT report_url, 'legacy', team, players, stat, summed
+FROM ({_long_sql('sums_legacy', 'report_url, team, players', LEGACY.checked_columns, 'summed')})
+"""
+
+
+def _checks_sql(layout: ReportLayoutSpec) -> str:
+    name = layout.name
+    return f"""
+    SELECT coalesce(s.report_url, t.report_url) AS report_url, '{name}' AS layout, coalesce(s.team, t.team) AS team,
+           coalesce(s.stat, t.stat) AS stat, coalesce(s.summed, 0) AS summed,
+           CASE WHEN t.report_url IS NOT NULL THEN coalesce(t.expected, 0) END AS expected,
+           t.report_url IS NOT NULL AS total_row,
+           coalesce(abs(coalesce(s.summed, 0) - CASE WHEN t.report_url IS NOT NULL THEN coalesce(t.expected, 0) END)
+                    < 0.01, false) AS match
+    FROM ({_long_sql(f'sums_{name}', 'report_url, team', layout.checked_columns, 'summed')}) s
+    FULL OUTER JOIN ({_long_sql(f'totals_{name}', 'report_url, team', layout.checked_columns, 'expected')}) t
+      ON s.report_url = t.report_url AND s.team = t.team AND s.stat = t.stat
+    """
+
+
+_CHECKS_CTE = f"checks AS ({_checks_sql(CURRENT)} UNION ALL {_checks_sql(LEGACY)})"
+
+TOTALS_RECONCILIATION_SQL = f"""
+WITH {_BOTH_LAYOUTS}, {_SUMS_CTES}, {_CHECKS_CTE}
+SELECT * FROM checks
+"""
+
+REPORT_VERDICTS_SQL = f"""
+WITH {_BOTH_LAYOUTS}, {_SUMS_CTES}, {_CHECKS_CTE},
+per AS (SELECT report_url, bool_and(match) AS ok, count(DISTINCT team) AS teams,
+               count(*) FILTER (WHERE NOT match) AS failed FROM checks GROUP BY report_url)
+SELECT l.report_url, l.layout, coalesce(per.ok, true) AS checksum_ok, coalesce(per.teams, 0) AS teams_found,
+       coalesce(per.failed, 0) AS failed_checks
+FROM layouts l LEFT JOIN per USING (report_url) WHERE l.layout IS NOT NULL
+"""
+
+LINE_SECTIONS_SQL = f"""
+WITH {_LINE_PLAN_SQL}
+SELECT report_url, line_no, team, header IS NOT NULL AS is_header FROM sectioned WHERE team IS NOT NULL
+"""
+
+FOOTER_STARTS_SQL = f"""
+WITH {_LINE_PLAN_SQL}
+SELECT report_url, layout, count(*) FILTER (WHERE NOT in_footer) AS kept_lines FROM footed GROUP BY ALL
+"""

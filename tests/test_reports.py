@@ -132,3 +132,31 @@ def test_backfill_summary_accounts_for_every_event(spark, sf_small):
         assert r["events_listed"] >= r["with_report"] >= r["eligible"]
         assert r["eligible"] == r["loaded"] + r["unreadable_file"] + r["unknown_layout"] + r["no_players"]
         assert r["loaded"] == r["checksum_clean"] + r["checksum_flagged"]
+
+
+REPORT_CASES = [
+    ("assign_report_sections", "LINE_SECTIONS_SQL"),
+    ("cut_report_footer", "FOOTER_STARTS_SQL"),
+    ("parse_current_reports", "CURRENT_PLAYER_LINES_SQL"),
+    ("parse_legacy_reports", "LEGACY_PLAYER_LINES_SQL"),
+    ("extract_control_totals", "CONTROL_TOTALS_SQL"),
+    ("team_stat_sums", "TEAM_SUMS_SQL"),
+    ("reconcile_report_totals", "TOTALS_RECONCILIATION_SQL"),
+    ("checksum_verdicts", "REPORT_VERDICTS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_jobs_match_reference_sql(spark, sf_small, duck_small, job, sql):
+    from compare import diff_results
+    from statline.plans import pro
+
+    assert diff_results(getattr(pro, job)(spark, sf_small), duck_small, getattr(pro, sql)) is None
+
+
+@pytest.mark.parametrize("job,sql", REPORT_CASES, ids=[c[0] for c in REPORT_CASES])
+def test_report_jobs_match_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
+    from compare import diff_results
+    from statline.plans import pro
+
+    assert diff_results(getattr(pro, job)(spark, odd), duck_odd, getattr(pro, sql)) is None
