@@ -679,3 +679,168 @@ FOOTER_STARTS_SQL = f"""
 WITH {_LINE_PLAN_SQL}
 SELECT report_url, layout, count(*) FILTER (WHERE NOT in_footer) AS kept_lines FROM footed GROUP BY ALL
 """
+
+# ---- one load batch in SQL: eligible events, readable reports, routes, matches, player rows ----
+
+def _batch_plan_sql(with_files: bool) -> str:
+    """Eligible events and the pages of their reports; with ``with_files`` only reports whose
+    downloaded file passes the integrity check count as readable, else any report with pages."""
+    files = f"AND report_url IN (SELECT report_url FROM report_files WHERE {_PDF_OK_SQL})" if with_files else ""
+    sources = f"""
+    eligible AS (
+      SELECT * FROM (
+        SELECT *, regexp_replace(first_team_name, {_SEED_SQL}, '') AS team1,
+               regexp_replace(second_team_name, {_SEED_SQL}, '') AS team2
+        FROM with_report WHERE rn = 1) WHERE team1 <> '' AND team2 <> ''),
+    batch_pages AS (SELECT * FROM report_pages WHERE report_url IN (SELECT report FROM eligible) {files})
+    """
+    return (
+        _LINE_PLAN_SQL.replace(f"{_PAGED_EVENTS_SQL},", f"{_PAGED_EVENTS_SQL}, {sources},", 1)
+        .replace("FROM events WHERE report IS NOT NULL) WHERE k = 1", "FROM eligible) WHERE k = 1")
+        .replace("FROM report_pages) GROUP BY report_url", "FROM batch_pages) GROUP BY report_url")
+    )
+
+
+_LEGACY_ONLY = ("points_break_points", "points_net_serve_attack", "reception_attempts", "reception_positive_pct",
+                "reception_excellent_pct", "attack_blocked_by_opponent")
+_BOX_KEYS_SQL = ("e.event_id AS schedule_event_id, e.volley_station_match_id, e.game_date, e.season_id, p.team, "
+                 "p.jersey, p.libero, p.player_name, p.last_name, p.first_name")
+_LEGACY_AS_SHARED_SQL = ", ".join(
+    "CASE WHEN p.kills IS NOT NULL AND p.attack_attempts <> 0 THEN "
+    "(p.kills - coalesce(p.attack_errors, 0)) / p.attack_attempts END AS hitting_percentage"
+    if c == "hitting_percentage" else (f"CAST(NULL AS DOUBLE) AS {c}" if c in ("assists", "setting_errors",
+                                                                              "good_passes", "digs") else f"p.{c}")
+    for c in CURRENT.stat_columns)
+
+def _batch_sql(with_files: bool) -> str:
+    return f"""
+{_batch_plan_sql(with_files)}, {_layout_ctes(CURRENT)}, {_layout_ctes(LEGACY)}, {_SUMS_CTES}, {_CHECKS_CTE},
+per_report AS (SELECT report_url, bool_and(match) AS ok FROM checks GROUP BY report_url),
+verdicts AS (SELECT l.report_url, l.layout, coalesce(per_report.ok, true) AS checksum_ok
+             FROM layouts l LEFT JOIN per_report USING (report_url) WHERE l.layout IS NOT NULL),
+counts AS (SELECT report_url, count(*) AS player_rows FROM (
+             SELECT report_url FROM players_new UNION ALL SELECT report_url FROM players_legacy) GROUP BY report_url),
+readable_reports AS (SELECT DISTINCT report_url FROM batch_pages),
+routed AS (
+  SELECT e.event_id, e.volley_station_match_id, e.report, r.report_url IS NOT NULL AS is_readable,
+         coalesce(l.layout, 'unknown') AS lay, coalesce(c.player_rows, 0) AS n, v.checksum_ok AS verdict
+  FROM eligible e LEFT JOIN readable_reports r ON r.report_url = e.report LEFT JOIN layouts l ON l.report_url = e.report
+  LEFT JOIN counts c ON c.report_url = e.report LEFT JOIN verdicts v ON v.report_url = e.report),
+routes AS (
+  SELECT event_id, volley_station_match_id, report, CASE WHEN is_readable THEN lay END AS layout,
+         CASE WHEN NOT is_readable THEN 'unreadable_file' WHEN lay = 'unknown' THEN 'unknown_layout'
+              WHEN n = 0 THEN 'no_players' END AS reject_reason,
+         CASE WHEN is_readable AND lay <> 'unknown' AND n > 0 THEN verdict END AS checksum_ok,
+         CASE WHEN is_readable THEN n END AS player_rows
+  FROM routed),
+loadable AS (SELECT * FROM eligible WHERE event_id IN (SELECT event_id FROM routes WHERE reject_reason IS NULL)),
+matches AS (
+  SELECT e.event_id AS schedule_event_id, e.volley_station_match_id, e.season_id, e.game_date, e.location,
+         e.first_team_id, e.first_team_name, e.first_team_score, e.second_team_id, e.second_team_name,
+         e.second_team_score, e.won_set_home, e.won_set_guest, v.checksum_ok, v.layout AS source_format
+  FROM loadable e JOIN verdicts v ON v.report_url = e.report),
+box_new AS (
+  SELECT {_BOX_KEYS_SQL}, 'new' AS source_format, {", ".join(f"p.{c}" for c in CURRENT.stat_columns)}
+  FROM players_new p JOIN loadable e ON e.report = p.report_url),
+box_legacy AS (
+  SELECT {_BOX_KEYS_SQL}, 'legacy' AS source_format, {_LEGACY_AS_SHARED_SQL},
+         {", ".join(f"p.{c}" for c in _LEGACY_ONLY)}
+  FROM players_legacy p JOIN loadable e ON e.report = p.report_url),
+boxscores AS (
+  SELECT *, {", ".join(f"CAST(NULL AS DOUBLE) AS {c}" for c in _LEGACY_ONLY)} FROM box_new
+  UNION ALL SELECT * FROM box_legacy)
+"""
+
+
+_CHECKED_BATCH_SQL = _batch_sql(with_files=True)
+_PAGES_BATCH_SQL = _batch_sql(with_files=False)
+
+# Jobs that read the report files check each file's integrity; the others take any report with pages.
+LOADABLE_MATCHES_SQL = f"WITH {_CHECKED_BATCH_SQL} SELECT * FROM matches"
+EVENT_ROUTES_SQL = f"WITH {_CHECKED_BATCH_SQL} SELECT * FROM routes"
+LOADED_BOX_ROWS_SQL = f"WITH {_CHECKED_BATCH_SQL} SELECT * FROM boxscores"
+CURRENT_BOX_ROWS_SQL = f"WITH {_PAGES_BATCH_SQL} SELECT * FROM box_new"
+LEGACY_BOX_ROWS_SQL = f"WITH {_PAGES_BATCH_SQL} SELECT * FROM box_legacy"
+ALL_BOX_ROWS_SQL = f"WITH {_PAGES_BATCH_SQL} SELECT * FROM boxscores"
+
+CLEAN_MATCH_ROWS_SQL = f"""
+WITH {_PAGES_BATCH_SQL}
+SELECT * FROM boxscores WHERE schedule_event_id IN (SELECT schedule_event_id FROM matches WHERE checksum_ok)
+"""
+
+PRO_KILLS_LEADERS_SQL = f"""
+WITH {_PAGES_BATCH_SQL}
+SELECT player_name, team, sum(kills) AS kills FROM boxscores GROUP BY player_name, team
+ORDER BY kills DESC NULLS LAST, player_name NULLS FIRST, team NULLS FIRST LIMIT 10
+"""
+
+TOP_SCORERS_SQL = f"""
+WITH {_PAGES_BATCH_SQL}
+SELECT schedule_event_id, volley_station_match_id, team, jersey, player_name, points, source_format FROM (
+  SELECT *, rank() OVER (PARTITION BY schedule_event_id, team ORDER BY points DESC) AS r
+  FROM boxscores WHERE points IS NOT NULL) WHERE r = 1
+"""
+
+STORED_PER_EVENT_SQL = f"""
+WITH {_CHECKED_BATCH_SQL},
+stored AS (SELECT schedule_event_id, count(*) AS n FROM boxscores GROUP BY schedule_event_id)
+SELECT r.event_id, r.volley_station_match_id, r.report, r.layout, r.reject_reason, r.checksum_ok,
+       coalesce(s.n, 0) AS stored_rows
+FROM routes r LEFT JOIN stored s ON s.schedule_event_id = r.event_id
+"""
+
+MATCHES_WITH_PLAYER_COUNTS_SQL = f"""
+WITH {_CHECKED_BATCH_SQL},
+stored AS (SELECT schedule_event_id, count(*) AS n FROM boxscores GROUP BY schedule_event_id)
+SELECT m.schedule_event_id, m.volley_station_match_id, m.checksum_ok, m.source_format,
+       coalesce(s.n, 0) AS player_rows
+FROM matches m LEFT JOIN stored s USING (schedule_event_id)
+"""
+
+CHECK_FAILURE_SUMMARY_SQL = f"""
+WITH {_PAGES_BATCH_SQL},
+per_layout AS (SELECT source_format AS layout, count(*) FILTER (WHERE checksum_ok) AS clean_matches,
+                      count(*) FILTER (WHERE NOT checksum_ok) AS flagged_matches
+               FROM matches GROUP BY source_format),
+fails AS (SELECT layout, stat, count(*) AS failing_checks, min(summed - expected) AS min_difference,
+                 max(summed - expected) AS max_difference
+          FROM checks WHERE NOT match AND report_url IN (SELECT report FROM loadable) GROUP BY layout, stat)
+SELECT p.layout, p.clean_matches, p.flagged_matches, f.stat, f.failing_checks, f.min_difference, f.max_difference
+FROM per_layout p LEFT JOIN fails f USING (layout)
+"""
+
+PLAYER_IDENTITY_FAILURES_SQL = f"""
+WITH {_PAGES_BATCH_SQL}
+SELECT schedule_event_id, volley_station_match_id, team, jersey, player_name, source_format, 'kill_pct' AS "check",
+       kill_pct AS printed, 100.0 * coalesce(kills, 0) / attack_attempts AS derived
+FROM boxscores
+WHERE kill_pct IS NOT NULL AND attack_attempts > 0 AND abs(kill_pct - 100.0 * coalesce(kills, 0) / attack_attempts) > 0.5
+UNION ALL
+SELECT schedule_event_id, volley_station_match_id, team, jersey, player_name, source_format, 'points',
+       points, coalesce(kills, 0) + coalesce(service_aces, 0) + coalesce(total_blocks, 0)
+FROM boxscores
+WHERE points IS NOT NULL
+  AND abs(points - (coalesce(kills, 0) + coalesce(service_aces, 0) + coalesce(total_blocks, 0))) > 1e-9
+"""
+
+SEASON_BACKFILL_SQL = f"""
+WITH {_CHECKED_BATCH_SQL},
+listed AS (SELECT season_id, count(*) AS events_listed,
+                  count(*) FILTER (WHERE report IS NOT NULL AND report <> '') AS with_report
+           FROM events GROUP BY season_id),
+per AS (
+  SELECT e.season_id, count(*) AS eligible, count(*) FILTER (WHERE r.reject_reason IS NULL) AS loaded,
+         count(*) FILTER (WHERE r.reject_reason = 'unreadable_file') AS unreadable_file,
+         count(*) FILTER (WHERE r.reject_reason = 'unknown_layout') AS unknown_layout,
+         count(*) FILTER (WHERE r.reject_reason = 'no_players') AS no_players,
+         count(*) FILTER (WHERE r.reject_reason IS NULL AND r.checksum_ok) AS checksum_clean,
+         count(*) FILTER (WHERE r.reject_reason IS NULL AND NOT r.checksum_ok) AS checksum_flagged,
+         sum(r.player_rows) FILTER (WHERE r.reject_reason IS NULL) AS player_rows
+  FROM routes r JOIN eligible e USING (event_id) GROUP BY e.season_id)
+SELECT l.season_id, l.events_listed, l.with_report, coalesce(p.eligible, 0) AS eligible,
+       coalesce(p.loaded, 0) AS loaded, coalesce(p.unreadable_file, 0) AS unreadable_file,
+       coalesce(p.unknown_layout, 0) AS unknown_layout, coalesce(p.no_players, 0) AS no_players,
+       coalesce(p.checksum_clean, 0) AS checksum_clean, coalesce(p.checksum_flagged, 0) AS checksum_flagged,
+       coalesce(p.player_rows, 0) AS player_rows
+FROM listed l LEFT JOIN per p USING (season_id)
+"""
