@@ -248,6 +248,26 @@ def missing_game_days(spark: SparkSession, base_dir: str, window: int = 3) -> Da
         "game_date", F.col("pitch_rows").cast("bigint"), "first_landed")
 
 
+
+class MissedGameDays(RuntimeError):
+    """Game days with pitches that no daily run loaded; they need a backfill."""
+
+    def __init__(self, days: list):
+        super().__init__(f"{len(days)} game days were never loaded and need a backfill: "
+                         + ", ".join(str(d) for d in days))
+        self.days = days
+
+
+def alert_missing_game_days(spark: SparkSession, base_dir: str, window: int = 3) -> None:
+    """Raise :class:`MissedGameDays` when any game day was published too late for the daily runs.
+
+    Only the missed dates reach the driver: at most one row per calendar day.
+    """
+    days = [r["game_date"] for r in missing_game_days(spark, base_dir, window).orderBy("game_date").collect()]
+    if days:
+        raise MissedGameDays(days)
+
+
 def landing_lateness_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """How late each game day's lines were published."""
     p = _pitches(spark, base_dir)

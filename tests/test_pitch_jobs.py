@@ -103,3 +103,14 @@ def test_distinct_batter_estimates(spark, odd):
     errors = [abs(r["batters_faced_est"] - r["exact"]) / max(r["exact"], 1) for r in rows]
     assert max(errors) <= 0.15
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_missed_days_raise_an_alert(spark, sf_small):
+    missed = [r["game_date"] for r in P.missing_game_days(spark, sf_small).orderBy("game_date").collect()]
+    if missed:
+        with pytest.raises(P.MissedGameDays) as info:
+            P.alert_missing_game_days(spark, sf_small)
+        assert info.value.days == missed
+    else:
+        P.alert_missing_game_days(spark, sf_small)
+    P.alert_missing_game_days(spark, sf_small, window=400)
