@@ -89,9 +89,9 @@ def _read_progress(spark: SparkSession, root: str) -> dict | None:
     return row.asDict() if row else None
 
 
-def _write_progress(spark: SparkSession, root: str, state: dict) -> None:
-    spark.createDataFrame([state], "batch_id BIGINT, last_run STRING, pending STRING").write.mode(
-        "append").parquet(f"{root}/progress")
+def _write_progress(spark: SparkSession, root: str, state: dict,
+                    schema: str = "batch_id BIGINT, last_run STRING, pending STRING") -> None:
+    spark.createDataFrame([state], schema).write.mode("append").parquet(f"{root}/progress")
 
 
 def stream_late_pitch_days(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
@@ -140,14 +140,24 @@ def stream_failure_counts(spark: SparkSession, base_dir: str, root: str | None =
 # ---- hockey days --------------------------------------------------------------------
 
 def hockey_daily(spark: SparkSession, schedules: DataFrame, boxscores: DataFrame, root: str) -> None:
-    """Load each hockey game date once all its completed games have a boxscore.
-
-    Both feeds are one stream (a union of the two landed tables).  Each
-    micro-batch lands its raw responses in ``<root>/landed_*``; then every
-    date whose completed games all have a valid boxscore and that is not
-    loaded yet is appended to ``<root>/players`` (partitioned by game
-    date).  Dates still waiting are listed in ``<root>/held_back``.
+    """Load hockey game dates as their completed games' boxscores land, from one stream of both feeds.
+
+    State lives in tables under ``root`` and stays bounded: ``games_state``
+    holds completed games not loaded yet, ``box_state`` the latest valid
+    boxscore of each game not loaded yet.  A micro-batch adds its own
+    responses to both, then loads every pending game whose date has no
+    completed game still lacking a boxscore.  Loaded games leave the state,
+    so a batch never re-reads the landed history.  A game that turns final
+    after its date was loaded is added to that date when its boxscore is
+    there; no game is appended twice.
+
+    Writes: ``<root>/players`` (partitioned by game date), ``<root>/held_back``
+    (completed games still waiting for a boxscore) and ``<root>/progress``.
+    New state versions are written before the players are appended and the
+    progress row last; a batch replayed after a crash finds its games already
+    in the target (read for the pending dates only) and appends nothing twice.
     """
+    from statline.functions.json import is_json_object, latest_per_key
     from statline.operators import games
     from statline.sources.payloads import SCHEMAS, parse_payloads
 
@@ -156,28 +166,49 @@ def hockey_daily(spark: SparkSession, schedules: DataFrame, boxscores: DataFrame
     box = boxscores.select(F.lit("boxscore").alias("kind"), "payload_id", "fetched_at", "payload",
                            F.lit(None).cast("date").alias("schedule_date"), F.col("game_id").cast("bigint"))
     feed = sched.unionByName(box)
-    landed_path, target = f"{root}/landed", f"{root}/players"
+    target = f"{root}/players"
+    game_cols = ["game_id", "game_key", "game_date"]
+    box_cols = ["game_id", "payload_id", "fetched_at", "payload"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{landed_path}/batch={batch_id}")
-        everything = spark.read.parquet(landed_path).drop("batch")
-        s = parse_payloads(everything.where("kind = 'schedule'"), SCHEMAS["rink_schedules"]).where("valid")
-        b = parse_payloads(everything.where("kind = 'boxscore'"), SCHEMAS["rink_boxscores"]).where("valid")
-        done = games.hockey_completed_games(s)
-        latest = games.latest_boxscores(b)
-        missing = done.join(latest.select("game_id"), "game_id", "left_anti")
-        blocked = missing.select("game_date").distinct()
-        ready = done.join(blocked, "game_date", "left_anti")
-        loaded = loads.loaded_dates(spark, target, "game_date", ready)
-        ready = ready.join(loaded, "game_date", "left_anti")
-        rows = games.flatten_hockey_players(ready.join(latest, "game_id"), F.col("game_date")).select(
+        progress = _read_progress(spark, root)
+        if progress and progress["batch_id"] >= batch_id:
+            return
+        batch = batch.checkpoint()
+        s = parse_payloads(batch.where("kind = 'schedule'"), SCHEMAS["rink_schedules"]).where("valid")
+        new_games = games.hockey_completed_games(s).select(*game_cols)
+        new_box = batch.where((F.col("kind") == "boxscore") & is_json_object(F.col("payload"))).select(*box_cols)
+        if progress:
+            new_games = new_games.unionByName(spark.read.parquet(progress["games_state"]))
+            new_box = new_box.unionByName(spark.read.parquet(progress["box_state"]))
+        pending = new_games.dropDuplicates(["game_id", "game_date"])
+        dates = [r["game_date"] for r in pending.select("game_date").distinct().collect()]
+        stored = loads.read_existing(spark, target)
+        if stored is not None and dates:
+            done = stored.where(F.col("game_date").isin(dates)).select("game_id", "game_date").distinct()
+            pending = pending.join(done, ["game_id", "game_date"], "left_anti")
+        pending = pending.checkpoint()
+        latest = latest_per_key(new_box, ["game_id"], ["fetched_at", "payload_id"], box_cols[1:]).checkpoint()
+        missing = pending.join(latest.select("game_id"), "game_id", "left_anti")
+        ready = pending.join(missing.select("game_date").distinct(), "game_date", "left_anti").checkpoint()
+        parsed = parse_payloads(ready.join(latest, "game_id"), SCHEMAS["rink_boxscores"])
+        rows = games.flatten_hockey_players(parsed, F.col("game_date")).select(
             "game_id", "game_date", "team", "home_away", "position_group", "player_id")
+        version = f"{root}/state/batch={batch_id}"
+        pending.join(ready, ["game_id", "game_date"], "left_anti").write.mode("overwrite").parquet(
+            f"{version}/games")
+        latest.join(ready.select("game_id"), "game_id", "left_anti").write.mode("overwrite").parquet(f"{version}/box")
         loads.append_evolving(spark, rows, target, partition_by=["game_date"])
         missing.write.mode("overwrite").parquet(f"{root}/held_back")
+        _write_progress(spark, root, {"batch_id": batch_id, "games_state": f"{version}/games",
+                                      "box_state": f"{version}/box"}, _HOCKEY_PROGRESS)
 
     _run(feed.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
+_HOCKEY_PROGRESS = "batch_id BIGINT, games_state STRING, box_state STRING"
+
+
 def stream_hockey_daily(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Player rows of hockey dates loaded by the stream once their boxscores have landed."""
     root = root or new_run_dir(spark, "hockey-stream")

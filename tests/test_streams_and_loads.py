@@ -92,3 +92,23 @@ def test_evolving_append_refuses_lossy_batch(spark, tmp_path):
     empty = spark.createDataFrame([], "k BIGINT, arm_angle BIGINT")
     loads.append_evolving(spark, empty, path)
     assert spark.read.parquet(path).count() == 3
+
+
+def test_hockey_stream_survives_a_restart(spark, sf_small, tmp_path):
+    from statline.plans import hockey as H
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    later = []
+    for table in ("rink_schedules", "rink_boxscores"):
+        (first, p1), second = _split_by(sf_small, str(landing), table, "fetched_at")
+        pq.write_table(first, p1)
+        later.append(second)
+    root = str(tmp_path / "state")
+    jobs.stream_hockey_daily(spark, str(landing), root)
+    for data, path in later:
+        pq.write_table(data, path)
+    resumed = jobs.stream_hockey_daily(spark, str(landing), root)
+    assert diff_results(resumed, duckdb_over(sf_small), H.DAILY_STREAM_ROWS_SQL) is None
+    again = jobs.stream_hockey_daily(spark, str(landing), root)
+    assert again.count() == resumed.count()
