@@ -295,3 +295,27 @@ SELECT t.table_name, (SELECT d FROM d) AS snapshot_date,
        NOT coalesce(per.bad, false) AS ok
 FROM tables t LEFT JOIN per ON per.stat_group = t.grp AND per.level = t.lvl
 """
+
+# Column names per stat group and level: keys in ascending binary order, each cleaned, then given the
+# smallest suffix _1, _2, ... that keeps it unique ignoring case among the names assigned before it.
+STAT_COLUMN_NAMES_SQL = f"""
+WITH RECURSIVE
+keys AS (
+  SELECT DISTINCT stat_group, level, k AS source_name
+  FROM (SELECT stat_group, level, unnest(json_keys(s->'stat')) AS k FROM ({_splits_sql("true")})
+        WHERE json_type(s->'stat') = 'OBJECT')),
+cleaned AS (
+  SELECT *, CASE WHEN c = '' THEN '_' WHEN regexp_matches(c, '^[0-9]') THEN '_' || c ELSE c END AS base
+  FROM (SELECT *, regexp_replace(source_name, '[^0-9a-zA-Z_]', '_', 'g') AS c FROM keys)),
+ordered AS (SELECT *, row_number() OVER (PARTITION BY stat_group, level ORDER BY source_name) AS rn FROM cleaned),
+assign AS (
+  SELECT stat_group, level, rn, source_name, base AS column_name, [lower(base)] AS used FROM ordered WHERE rn = 1
+  UNION ALL
+  SELECT stat_group, level, rn, source_name, column_name, list_append(used, lower(column_name)) FROM (
+    SELECT o.stat_group, o.level, o.rn, o.source_name, a.used,
+           list_filter(list_prepend(o.base, list_transform(range(1, len(a.used) + 2),
+                                                           lambda i: o.base || '_' || CAST(i AS VARCHAR))),
+                       lambda c: NOT list_contains(a.used, lower(c)))[1] AS column_name
+    FROM assign a JOIN ordered o ON o.stat_group = a.stat_group AND o.level = a.level AND o.rn = a.rn + 1))
+SELECT stat_group, level, source_name, column_name FROM assign
+"""

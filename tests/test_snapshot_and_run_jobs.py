@@ -15,6 +15,7 @@ from statline.plans import snapshots as S
 CASES = [
     (S.flatten_player_splits, S.PLAYER_SPLIT_ROWS_SQL),
     (S.flatten_team_splits, S.TEAM_SPLIT_ROWS_SQL),
+    (S.sanitize_stat_columns, S.STAT_COLUMN_NAMES_SQL),
     (S.latest_snapshot, S.LATEST_DAY_ROWS_SQL),
     (S.season_leaders, S.HOME_RUN_LEADERS_SQL),
     (S.snapshot_trend, S.HOME_RUN_TREND_SQL),
