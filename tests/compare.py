@@ -48,7 +48,7 @@ def _norm(value):
     return value
 
 
-def _sort_key(row):
+def sort_key(row):
     return tuple((v is None, repr(round(v, 6) if isinstance(v, float) else v)) for v in row)
 
 
@@ -80,7 +80,7 @@ def diff_results(spark_df, con, sql: str, rel: float = 1e-9, ordered: bool = Fal
     if len(want) != len(have):
         return f"row counts differ: sql {len(want)} vs spark {len(have)}"
     if not ordered:
-        want, have = sorted(want, key=_sort_key), sorted(have, key=_sort_key)
+        want, have = sorted(want, key=sort_key), sorted(have, key=sort_key)
     for i, (w, h) in enumerate(zip(want, have)):
         if not _same(w, h, rel):
             return f"row {i} differs:\n  sql   {w}\n  spark {h}"
