@@ -261,7 +261,7 @@ class MissedGameDays(RuntimeError):
 def alert_missing_game_days(spark: SparkSession, base_dir: str, window: int = 3) -> None:
     """Raise :class:`MissedGameDays` when any game day was published too late for the daily runs.
 
-    Only the missed dates reach the driver: at most one row per calendar day.
+    Only the missed dates reach the Spark driver: at most one row per calendar day.
     """
     days = [r["game_date"] for r in missing_game_days(spark, base_dir, window).orderBy("game_date").collect()]
     if days:
@@ -367,6 +367,37 @@ def pitch_movement_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+
+# Pitch outcomes that count as strikes in a pitch count; every other described pitch is a ball.
+STRIKE_DESCRIPTIONS = ("called_strike", "swinging_strike", "foul", "foul_tip", "hit_into_play")
+
+
+def pitcher_inning_workload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per pitcher, game and inning: pitches, strikes, balls, batters faced, strikeouts and walks,
+    with the pitcher's running pitch count through that inning of the game.
+
+    A line downloaded twice counts once.  The running count is a window over
+    one pitcher's innings of one game, so every window partition is a handful
+    of rows however many pitches the busiest pitcher throws.
+    """
+    lines = distinct_lines(_pitches(spark, base_dir),
+                           ["pitcher", "game_date", "inning", "batter", "description", "events"])
+    strike = F.col("description").isin(*STRIKE_DESCRIPTIONS)
+    per = lines.groupBy("pitcher", "game_pk", "game_date", "inning").agg(
+        F.count(F.lit(1)).cast("bigint").alias("pitches"),
+        F.count_if(strike).cast("bigint").alias("strikes"),
+        F.count_if(F.col("description").isNotNull() & ~strike).cast("bigint").alias("balls"),
+        F.count_if(F.col("events").isNotNull()).cast("bigint").alias("batters_faced"),
+        F.count_if(F.col("events") == "strikeout").cast("bigint").alias("strikeouts"),
+        F.count_if(F.col("events") == "walk").cast("bigint").alias("walks"),
+    )
+    # A range frame: rows of the same inning (a game listed under two dates) count together; an
+    # unknown inning sorts last, so it carries the pitcher's whole game.
+    game = Window.partitionBy("pitcher", "game_pk").orderBy(F.asc_nulls_last("inning")).rangeBetween(
+        Window.unboundedPreceding, 0)
+    return per.withColumn("game_pitches_through_inning", F.sum("pitches").over(game).cast("bigint"))
+
+
 # ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
 # Each statement restates what one job returns with its default parameters, straight
 # from the base tables, so tests can compare the Spark plan with an independent query.
@@ -500,3 +531,18 @@ SELECT pitcher, pitch_type, count(*) AS pitches, avg(spin_rate) AS mean_spin_rat
 FROM (SELECT DISTINCT * FROM pitch_log)
 GROUP BY pitcher, pitch_type
 """
+
+INNING_WORKLOAD_SQL = """
+WITH per AS (
+  SELECT pitcher, game_pk, game_date, inning, count(*) AS pitches,
+         count(*) FILTER (WHERE description IN ('called_strike', 'swinging_strike', 'foul', 'foul_tip',
+                                                'hit_into_play')) AS strikes,
+         count(*) FILTER (WHERE description IS NOT NULL AND description NOT IN
+                          ('called_strike', 'swinging_strike', 'foul', 'foul_tip', 'hit_into_play')) AS balls,
+         count(events) AS batters_faced, count(*) FILTER (WHERE events = 'strikeout') AS strikeouts,
+         count(*) FILTER (WHERE events = 'walk') AS walks
+  FROM (SELECT DISTINCT * FROM pitch_log) GROUP BY pitcher, game_pk, game_date, inning)
+SELECT *, (SELECT sum(q.pitches) FROM per q WHERE q.pitcher = per.pitcher AND q.game_pk = per.game_pk
+           AND (per.inning IS NULL OR q.inning <= per.inning)) AS game_pitches_through_inning
+FROM per
+"""

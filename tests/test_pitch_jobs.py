@@ -27,6 +27,7 @@ CASES = [
     (P.pitcher_daily_velocity, P.DAILY_VELOCITY_SQL),
     (P.batter_exit_velocity_leaders, P.EXIT_VELOCITY_LEADERS_SQL),
     (P.pitch_movement_profile, P.MOVEMENT_PROFILE_SQL),
+    (P.pitcher_inning_workload, P.INNING_WORKLOAD_SQL),
 ]
 
 
