@@ -160,3 +160,29 @@ def test_report_jobs_match_reference_sql_on_odd_rows(spark, odd, duck_odd, job,
     from statline.plans import pro
 
     assert diff_results(getattr(pro, job)(spark, odd), duck_odd, getattr(pro, sql)) is None
+
+
+def test_page_extractor_runs_per_file_and_reports_failures(spark):
+    from statline.sources.files import check_files, extract_pages
+
+    # Made-up files for the test: a stand-in "document" format whose pages are separated by form feeds.
+    def stand_in_extractor(content: bytes) -> list[str]:
+        if not content.startswith(b"%PDF-"):
+            raise ValueError("not a document")
+        return content[5:].decode("utf-8", errors="replace").split("\f")
+
+    good = b"%PDF-page one\fpage two\f"
+    files = spark.createDataFrame(
+        [("good", bytearray(good), len(good)), ("html", bytearray(b"<html>error</html>"), None),
+         ("short", bytearray(b"%PDF-cut"), 100), ("no-length", bytearray(b"%PDF-only page"), None)],
+        "report_url STRING, content BINARY, declared_length BIGINT")
+    checks = {r["report_url"]: (r["accepted"], r["reason"]) for r in check_files(files).collect()}
+    assert checks == {"good": (True, None), "html": (False, "not_pdf"), "short": (False, "truncated"),
+                      "no-length": (True, None)}
+    pages = extract_pages(files, stand_in_extractor).collect()
+    by_url = {}
+    for r in pages:
+        by_url.setdefault(r["report_url"], []).append((r["page_no"], r["page_text"], r["error"]))
+    assert sorted(by_url["good"]) == [(1, "page one", None), (2, "page two", None), (3, "", None)]
+    assert by_url["html"][0][0] is None and "not a document" in by_url["html"][0][2]
+    assert by_url["no-length"] == [(1, "only page", None)]
