@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statline.session import stage
+
 
 class SchemaConflict(ValueError):
     """A batch would change stored values if written with the table's types."""
@@ -178,22 +180,21 @@ def append_parent_child(spark: SparkSession, parent: DataFrame, child: DataFrame
                         child_path: str, key: str) -> tuple[int, int]:
     """Append new parent rows and their children, child table first.
 
-    Both batches are checkpointed first so that writing a table cannot
-    change a plan that reads it.  Each write skips keys the table already
+    Both batches are written once under the checkpoint folder first, so
+    that writing a table cannot change a plan that reads it.  Each write skips keys the table already
     holds (NULL keys equal each other), so re-running after a crash
     between the two writes completes the parent without doubling children.
     Returns the numbers of child and parent rows appended.
     """
-    parent = parent.checkpoint()
-    child = child.checkpoint()
+    parent = stage(spark, parent, "parent-batch")
+    child = stage(spark, child, "child-batch")
     written = []
-    # the checkpointed batches no longer depend on the tables written below
+    # the staged batches no longer depend on the tables written below
     for df, path in ((child, child_path), (parent, parent_path)):
         existing = read_existing(spark, path)
         if existing is not None:
             have = existing.select(F.col(key).alias("_k")).distinct()
-            df = df.join(have, df[key].eqNullSafe(have["_k"]), "left_anti")
-        df = df.checkpoint()
+            df = stage(spark, df.join(have, df[key].eqNullSafe(have["_k"]), "left_anti"), "new-rows")
         n = df.count()
         if n:
             append_evolving(spark, df, path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statline.operators import loads
 from statline.operators import snapshots as snap
 from statline.plans.games import VALID_PAYLOAD_SQL, decimal_text_sql, whole_text_sql
-from statline.session import new_run_dir
+from statline.session import new_run_dir, stage
 from statline.sources.payloads import landed
 
 
@@ -142,7 +142,7 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, root: str, snapshot_da
                 raise ValueError("unreadable payload")
             rows = snap.player_splits(batch) if level == "player" else snap.team_splits(batch)
             fixed = snap.PLAYER_FIXED if level == "player" else snap.TEAM_FIXED
-            rows = rows.checkpoint()
+            rows = stage(spark, rows, f"snapshot-{table}")
             n = rows.count()
             if n:
                 wide = wide_snapshot(rows, fixed, snapshot_date)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators import loads
-from statline.session import new_run_dir
+from statline.session import new_run_dir, stage
 
 
 def landing_pattern(base_dir: str, table: str) -> str:
@@ -54,7 +54,7 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
         rows = batch
         if pending_path:
             rows = rows.unionByName(spark.read.schema(batch.schema).parquet(pending_path))
-        rows = rows.checkpoint()
+        rows = stage(spark, rows, "late-days-batch")
         newest = rows.agg(F.max("landed_date")).first()[0]
         if newest is None:
             return
@@ -174,7 +174,7 @@ def hockey_daily(spark: SparkSession, schedules: DataFrame, boxscores: DataFrame
         progress = _read_progress(spark, root)
         if progress and progress["batch_id"] >= batch_id:
             return
-        batch = batch.checkpoint()
+        batch = stage(spark, batch, "hockey-batch")
         s = parse_payloads(batch.where("kind = 'schedule'"), SCHEMAS["rink_schedules"]).where("valid")
         new_games = games.hockey_completed_games(s).select(*game_cols)
         new_box = batch.where((F.col("kind") == "boxscore") & is_json_object(F.col("payload"))).select(*box_cols)
@@ -187,10 +187,12 @@ def hockey_daily(spark: SparkSession, schedules: DataFrame, boxscores: DataFrame
         if stored is not None and dates:
             done = stored.where(F.col("game_date").isin(dates)).select("game_id", "game_date").distinct()
             pending = pending.join(done, ["game_id", "game_date"], "left_anti")
-        pending = pending.checkpoint()
-        latest = latest_per_key(new_box, ["game_id"], ["fetched_at", "payload_id"], box_cols[1:]).checkpoint()
+        pending = stage(spark, pending, "hockey-pending")
+        latest = stage(spark, latest_per_key(new_box, ["game_id"], ["fetched_at", "payload_id"], box_cols[1:]),
+                       "hockey-boxscores")
         missing = pending.join(latest.select("game_id"), "game_id", "left_anti")
-        ready = pending.join(missing.select("game_date").distinct(), "game_date", "left_anti").checkpoint()
+        ready = stage(spark, pending.join(missing.select("game_date").distinct(), "game_date", "left_anti"),
+                      "hockey-ready")
         parsed = parse_payloads(ready.join(latest, "game_id"), SCHEMAS["rink_boxscores"])
         rows = games.flatten_hockey_players(parsed, F.col("game_date")).select(
             "game_id", "game_date", "team", "home_away", "position_group", "player_id")
@@ -233,7 +235,7 @@ def new_matches(spark: SparkSession, pages: DataFrame, base_dir: str, root: str)
     """
     from statline.operators import events as ev
     from statline.plans.pro import pro_batch
-    from statline.session import read_table, stage
+    from statline.session import read_table
     from statline.sources.payloads import SCHEMAS, parse_payloads
     from statline.operators.loads import append_parent_child
 
