@@ -7,15 +7,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from statline.operators import events as ev
 from statline.operators import pro
-from statline.operators.reports import CURRENT, LEGACY, ParsedReports, ReportLayout as ReportLayoutSpec, classify_pages, parse_reports, \
-    report_lines, sectioned_lines
-from statline.sources.files import accepted_text, check_files
-from statline.sources.payloads import landed
+from statline.operators.loads import append_parent_child, read_existing
+from statline.operators.reports import (
+    CURRENT, LEGACY, ParsedReports, ReportLayout, classify_pages, parse_reports, report_lines, sectioned_lines,
+)
 from statline.plans.games import VALID_PAYLOAD_SQL, whole_text_sql
 from statline.session import new_run_dir, read_table, stage
+from statline.sources.files import accepted_text, check_files
+from statline.sources.payloads import landed
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -356,8 +359,6 @@ def load_pro(spark: SparkSession, base_dir: str, root: str, season: int | None =
     what is loaded).  Player rows are written before match rows, so a
     crash between the two writes is healed by the next run.
     """
-    from statline.operators.loads import append_parent_child, read_existing
-
     events = _events(spark, base_dir)
     if season is not None:
         events = events.where(F.col("season_id") == int(season))
@@ -376,8 +377,6 @@ def load_pro_volleyball(spark: SparkSession, base_dir: str, root: str | None = N
     One row per event: its reject reason (NULL when loaded), checksum flag
     and the player rows stored for it.
     """
-    from pyspark.storagelevel import StorageLevel
-
     root = root or new_run_dir(spark, "pro")
     batch = load_pro(spark, base_dir, root)
     routes = batch.routes.persist(StorageLevel.MEMORY_AND_DISK)
@@ -392,8 +391,6 @@ def load_pro_volleyball(spark: SparkSession, base_dir: str, root: str | None = N
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    from statline.operators.loads import read_existing
-
     return read_existing(spark, path) is not None
 
 
@@ -555,14 +552,14 @@ footed AS (
 """
 
 
-def _number_sql(layout: ReportLayoutSpec) -> str:
+def _number_sql(layout: ReportLayout) -> str:
     """A report token as DOUBLE: outer parentheses (legacy) and one trailing % removed, then a decimal."""
     unwrap = "regexp_replace(x, '^[()]+|[()]+$', '', 'g')" if layout.strip_parentheses else "x"
     plain = f"regexp_replace({unwrap}, '%$', '')"
     return f"(CASE WHEN regexp_full_match({plain}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN CAST({plain} AS DOUBLE) END)"
 
 
-def _layout_ctes(layout: ReportLayoutSpec) -> str:
+def _layout_ctes(layout: ReportLayout) -> str:
     """CTEs ``players_<layout>`` and ``totals_<layout>``: player lines and each team's last total row,
     with their statistics aligned (last n tokens, left-padded with '.') and read as numbers."""
     name, n = layout.name, len(layout.stat_columns)
@@ -621,7 +618,7 @@ SELECT report_url, layout, team, line_no, stat, value FROM (
 """
 
 
-def _sums_cte(layout: ReportLayoutSpec) -> str:
+def _sums_cte(layout: ReportLayout) -> str:
     cols = ", ".join(f"coalesce(sum({c}), 0) AS {c}" for c in layout.checked_columns)
     return (f"sums_{layout.name} AS (SELECT report_url, team, count(*) AS players, {cols} "
             f"FROM players_{layout.name} GROUP BY report_url, team)")
@@ -639,7 +636,7 @@ FROM ({_long_sql('sums_legacy', 'report_url, team, players', LEGACY.checked_colu
 """
 
 
-def _checks_sql(layout: ReportLayoutSpec) -> str:
+def _checks_sql(layout: ReportLayout) -> str:
     name = layout.name
     return f"""
     SELECT coalesce(s.report_url, t.report_url) AS report_url, '{name}' AS layout, coalesce(s.team, t.team) AS team,
