@@ -45,7 +45,7 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
     to its latest publication day.  A game date is loaded by the first run
     that sees one of its lines, with the lines visible then; later lines of
     that date are never added, and a date first seen after ``window`` days
-    is never loaded (listed in ``<root>/never_loaded``).  Lines whose date
+    is never loaded (listed in ``<root>/never_loaded``, one folder per batch).  Lines whose date
     may still be loaded wait in a pending table.  ``<root>/progress`` records
     the last run per batch, so a replayed batch is recognised and skipped.
     """
@@ -79,9 +79,10 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
         loads.append_evolving(spark, decided.where(load_now).select(*cols), target, partition_by=["game_date"])
         missed = decided.where(~in_window).groupBy("game_date").agg(
             F.count(F.lit(1)).alias("pitch_rows"), F.min("landed_date").alias("first_landed"))
-        loads.append_evolving(spark, missed, never)
+        # Per-batch folders, overwritten: a batch replayed after a crash rewrites its own output.
+        missed.write.mode("overwrite").parquet(f"{never}/batch={batch_id}")
         new_pending = f"{root}/pending-{batch_id}"
-        decided.where(waiting).select(*cols).write.parquet(new_pending)
+        decided.where(waiting).select(*cols).write.mode("overwrite").parquet(new_pending)
         _write_progress(spark, root, {"batch_id": batch_id, "last_run": upto.isoformat(), "pending": new_pending})
 
     _run(source.writeStream.foreachBatch(process), f"{root}/_checkpoint")

@@ -112,3 +112,34 @@ def test_hockey_stream_survives_a_restart(spark, sf_small, tmp_path):
     assert diff_results(resumed, duckdb_over(sf_small), H.DAILY_STREAM_ROWS_SQL) is None
     again = jobs.stream_hockey_daily(spark, str(landing), root)
     assert again.count() == resumed.count()
+
+
+class _OneBatch:
+    """Stands in for a streaming DataFrame: hands one fixed batch to the micro-batch function."""
+
+    def __init__(self, df, batch_id: int):
+        self.df, self.batch_id, self.fn = df, batch_id, None
+
+    @property
+    def writeStream(self):
+        return self
+
+    def foreachBatch(self, fn):
+        self.fn = fn
+        return self
+
+
+def test_late_day_batch_replayed_after_a_crash_adds_nothing(spark, sf_small, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(jobs, "_run", lambda writer, checkpoint: writer.fn(writer.df, writer.batch_id))
+    root = str(tmp_path / "state")
+    batch = spark.read.parquet(os.path.join(sf_small, "pitch_log.parquet")).where(F.col("landed_date") < "2026-02-15")
+    jobs.late_pitch_days(spark, _OneBatch(batch, 0), root)
+    before = spark.read.parquet(f"{root}/pitches").count()
+    assert before > 0
+    # Lose the progress row, as a crash just before it was written would, and replay the batch.
+    spark.createDataFrame([], "batch_id BIGINT, last_run STRING, pending STRING").write.mode("overwrite").parquet(
+        f"{root}/progress")
+    jobs.late_pitch_days(spark, _OneBatch(batch, 0), root)
+    assert spark.read.parquet(f"{root}/pitches").count() == before
