@@ -241,7 +241,7 @@ def new_matches(spark: SparkSession, pages: DataFrame, base_dir: str, root: str)
     landed_path = f"{root}/landed_pages"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(f"{landed_path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
         all_pages = parse_payloads(spark.read.parquet(landed_path).drop("batch"), SCHEMAS["event_pages"]).where("valid")
         events = stage(spark, ev.completed_events(all_pages), "stream-events")
         stored = loads.read_existing(spark, f"{root}/matches")
