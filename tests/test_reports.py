@@ -186,3 +186,33 @@ def test_page_extractor_runs_per_file_and_reports_failures(spark):
     assert sorted(by_url["good"]) == [(1, "page one", None), (2, "page two", None), (3, "", None)]
     assert by_url["html"][0][0] is None and "not a document" in by_url["html"][0][2]
     assert by_url["no-length"] == [(1, "only page", None)]
+
+
+def test_landed_json_files_become_payload_rows(spark, tmp_path):
+    from statline.sources.landing import read_landed_json
+
+    # Made-up responses for the test, saved as files under key=value folders.
+    day = tmp_path / "sport=volleyball-men" / "division=d1" / "board_date=2026-01-05"
+    day.mkdir(parents=True)
+    (day / "r1.json").write_text('{"games": [\n  {"game": {"gameID": "7", "gameState": "final"}}\n]}\n')
+    (day / "r2.json").write_text('{"games": [')
+    rows = {r["path"].rsplit("/", 1)[-1]: r for r in read_landed_json(spark, str(tmp_path)).collect()}
+    assert set(rows) == {"r1.json", "r2.json"}
+    assert rows["r1.json"]["sport"] == "volleyball-men" and str(rows["r1.json"]["board_date"]) == "2026-01-05"
+    assert rows["r1.json"]["payload"].count("\n") == 3
+
+
+def test_downloaded_files_join_their_manifest(spark, tmp_path):
+    from statline.sources.files import check_files
+    from statline.sources.landing import read_downloaded_files
+
+    # Made-up downloads for the test: a document, an error page and a cut-short body.
+    (tmp_path / "a.pdf").write_bytes(b"%PDF-1.7 body")
+    (tmp_path / "b.pdf").write_bytes(b"<html>503</html>")
+    (tmp_path / "c.pdf").write_bytes(b"%PDF-1.7 bo")
+    manifest = spark.createDataFrame(
+        [("u/a", "a.pdf", 13), ("u/b", "b.pdf", None), ("u/c", "c.pdf", 13), ("u/d", "d.pdf", None)],
+        "report_url STRING, file_name STRING, declared_length BIGINT")
+    files = read_downloaded_files(spark, str(tmp_path), manifest)
+    reasons = {r["report_url"]: r["reason"] for r in check_files(files).collect()}
+    assert reasons == {"u/a": None, "u/b": "not_pdf", "u/c": "truncated", "u/d": "not_pdf"}
