@@ -1,4 +1,4 @@
-"""Readers for raw landings: JSON responses saved as files, and downloaded report files.
+"""Readers for raw landings: JSON responses and CSV downloads saved as files, and report files.
 
 The daily fetchers save each response as one file under ``key=value``
 folders (for example ``sport=volleyball-men/division=d1/board_date=2026-01-05``),
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_landed_json(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +39,41 @@ def read_downloaded_files(spark: SparkSession, folder: str, manifest: DataFrame)
         F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
     return manifest.join(files, "file_name", "left").select(
         "report_url", F.coalesce("content", F.lit(b"").cast("binary")).alias("content"), "declared_length")
+
+
+def csv_headers(spark: SparkSession, path: str, first_column: str) -> DataFrame:
+    """``(path, header)``: the header line of every CSV file under ``path``.
+
+    A header is the line that starts with ``first_column`` followed by a
+    comma; data lines start with a value.  This is one text scan of the
+    files; a landing step that records each file's header in its manifest
+    makes it unnecessary.
+    """
+    lines = spark.read.text(path).select(F.input_file_name().alias("path"), F.col("value").alias("header"))
+    return lines.where(F.col("header").startswith(first_column + ",")).dropDuplicates(["path"])
+
+
+def read_csv_generations(spark: SparkSession, headers: DataFrame, schema: StructType) -> DataFrame:
+    """Read CSV files whose columns changed over time into one DataFrame with ``schema``.
+
+    ``headers`` holds ``(path, header)`` per file.  Files are grouped by
+    header (a handful of generations); each group is read by Spark's CSV
+    reader with that header's column order, so large files still split
+    across tasks, and the groups are unioned by name.  A column a
+    generation lacks is NULL; a column outside ``schema`` is dropped.  Only
+    the file list of each generation reaches the driver.
+    """
+    generations = headers.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
+    wanted = {f.name: f.dataType for f in schema.fields}
+    parts = []
+    for row in sorted(generations, key=lambda r: r["header"]):
+        names = [n.strip() for n in row["header"].split(",")]
+        file_schema = StructType([StructField(n, wanted.get(n, StringType())) for n in names])
+        df = spark.read.schema(file_schema).option("header", True).option("mode", "PERMISSIVE").csv(row["paths"])
+        parts.append(df.select(*[F.col(n) if n in names else F.lit(None).cast(t).alias(n) for n, t in wanted.items()]))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
