@@ -62,3 +62,16 @@ def test_loaded_dates_prune_partitions(spark, sf_tiny, tmp_path):
     pitches.backfill(spark, p, target, "2026-01-05", "2026-03-31")
     plan = _plan(spark.read.parquet(target).where(F.col("game_date") == "2026-02-01").select("game_pk"))
     assert "PartitionFilters: [isnotnull(game_date" in plan and "2026-02-01" in plan
+
+
+def test_command_line_runs_a_job(sf_tiny, tmp_path):
+    import subprocess
+    import sys
+
+    listed = subprocess.run([sys.executable, "-m", "statline", "--list"], capture_output=True, text=True, check=True)
+    names = {line.split()[0] for line in listed.stdout.splitlines() if line.strip()}
+    assert {"kills_leaderboard", "pitcher_daily_velocity", "stream_failure_counts"} <= names
+    out = tmp_path / "lateness"
+    subprocess.run([sys.executable, "-m", "statline", "landing_lateness_by_day", sf_tiny, "--out", str(out)],
+                   capture_output=True, text=True, check=True, timeout=600)
+    assert any(p.suffix == ".parquet" for p in out.iterdir())
