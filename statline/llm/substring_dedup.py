@@ -8,8 +8,9 @@ without asking the others.  Whether a symbol is formed depends only on a few
 words around it, its context, which is tracked exactly.  So whenever two
 passages are equal, all symbols whose context lies inside them are equal too.
 
-Each window of ``window`` words is represented by the highest-level symbol
-whose context lies within it.  Spark then
+Each window of ``window`` words is represented by the longest symbol of the
+highest level whose context lies within it.  Neighbouring windows mostly
+share it.  Spark then
 
 1. finds symbols that occur more than once, which few other windows share,
 2. verifies the windows that these represent by a 128-bit hash of their words,
@@ -34,6 +35,8 @@ from statline.session import read_table
 
 #: Odd multipliers of the hashes.
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
+#: Rounds in which pairs get names; more rounds make longer symbols, of which fewer fit in a window.
+ROUNDS = 4
 _MAX_CACHED_WORDS = 400_000
 
 
@@ -111,18 +114,24 @@ def window_symbols(words: np.ndarray, wall: np.ndarray, window: int) -> tuple[np
     starts = np.flatnonzero(walls[window:] == walls[:-window]) if len(words) >= window else at[:0]
     levels = [_Symbols(words, at, at, at + 1, wall)]
     levels.append(levels[0].runs())
-    while True:
-        left, right = levels[-1].left, levels[-1].right
-        if not np.any((right - left <= window) & (walls[right] == walls[left])):
-            break  # no symbol is left whose context fits in a window
+    for _ in range(ROUNDS):
         levels.append(levels[-1].pairs(len(levels) + 3))
     place, name = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64)
     open_ = np.arange(len(starts))
     for level in reversed(levels):
-        first = np.searchsorted(level.left, starts[open_])
-        inside = first < len(level.left)
-        inside[inside] = level.right[first[inside]] <= starts[open_[inside]] + window
-        found, symbol = open_[inside], first[inside]
+        if not len(open_):
+            break
+        first = np.searchsorted(level.left, starts[open_], "left")
+        n = np.searchsorted(level.right, starts[open_] + window, "right") - first
+        inside = n > 0
+        found, first, n = open_[inside], first[inside], n[inside]
+        length = np.diff(np.append(level.start, len(words))).astype(np.uint64)
+        rank = (length << np.uint64(56)) | (_mixed(level.name, 2) >> np.uint64(8))
+        best, symbol = rank[first], first.copy()
+        for k in range(1, int(n.max(initial=0))):
+            other = np.minimum(first + k, len(rank) - 1)
+            better = (k < n) & (rank[other] > best)
+            best[better], symbol[better] = rank[other[better]], other[better]
         place[found], name[found] = level.start[symbol], level.name[symbol]
         open_ = open_[~inside]
     return starts, place, name
@@ -153,7 +162,7 @@ def _once_each(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _symbol_rows(window: int):
-    """Rows (symbol, doc_id, start, n, known): n windows from start on that one symbol represents.
+    """Rows (symbol, doc_id, span): the windows (first << 6 | number << 1 | known) that one symbol represents.
 
     Rows of one symbol are combined before the shuffle: those after the
     first of a batch are known to be repeated and need no company, so they
@@ -162,26 +171,27 @@ def _symbol_rows(window: int):
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            batch = batch.filter(batch.column("doc_id").is_valid())
             words, walls, offsets = _joined(utf8(batch.column("text")))
             starts, place, name = window_symbols(words, walls, window)
             if not len(starts):
                 continue
-            new = np.append(True, (place[1:] != place[:-1]) | (name[1:] != name[:-1]) | (starts[1:] != starts[:-1] + 1))
+            new = np.append(True, (place[1:] != place[:-1]) | (name[1:] != name[:-1]) | (starts[1:] != starts[:-1] + 1))  # n < 32, as a symbol's windows all hold it
             at = np.flatnonzero(new)
             n = np.diff(np.append(at, len(starts)))
             doc = np.searchsorted(offsets, starts[at], "right") - 1
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]
             start = starts[at] - offsets[doc]
             first, repeated = _once_each(name[at], np.arange(len(at)))
-            key = np.where(first, name[at], _mixed(ids.astype(np.int64).view(np.uint64) + start.astype(np.uint64) * np.uint64(_MIX[1]), 7))
-            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids.astype(np.int64)), pa.array(start.astype(np.int32)),
-                                   pa.array(n.astype(np.int32)), pa.array(repeated)], ["symbol", "doc_id", "start", "n", "known"])
+            key = np.where(first, name[at], _mixed(ids.view(np.uint64) + start.astype(np.uint64) * np.uint64(_MIX[1]), 7))
+            span = start << 6 | n << 1 | repeated
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(ids), pa.array(span)], ["symbol", "doc_id", "span"])
 
     return of
 
 
 def _window_rows(window: int):
-    """Rows (high, low, doc_id, start, known): the hash of every window in the given ranges.
+    """Rows (high, low, doc_id, place): the hash of every window in the given ranges, and start << 1 | known.
 
     Of equal windows in one batch, all but the earliest are known to be
     later ones, and get a key of their own.
@@ -195,8 +205,8 @@ def _window_rows(window: int):
             for doc_id, text, ranges in zip(columns[0].to_pylist(), utf8(columns[1]), columns[2]):
                 if not ranges.is_valid or doc_id is None:
                     continue
-                packed = ranges.values.to_numpy(zero_copy_only=False)
-                first, n = packed >> 32, packed & 0xFFFFFFFF
+                spans = ranges.values.to_numpy(zero_copy_only=False)
+                first, n = spans >> 6, spans >> 1 & 31
                 starts = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
                 names = word_names(text)
                 hashes = np.zeros((len(starts), 2), np.uint64)
@@ -216,7 +226,7 @@ def _window_rows(window: int):
             own = _mixed(doc.view(np.uint64) + start.astype(np.uint64) * np.uint64(_MIX[1]), 7)
             high, low = np.where(first, key[:, 0], own), np.where(first, key[:, 1], start.astype(np.uint64))
             yield pa.record_batch([pa.array(high.view(np.int64)), pa.array(low.view(np.int64)), pa.array(doc),
-                                   pa.array(start.astype(np.int32)), pa.array(~first)], ["high", "low", "doc_id", "start", "known"])
+                                   pa.array(start << 1 | ~first)], ["high", "low", "doc_id", "place"])
 
     return of
 
@@ -256,22 +266,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     loses any because of it.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).repartition("doc_id")
-    digests = texts.select("doc_id", F.md5(F.col("text").cast("binary")).alias("digest"))
+    digests = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.md5(F.col("text").cast("binary")).alias("digest"))
     first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and digest is not null")
     copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
 
-    originals = texts.join(copies, "doc_id", "left").where("copy is null and doc_id is not null").select("doc_id", "text")
-    symbols = originals.mapInArrow(_symbol_rows(window), "symbol long, doc_id long, start int, n int, known boolean")
-    by_symbol = Window.partitionBy("symbol").orderBy("doc_id", "start")
-    ranges = (symbols.withColumn("others", F.lag("n").over(by_symbol).isNotNull() | F.lead("n").over(by_symbol).isNotNull())
-              .where("known or others")
-              .groupBy("doc_id").agg(F.collect_list(F.shiftleft(F.col("start").cast("long"), 32) + F.col("n")).alias("ranges")))
-
-    windows = texts.join(ranges, "doc_id", "left").mapInArrow(
-        _window_rows(window), "high long, low long, doc_id long, start int, known boolean")
-    by_hash = Window.partitionBy("high", "low").orderBy("doc_id", "start")
-    later = (windows.withColumn("place", F.row_number().over(by_hash)).where("known or place > 1")
-             .groupBy("doc_id").agg(F.collect_list("start").alias("starts")))
+    # All three joins read the texts in the same form, so Spark shuffles these once.
+    originals = texts.join(copies, "doc_id", "left").where("copy is null").select("doc_id", "text")
+    symbols = originals.mapInArrow(_symbol_rows(window), "symbol long, doc_id long, span long")
+    by_symbol = Window.partitionBy("symbol").orderBy("doc_id", "span")
+    ranges = (symbols.withColumn("others", F.lag("span").over(by_symbol).isNotNull() | F.lead("span").over(by_symbol).isNotNull())
+              .where("span % 2 = 1 or others").groupBy("doc_id").agg(F.collect_list("span").alias("ranges")))
+
+    windows = texts.join(ranges, "doc_id", "left").mapInArrow(_window_rows(window), "high long, low long, doc_id long, place long")
+    by_hash = Window.partitionBy("high", "low").orderBy("doc_id", "place")
+    later = (windows.withColumn("nth", F.row_number().over(by_hash)).where("place % 2 = 1 or nth > 1")
+             .groupBy("doc_id").agg(F.collect_list(F.shiftright("place", 1).cast("int")).alias("starts")))
     return texts.join(later, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
         _kept_rows(window), "doc_id long, n_words long, n_removed long, kept string")
 
