@@ -80,15 +80,23 @@ class Coded:
             yield self.data >> (7 - k) & 1, slots
 
 
-def _inputs(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(predictions in the logistic domain with a constant, gates) from counts by context and place."""
-    inputs = np.ones((CONTEXTS + 1, zeros.shape[1]))
-    inputs[:CONTEXTS] = np.log((ones + 0.3) / (zeros + 0.3))
-    gate = np.zeros(zeros.shape[1], np.int64)
+def _gates(steps: np.ndarray) -> np.ndarray:
+    """The gate for each place: the longest context with a step above 0, and its step."""
+    gate = np.zeros(steps.shape[1], np.int64)
     for i in range(CONTEXTS):
-        step = np.searchsorted(STEPS, zeros[i] + ones[i], "right")
-        gate = np.where(step > 0, i * len(STEPS) + step, gate)
-    return inputs, gate
+        gate = np.where(steps[i] > 0, i * len(STEPS) + steps[i], gate)
+    return gate
+
+
+def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(predictions in the logistic domain, steps that the counts have reached)."""
+    total = zeros + ones
+    return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3))), sum((total >= step).astype(np.int8) for step in STEPS)
+
+
+def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The weighted sum of predictions and the gate's constant; weights by context, then by place."""
+    return np.clip(np.einsum("ij,ij->j", inputs, weights[:-1]) + weights[-1], -30, 30)
 
 
 def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.ndarray) -> np.ndarray:
@@ -96,35 +104,43 @@ def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.n
     weights = np.full((GATES, CONTEXTS + 1), 0.25)
     weights[:, -1] = 0
     seen = np.zeros(GATES)
+    pairs = np.ascontiguousarray(tables.T, np.float32)
     for words, counts in blocks:
         coded = Coded(words)
         share = np.sqrt(counts)[coded.word]
         for bit, slots in coded.bits():
-            found = tables[:, np.stack(slots)]
-            found[0] -= 1 - bit  # the word doesn't count as seen before
-            found[1] -= bit
-            inputs, gate = _inputs(np.maximum(found[0], 0), np.maximum(found[1], 0))
-            guess = 1 / (1 + np.exp(-np.clip((weights[gate].T * inputs).sum(axis=0), -30, 30)))
+            found = pairs[np.stack(slots)]
+            seen_bit = bit.astype(np.float32)  # the word doesn't count as seen before
+            inputs, steps = _predictions(np.maximum(found[..., 0] - (1 - seen_bit), 0), np.maximum(found[..., 1] - seen_bit, 0))
+            gate = _gates(steps)
+            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T[:, gate])))
             error = (bit - guess) * share
             total = np.bincount(gate, share, GATES)
-            size = np.bincount(gate, share * (inputs**2).sum(axis=0), GATES)
+            size = np.bincount(gate, share * (np.einsum("ij,ij->j", inputs, inputs) + 1), GATES)
             seen += total > 0
             step = 4 / np.maximum(size, 1e-9) / np.sqrt(np.maximum(seen / 8, 1))
-            for i in range(CONTEXTS + 1):
+            for i in range(CONTEXTS):
                 weights[:, i] += step * np.bincount(gate, error * inputs[i], GATES)
+            weights[:, -1] += step * np.bincount(gate, error, GATES)
     return weights
 
 
-def word_costs(words: list[bytes], tables: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """log10 of each word's probability, end mark included."""
-    coded = Coded(words)
-    total = np.zeros(len(coded.data))
-    for bit, slots in coded.bits():
-        found = tables[:, np.stack(slots)]
-        inputs, gate = _inputs(found[0], found[1])
-        mixed = np.clip((weights[gate].T * inputs).sum(axis=0), -30, 30)
-        total -= np.logaddexp(0, np.where(bit, -mixed, mixed))
-    return np.add.reduceat(total, coded.first) / math.log(10)
+class Speller:
+    """What the spelling of words costs, by learned tables and weights."""
+
+    def __init__(self, tables: np.ndarray, weights: np.ndarray):
+        self.predictions, self.steps = _predictions(*tables.astype(np.float32))
+        self.weights = weights.T.astype(np.float32)
+
+    def costs(self, words: list[bytes]) -> np.ndarray:
+        """log10 of each word's probability, end mark included."""
+        coded = Coded(words)
+        total = np.zeros(len(coded.data))
+        for bit, slots in coded.bits():
+            slot = np.stack(slots)
+            mixed = _mix(self.predictions[slot], self.weights[:, _gates(self.steps[slot])]).astype(np.float64)
+            total -= np.log1p(np.exp(np.where(bit, -mixed, mixed)))
+        return np.add.reduceat(total, coded.first) / math.log(10)
 
 
 def with_frequencies(spelled: np.ndarray, n: np.ndarray, tokens: int, once: int) -> np.ndarray:
@@ -246,11 +262,12 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     tables, weights = fit(known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0")))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        speller = Speller(tables.value, weights)
         for words, n in _blocks(batches):
-            spelled = with_frequencies(word_costs(words, tables.value, weights), n, tokens, once)
+            spelled = with_frequencies(speller.costs(words), n, tokens, once)
             yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(spelled)], ["word", "n", "cost"])
 
-    end_cost = float(with_frequencies(word_costs([b""], tables.value, weights), np.array([ends]), tokens, once)[0])
+    end_cost = float(with_frequencies(Speller(tables.value, weights).costs([b""]), np.array([ends]), tokens, once)[0])
     costs = vocabulary.select("bucket", "word").join(counts.mapInArrow(cost, "word binary, n long, cost double"), "word")
     whole = tokens + 0.5 * (distinct + 1)
 

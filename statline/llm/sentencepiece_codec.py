@@ -13,6 +13,8 @@ and it is the one that merging the whole text would give.
 from __future__ import annotations
 
 import os
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -55,7 +57,9 @@ class Codec:
         self.surfaces[self.unknown] = " ⁇ ".encode()
         #: No piece holds a blank after another character, so every word with the blanks before it stands alone.
         self.words_stand_alone = not any(SPACE in piece.lstrip(SPACE) for piece in self.pieces)
-        self.pairs: dict[tuple[str, str], bool] = {}
+        #: For each piece, which pieces may follow it.
+        self.allowed: defaultdict[str, dict[str, bool]] = defaultdict(dict)
+        self.known_pairs = 0
         self.cache = _Cache(self)
 
     def merged(self, text: str) -> list[str]:
@@ -69,10 +73,16 @@ class Codec:
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def may_follow(self, before: str, piece: str) -> bool:
-        if len(self.pairs) >= _MAX_CACHED:
-            self.pairs.clear()
-        allowed = self.pairs[before, piece] = self.merged(before + piece) == [before, piece]
-        return allowed
+        """Whether merging the joint text of two pieces gives just these."""
+        known = self.allowed[before]
+        if piece not in known:
+            if self.known_pairs >= _MAX_CACHED:
+                for follow in self.allowed.values():
+                    follow.clear()
+                self.known_pairs = 0
+            known[piece] = self.merged(before + piece) == [before, piece]
+            self.known_pairs += 1
+        return known[piece]
 
     def segment(self, text: str) -> Iterator[str]:
         """The pieces of a text, each as soon as it is final.
@@ -80,25 +90,26 @@ class Codec:
         ``best`` holds (score, start, piece) for each boundary of the window.
         """
         best: dict[int, tuple[float, int, str]] = {0: (0.0, 0, "")}
-        done, pieces, pairs, merges = 0, self.pieces, self.pairs, self.merges
+        done, pieces, merges = 0, self.pieces, self.merges
         for end in range(1, len(text) + 1):
-            found = None
-            for start in range(max(done, end - self.longest), end):
-                piece = text[start:end]
-                known = piece in pieces
-                if not known and end - start > 1 or start not in best:
-                    continue
-                score, _, before = best[start]
-                if merges:
-                    if not before or pairs.get((before, piece)) or (before, piece) not in pairs and self.may_follow(before, piece):
-                        found = (0.0, start, piece)
-                        break
-                else:
-                    score += self.scores[pieces[piece]] if known else self.lowest
-                    if found is None or score > found[0]:
-                        found = (score, start, piece)
-            if found:
-                best[end] = found
+            found, low = None, max(done, end - self.longest)
+            if merges:  # one piece alone can end here, mostly a short one
+                for start in range(end - 1, low - 1, -1):
+                    piece = text[start:end]
+                    if piece in pieces or start == end - 1:
+                        before = best[start][2]
+                        if not before or self.may_follow(before, piece):
+                            found = (0.0, start, piece)
+                            break
+            else:
+                for start in range(low, end):
+                    piece = text[start:end]
+                    known = piece in pieces
+                    if start in best and (known or start == end - 1):
+                        score = best[start][0] + (self.scores[pieces[piece]] if known else self.lowest)
+                        if found is None or score > found[0]:
+                            found = (score, start, piece)
+            best[end] = found
             if end == len(text) or end % self.longest == 0:
                 # Walk back from all boundaries that a later piece can start at, until the paths meet.
                 open_ = {b for b in best if b > end - self.longest} if end < len(text) else {end}
@@ -116,12 +127,34 @@ class Codec:
                     done = meeting
                     best = {b: entry for b, entry in best.items() if b >= done}
 
+    def segment_word(self, text: str) -> list[str]:
+        """The pieces of a text that fits in the window, for a model of merges: its one path is final at the end."""
+        pieces, allowed = self.pieces, self.allowed
+        ends, starts, follow = [""], [0], [None]
+        for end in range(1, len(text) + 1):
+            for start in range(end - 1, -1, -1):
+                piece = text[start:end]
+                if piece in pieces or start == end - 1:
+                    known = follow[start]
+                    if known is None or (known[piece] if piece in known else self.may_follow(ends[start], piece)):
+                        break
+            ends.append(piece)
+            starts.append(start)
+            follow.append(allowed[piece])
+        path = []
+        while end:
+            path.append(ends[end])
+            end = starts[end]
+        path.reverse()
+        return path
+
     def ids(self, text: str) -> list[int]:
         """The ids of a text without a literal U+2581, in which blanks are written as U+2581."""
         ids: list[int] = []
-        for piece in self.segment(text):
-            if piece in self.pieces:
-                ids.append(self.pieces[piece])
+        pieces = self.pieces
+        for piece in self.segment_word(text) if self.merges and 0 < len(text) <= self.longest else self.segment(text):
+            if piece in pieces:
+                ids.append(pieces[piece])
             else:
                 ids += [self.bytes[b] for b in piece.encode()] if self.bytes else [self.unknown]
         return ids
@@ -180,12 +213,14 @@ class _Cache:
         return self.packed("".join(key))
 
     def packed(self, text: str) -> bytes:
-        codec, ids = self.codec, []
+        codec, ids = self.codec, array("i")
+        if SPACE not in text:
+            return array("i", codec.ids(text.replace(" ", SPACE))).tobytes()
         for i, part in enumerate(text.split(SPACE)):
             if i:
-                ids += [codec.bytes[b] for b in SPACE.encode()] if codec.bytes else [codec.pieces.get(SPACE, codec.unknown)]
-            ids += codec.ids(part.replace(" ", SPACE))
-        return np.array(ids, np.int32).tobytes()
+                ids.extend([codec.bytes[b] for b in SPACE.encode()] if codec.bytes else [codec.pieces.get(SPACE, codec.unknown)])
+            ids.extend(codec.ids(part.replace(" ", SPACE)))
+        return ids.tobytes()
 
 
 _codecs: dict[bytes, Codec] = {}

@@ -31,14 +31,14 @@ def test_next_bytes_have_probabilities_that_sum_to_one():
     rng = np.random.default_rng(1)
     tables = rng.integers(0, 20, (2, language_model.CONTEXTS << language_model.SLOT_BITS)).astype(np.float32)
     weights = rng.normal(0.2, 0.1, (language_model.GATES, language_model.CONTEXTS + 1))
-    whole = 0.0
+    speller = language_model.Speller(tables, weights)
     coded = language_model.Coded([bytes([b]) for b in range(256) if b != 32])
     first = np.zeros(len(coded.data))
     for bit, slots in coded.bits():
-        found = tables[:, np.stack(slots)]
-        inputs, gate = language_model._inputs(found[0], found[1])
-        first -= np.logaddexp(0, np.where(bit, -1, 1) * (weights[gate].T * inputs).sum(axis=0))
-    whole = np.exp(first[coded.first]).sum() + 10 ** language_model.word_costs([b""], tables, weights)[0]
+        slot = np.stack(slots)
+        mixed = language_model._mix(speller.predictions[slot], speller.weights[:, language_model._gates(speller.steps[slot])])
+        first -= np.logaddexp(0, np.where(bit, -1, 1) * mixed.astype(float))
+    whole = np.exp(first[coded.first]).sum() + 10 ** speller.costs([b""])[0]
     assert math.isclose(whole, 1, rel_tol=1e-9)
 
 
