@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 def is_json_object(payload: Column) -> Column:
     """True when the text is one complete JSON object (white space around it allowed).
 
-    ``json_object_keys`` parses the whole document and is NULL for broken
-    text, arrays and scalars; repeated keys are accepted.  The closing-brace
-    test rejects text that continues after the object.
+    ``json_object_keys`` is NULL for broken text, arrays and scalars, but
+    reads no further than the first object, and accepts repeated keys.  Text
+    that continues after the object shows when the payload is read as the
+    only member of an array, and as one of two.
     """
-    complete = F.json_object_keys(payload).isNotNull() & payload.rlike(r"\}[ \t\n\r]*$")
-    return F.coalesce(complete, F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), payload, F.lit(",0]"))) == 2
+    return F.coalesce(F.json_object_keys(payload).isNotNull() & alone & followed, F.lit(False))
 
 
 def variant_text(v: Column) -> Column:

@@ -47,7 +47,7 @@ def goalie_save_leaders(spark: SparkSession, base_dir: str, min_shots: int = 100
         F.coalesce(F.sum("shots_against"), F.lit(0)).cast("bigint").alias("shots_against"),
         F.coalesce(F.sum("saves"), F.lit(0)).cast("bigint").alias("saves"),
     ).where(F.col("shots_against") >= min_shots).withColumn(
-        "save_pct", F.col("saves") / F.col("shots_against"))
+        "save_pct", F.try_divide("saves", "shots_against"))
     top = per.orderBy(F.desc("save_pct"), "player_id").limit(k)
     w = Window.orderBy(F.desc("save_pct"), "player_id")
     return top.select(F.row_number().over(w).cast("bigint").alias("position"), "player_id", "games",

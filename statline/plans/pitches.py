@@ -28,7 +28,9 @@ PITCH_COLUMNS = [
 
 
 def _pitches(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "pitch_log")
+    """All pitch lines: the known columns first, then those that the feed has added since."""
+    table = read_table(spark, base_dir, "pitch_log")
+    return table.select(*PITCH_COLUMNS, *[c for c in table.columns if c not in PITCH_COLUMNS])
 
 
 def _as_date(value) -> dt.date:
@@ -73,7 +75,7 @@ def scan_pitch_date_range(spark: SparkSession, base_dir: str, start=None, end=No
     if start is None and end is None:
         start, end = game_span(p)
     start, end = _range(start, end)
-    return p.where(F.col("game_date").between(F.lit(start), F.lit(end))).select(*PITCH_COLUMNS)
+    return p.where(F.col("game_date").between(F.lit(start), F.lit(end)))
 
 
 def filter_lookback_days(spark: SparkSession, base_dir: str, as_of=None, n: int = 3) -> DataFrame:
@@ -94,7 +96,7 @@ def anti_join_loaded_dates(spark: SparkSession, base_dir: str, cutoff=None) -> D
     cut = F.lit(_as_date(cutoff) if cutoff is not None else landed_midpoint(p))
     target = p.where(F.col("landed_date") <= cut).select("game_date").distinct()
     batch = p.where(F.col("landed_date") > cut)
-    return loads.skip_loaded_dates(batch, target, "game_date").select(*PITCH_COLUMNS)
+    return loads.skip_loaded_dates(batch, target, "game_date").select(*batch.columns)
 
 
 def loaded_keys(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
@@ -111,14 +113,14 @@ def loaded_keys(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
 def load_recent(spark: SparkSession, pitches: DataFrame, target: str, as_of, n: int = 3) -> loads.AppendReport:
     """Daily run on ``as_of``: append visible lines of the last ``n`` days, skipping loaded dates."""
     run = F.lit(_as_date(as_of))
-    batch = lookback(visible(pitches, run), run, n).select(*PITCH_COLUMNS)
+    batch = lookback(visible(pitches, run), run, n)
     return loads.append_new_dates(spark, batch, target, "game_date")
 
 
 def load_recent_pitches(spark: SparkSession, base_dir: str, as_of=None, n: int = 3,
                         target: str | None = None) -> DataFrame:
     """The lines a daily run appends to an empty (or given) date-partitioned pitch table."""
-    p = _pitches(spark, base_dir).select(*PITCH_COLUMNS)
+    p = _pitches(spark, base_dir)
     as_of = _as_date(as_of) if as_of is not None else landed_midpoint(p)
     target = target or new_run_dir(spark, "pitches")
     before = loads.read_existing(spark, target)
@@ -126,20 +128,20 @@ def load_recent_pitches(spark: SparkSession, base_dir: str, as_of=None, n: int =
     after = _read_back(spark, target, p)
     if before is None:
         return after
-    return after.exceptAll(before.select(*PITCH_COLUMNS))
+    return after.exceptAll(after.limit(0).unionByName(before, allowMissingColumns=True))
 
 
 def backfill(spark: SparkSession, pitches: DataFrame, target: str, start, end) -> loads.AppendReport:
     """Append lines with ``start <= game_date <= end`` whose date is not loaded yet."""
     start, end = _range(start, end)
-    batch = pitches.where(F.col("game_date").between(F.lit(start), F.lit(end))).select(*PITCH_COLUMNS)
+    batch = pitches.where(F.col("game_date").between(F.lit(start), F.lit(end)))
     return loads.append_new_dates(spark, batch, target, "game_date")
 
 
 def backfill_pitch_range(spark: SparkSession, base_dir: str, start=None, end=None,
                          target: str | None = None) -> DataFrame:
     """The lines a backfill of ``[start, end]`` appends to an empty (or given) pitch table."""
-    p = _pitches(spark, base_dir).select(*PITCH_COLUMNS)
+    p = _pitches(spark, base_dir)
     if start is None and end is None:
         start, end = game_span(p)
     target = target or new_run_dir(spark, "pitches")
@@ -181,10 +183,10 @@ def append_landed_files(spark: SparkSession, pitches: DataFrame, path: str,
 
 def append_evolving(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """The pitch table after appending every landing day's file in order; columns may grow."""
-    p = _pitches(spark, base_dir).select(*PITCH_COLUMNS)
+    p = _pitches(spark, base_dir)
     target = target or new_run_dir(spark, "pitches")
     append_landed_files(spark, p, target)
-    return spark.read.option("mergeSchema", "true").parquet(target).select(*PITCH_COLUMNS)
+    return spark.read.option("mergeSchema", "true").parquet(target).select(*p.columns)
 
 
 def append_new_dates(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -194,7 +196,7 @@ def append_new_dates(spark: SparkSession, base_dir: str, target: str | None = No
     earliest landing day, then the usual date-skipping append runs, so a
     second run adds nothing.
     """
-    p = _pitches(spark, base_dir).select(*PITCH_COLUMNS)
+    p = _pitches(spark, base_dir)
     target = target or new_run_dir(spark, "pitches")
     loads.append_new_dates(spark, p, target, "game_date", order_col="landed_date")
     return _read_back(spark, target, p)

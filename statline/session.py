@@ -9,9 +9,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Tables whose feed adds columns over time, so that older files lack some.
+GROWING_TABLES = {"pitch_log"}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one landed table, stored as ``<base_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
+    """Read one landed table, stored as ``<base_dir>/<name>.parquet``, with the columns of all its files."""
+    merged = "true" if name in GROWING_TABLES else "false"
+    return spark.read.option("mergeSchema", merged).parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
 #: Private folders of local sessions that name no shared one, by Spark application id.
