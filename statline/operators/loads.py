@@ -45,37 +45,34 @@ def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
-_FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
-
-
 def conform(batch: DataFrame, stored: T.StructType) -> DataFrame:
     """Cast batch columns to the stored types where no value changes; raise otherwise.
 
-    New columns are kept as they are (the table grows).  An integral column
-    arriving as a fraction is cast only after a check finds no value with
-    a fractional part.
+    New columns are kept as they are (the table grows).  Numbers of another
+    type are cast only after a check finds that each survives the cast
+    there and back: no fraction is cut, no large integer rounded.
     """
     stored_types = {f.name: f.dataType for f in stored.fields}
-    casts, lossy_checks = {}, {}
+    casts, changed = {}, {}
     for f in batch.schema.fields:
         target = stored_types.get(f.name)
         if target is None or target == f.dataType:
             continue
-        if isinstance(target, _INTEGRAL) and isinstance(f.dataType, _FRACTIONAL):
-            lossy_checks[f.name] = F.count_if(F.col(f.name) != F.floor(F.col(f.name)))
-            casts[f.name] = target
-        elif isinstance(target, _FRACTIONAL) and isinstance(f.dataType, _INTEGRAL):
-            casts[f.name] = target
-        elif isinstance(target, T.StringType):
-            casts[f.name] = target
-        else:
+        if isinstance(target, T.NumericType) and isinstance(f.dataType, T.NumericType):
+            back = F.col(f.name).try_cast(target).try_cast(f.dataType)
+            differs = ~F.col(f.name).eqNullSafe(back)
+            if {type(target), type(f.dataType)} & {T.FloatType, T.DoubleType}:
+                # 2 ** 63 as a fraction casts to the largest BIGINT, and that back to 2 ** 63
+                differs |= F.coalesce(F.col(f.name).cast("double") == 2.0**63, F.lit(False))
+            changed[f.name] = F.count_if(differs)
+        elif not isinstance(target, T.StringType):
             raise SchemaConflict(f"column {f.name}: stored {target.simpleString()}, batch {f.dataType.simpleString()}")
-    if lossy_checks:
-        counts = batch.agg(*[c.alias(n) for n, c in lossy_checks.items()]).first().asDict()
+        casts[f.name] = target
+    if changed:
+        counts = batch.agg(*[c.alias(n) for n, c in changed.items()]).first().asDict()
         bad = {n: v for n, v in counts.items() if v}
         if bad:
-            raise SchemaConflict(f"fractional values in integral columns: {bad}")
+            raise SchemaConflict(f"numbers that the stored types would change: {bad}")
     return batch.select(*[
         F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in batch.columns
     ])

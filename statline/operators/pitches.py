@@ -31,7 +31,7 @@ def distinct_lines(df: DataFrame, keep: Sequence[str], key: Sequence[str] = PITC
     """
     h1, h2 = row_fingerprint(df.columns)
     cols = list(dict.fromkeys([*key, *keep]))
-    return df.select(*cols, h1.alias("_h1"), h2.alias("_h2")).dropDuplicates([*key, "_h1", "_h2"]).select(*cols)
+    return df.select(*cols, h1.alias("_h1"), h2.alias("_h2")).distinct().select(*cols)
 
 
 def lookback(df: DataFrame, as_of: Column, n: int = 3, date_col: str = "game_date") -> DataFrame:

@@ -400,6 +400,39 @@ def pitcher_inning_workload(spark: SparkSession, base_dir: str) -> DataFrame:
     return per.withColumn("game_pitches_through_inning", F.sum("pitches").over(game).cast("bigint"))
 
 
+#: Events that end no plate appearance, and those that end one without an at-bat, as patterns.
+NO_APPEARANCE = r"^(truncated_pa$|caught_stealing|pickoff|stolen_base)"
+NO_AT_BAT = r"^(walk$|intent_walk$|hit_by_pitch$|catcher_interf$|sac_)"
+
+
+def batter_game_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batter and game: appearances and hits, with the season's average to date and the current hitting streak.
+
+    An at-bat's last pitch tells how it ended.  A line downloaded twice
+    counts once.  The windows hold one at-bat's pitches, or one batter's
+    games of a season.
+    """
+    lines = distinct_lines(_pitches(spark, base_dir), ["game_date", "batter", "events"])
+    last_pitch = F.max("pitch_number").over(Window.partitionBy("game_pk", "at_bat_number"))
+    ended = (lines.withColumn("last_pitch", last_pitch).where("pitch_number = last_pitch and events <> ''")
+             .where(~F.col("events").rlike(NO_APPEARANCE)))
+    event = F.col("events")
+    games = ended.groupBy("batter", "game_pk").agg(
+        F.min("game_date").alias("game_date"),
+        F.count("*").alias("plate_appearances"),
+        F.count_if(~event.rlike(NO_AT_BAT)).alias("at_bats"),
+        F.count_if(event.isin("single", "double", "triple", "home_run")).alias("hits"),
+        F.count_if(event == "home_run").alias("home_runs"),
+        F.count_if(event.isin("walk", "intent_walk")).alias("walks"),
+        F.count_if(event.startswith("strikeout")).alias("strikeouts"),
+    ).withColumn("season", F.year("game_date"))
+    season = Window.partitionBy("batter", "season").orderBy("game_date", "game_pk").rowsBetween(Window.unboundedPreceding, 0)
+    streak = Window.partitionBy("batter", "season", "hitless").orderBy("game_date", "game_pk").rowsBetween(Window.unboundedPreceding, 0)
+    return (games.withColumn("season_average", F.try_divide(F.sum("hits").over(season), F.sum("at_bats").over(season)))
+            .withColumn("hitless", F.count_if(F.col("hits") == 0).over(season))
+            .withColumn("hit_streak", F.count_if(F.col("hits") > 0).over(streak)).drop("season", "hitless"))
+
+
 # ---- reference SQL (DuckDB, over the landed tables as views) ---------------------
 # Each statement restates what one job returns with its default parameters, straight
 # from the base tables, so tests can compare the Spark plan with an independent query.
@@ -548,3 +581,30 @@ SELECT *, (SELECT sum(q.pitches) FROM per q WHERE q.pitcher = per.pitcher AND q.
            AND (per.inning IS NULL OR q.inning <= per.inning)) AS game_pitches_through_inning
 FROM per
 """
+
+BATTER_GAME_LOG_SQL = """
+WITH last_pitches AS (
+    SELECT * FROM (SELECT DISTINCT * FROM pitch_log)
+    QUALIFY pitch_number = max(pitch_number) OVER (PARTITION BY game_pk, at_bat_number)
+), games AS (
+    SELECT batter, game_pk, min(game_date) AS game_date, count(*) AS plate_appearances,
+           count(*) FILTER (WHERE events NOT IN ('walk', 'intent_walk', 'hit_by_pitch', 'catcher_interf')
+                            AND NOT starts_with(events, 'sac_')) AS at_bats,
+           count(*) FILTER (WHERE events IN ('single', 'double', 'triple', 'home_run')) AS hits,
+           count(*) FILTER (WHERE events = 'home_run') AS home_runs,
+           count(*) FILTER (WHERE events IN ('walk', 'intent_walk')) AS walks,
+           count(*) FILTER (WHERE starts_with(events, 'strikeout')) AS strikeouts
+    FROM last_pitches
+    WHERE events NOT IN ('', 'truncated_pa') AND NOT starts_with(events, 'caught_stealing')
+      AND NOT starts_with(events, 'pickoff') AND NOT starts_with(events, 'stolen_base')
+    GROUP BY ALL
+), numbered AS (
+    SELECT *, row_number() OVER season AS nth, sum(hits) OVER season / nullif(sum(at_bats) OVER season, 0) AS season_average
+    FROM games
+    WINDOW season AS (PARTITION BY batter, year(game_date) ORDER BY game_date, game_pk NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT batter, game_pk, game_date, plate_appearances, at_bats, hits, home_runs, walks, strikeouts, season_average,
+       nth - coalesce(max(CASE WHEN hits = 0 THEN nth END) OVER (PARTITION BY batter, year(game_date) ORDER BY nth), 0) AS hit_streak
+FROM numbered
+"""

@@ -14,7 +14,7 @@ from statline.operators import games, loads
 from statline.operators.loads import append_parent_child
 from statline.operators.pro import BOX_COLUMNS
 from statline.plans.pro import pro_batch
-from statline.session import new_run_dir, read_table, stage
+from statline.session import GROWING_TABLES, new_run_dir, read_table, stage
 from statline.sources.payloads import SCHEMAS, parse_payloads
 
 
@@ -24,7 +24,8 @@ def landing_pattern(base_dir: str, table: str) -> str:
 
 
 def _file_stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    schema = spark.read.parquet(os.path.join(base_dir, f"{table}.parquet")).schema
+    merged = "true" if table in GROWING_TABLES else "false"
+    schema = spark.read.option("mergeSchema", merged).parquet(landing_pattern(base_dir, table)).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -43,47 +44,53 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
 
     Every publication day is a run.  Each micro-batch advances the runs up
     to its latest publication day.  A game date is loaded by the first run
-    that sees one of its lines, with the lines visible then; later lines of
-    that date are never added, and a date first seen after ``window`` days
-    is never loaded (listed in ``<root>/never_loaded``, one folder per batch).  Lines whose date
-    may still be loaded wait in a pending table.  ``<root>/progress`` records
-    the last run per batch, so a replayed batch is recognised and skipped.
+    that sees one of its lines, with all lines published by then, in
+    whichever file or micro-batch they arrive; lines published later are
+    never added.  A date first published after ``window`` days is never
+    loaded (listed in ``<root>/never_loaded``).  Lines whose date may still
+    be loaded wait in a pending table.
+
+    ``<root>/runs`` keeps the run of each game date, one small row per date.
+    Every output has a folder per batch, overwritten, so a batch replayed
+    after a crash rewrites its own rows.  ``<root>/progress`` records the
+    last run per batch, so a finished batch is recognised and skipped.
     """
-    target, never = f"{root}/pitches", f"{root}/never_loaded"
+    runs_path = f"{root}/runs"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         progress = _read_progress(spark, root)
         if progress and progress["batch_id"] >= batch_id:
             return
-        last_run = dt.date.fromisoformat(progress["last_run"]) if progress else None
-        pending_path = progress["pending"] if progress else None
         rows = batch
-        if pending_path:
-            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(pending_path))
+        if progress:
+            rows = rows.unionByName(spark.read.schema(batch.schema).parquet(progress["pending"]))
         rows = stage(spark, rows, "late-days-batch")
         newest = rows.agg(F.max("landed_date")).first()[0]
         if newest is None:
             return
-        upto = max(newest, last_run) if last_run else newest
-        eff = F.col("landed_date") if last_run is None else F.greatest("landed_date", F.lit(last_run + dt.timedelta(1)))
-        rows = rows.withColumn("_eff", eff)
-        firsts = rows.groupBy("game_date").agg(F.min("_eff").alias("_first"))
-        run = F.greatest(F.date_add("game_date", 1), F.col("_first"))
-        decided = rows.join(firsts, "game_date").withColumn("_run", run)
-        loaded = loads.loaded_dates(spark, target, "game_date", decided)
-        decided = decided.join(loaded, "game_date", "left_anti")
-        in_window = F.col("_run") <= F.date_add("game_date", window)
-        load_now = in_window & (F.col("_run") <= F.lit(upto)) & (F.col("_eff") <= F.col("_run"))
-        waiting = in_window & (F.col("_run") > F.lit(upto))
-        cols = [c for c in batch.columns]
-        loads.append_evolving(spark, decided.where(load_now).select(*cols), target, partition_by=["game_date"])
-        missed = decided.where(~in_window).groupBy("game_date").agg(
+        upto = max(newest, dt.date.fromisoformat(progress["last_run"])) if progress else newest
+        in_window = F.col("run") <= F.date_add("game_date", window)
+
+        first = rows.groupBy("game_date").agg(F.min("landed_date").alias("first_landed"))
+        run = F.greatest(F.date_add("game_date", 1), F.col("first_landed"))
+        if progress:
+            known = spark.read.parquet(runs_path).where((F.col("batch") < batch_id) & in_window)
+            first = first.join(known.groupBy("game_date").agg(F.min("run").alias("known_run")), "game_date", "left")
+            run = F.coalesce("known_run", run)
+        dates_path = f"{runs_path}/batch={batch_id}"
+        first.select("game_date", run.alias("run")).coalesce(1).write.mode("overwrite").parquet(dates_path)
+
+        placed = rows.join(spark.read.parquet(dates_path), "game_date")
+        decided = F.col("run") <= F.lit(upto)
+        load_now = placed.where(in_window & decided & (F.col("landed_date") <= F.col("run")))
+        (load_now.select(*batch.columns, F.lit(batch_id).alias("batch")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("game_date", "batch").parquet(f"{root}/pitches"))
+        missed = placed.where(~in_window).groupBy("game_date").agg(
             F.count(F.lit(1)).alias("pitch_rows"), F.min("landed_date").alias("first_landed"))
-        # Per-batch folders, overwritten: a batch replayed after a crash rewrites its own output.
-        missed.write.mode("overwrite").parquet(f"{never}/batch={batch_id}")
-        new_pending = f"{root}/pending-{batch_id}"
-        decided.where(waiting).select(*cols).write.mode("overwrite").parquet(new_pending)
-        _write_progress(spark, root, {"batch_id": batch_id, "last_run": upto.isoformat(), "pending": new_pending})
+        missed.write.mode("overwrite").parquet(f"{root}/never_loaded/batch={batch_id}")
+        pending = f"{root}/pending-{batch_id}"
+        placed.where(in_window & ~decided).select(*batch.columns).write.mode("overwrite").parquet(pending)
+        _write_progress(spark, root, {"batch_id": batch_id, "last_run": upto.isoformat(), "pending": pending})
 
     _run(source.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 

@@ -28,6 +28,7 @@ CASES = [
     (P.batter_exit_velocity_leaders, P.EXIT_VELOCITY_LEADERS_SQL),
     (P.pitch_movement_profile, P.MOVEMENT_PROFILE_SQL),
     (P.pitcher_inning_workload, P.INNING_WORKLOAD_SQL),
+    (P.batter_game_log, P.BATTER_GAME_LOG_SQL),
 ]
 
 

@@ -23,6 +23,7 @@ CASES = [
     (S.refresh_season_snapshots, S.REFRESH_STATUS_SQL),
     (R.validate_landed_payloads, R.PAYLOAD_VALIDITY_SQL),
     (R.job_failure_rate_daily, R.DAILY_FAILURE_RATE_SQL),
+    (R.quiet_job_days, R.QUIET_DAYS_SQL),
     (PR.check_report_files, PR.FILE_CHECKS_SQL),
     (PR.extract_report_text, PR.ACCEPTED_TEXTS_SQL),
     (PR.classify_reports, PR.LAYOUTS_SQL),

@@ -52,6 +52,31 @@ def test_late_day_stream_survives_a_restart(spark, sf_small, tmp_path):
     assert again.count() == resumed.count()
 
 
+def test_late_day_stream_takes_a_landing_day_in_two_files(spark, sf_small, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    data = pq.read_table(os.path.join(sf_small, "pitch_log.parquet"))
+    days = sorted(set(data.column("landed_date").to_pylist()) - {None})
+    middle = pc.equal(data.column("landed_date"), days[len(days) // 2])
+    odd_pitch = pc.equal(pc.bit_wise_and(data.column("pitch_number"), 1), 1)
+    early = pc.fill_null(pc.or_(pc.less(data.column("landed_date"), days[len(days) // 2]), pc.and_(middle, odd_pitch)), False)
+    root = str(tmp_path / "state")
+    pq.write_table(data.filter(early), landing / "pitch_log.parquet")
+    jobs.stream_late_pitch_days(spark, str(landing), root)
+    pq.write_table(data.filter(pc.invert(early)), landing / "pitch_log-later.parquet")
+    resumed = jobs.stream_late_pitch_days(spark, str(landing), root)
+    assert diff_results(resumed, duckdb_over(sf_small), P.LATE_DAY_STREAM_ROWS_SQL) is None
+
+
+def test_evolving_append_refuses_integers_that_a_double_would_round(spark, tmp_path):
+    path = str(tmp_path / "t")
+    loads.append_evolving(spark, spark.createDataFrame([(0.5,)], "speed DOUBLE"), path)
+    for value, refused in ((2**53 + 1, True), (2**63 - 1, True), (2**60, False), (None, False), (7, False)):
+        report = loads.append_evolving(spark, spark.createDataFrame([(value,)], "speed BIGINT"), path)
+        assert bool(report.refused) == refused, value
+    assert spark.read.parquet(path).count() == 4
+
+
 def test_parent_child_load_heals_after_a_crash(spark, tmp_path, monkeypatch):
     parent = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k BIGINT, v STRING")
     child = spark.createDataFrame([(1, 10), (1, 11), (2, 20), (None, 30)], "k BIGINT, x BIGINT")
