@@ -1,7 +1,7 @@
 """Score texts by online logistic mixing of hashed-context bit predictors.
 
 A text is coded word by word, each word byte by byte with an end mark, each
-byte bit by bit.  Several contexts inside the word (its last bytes, all of
+byte by the bits of a prefix code that gives frequent bytes few.  Several contexts inside the word (its last bytes, all of
 it so far) each look up in a hashed table how often the next bit was 1 in
 the training words.  A gate, chosen by the longest context that has been
 seen and how often, picks the weights that combine these predictions in the
@@ -19,16 +19,17 @@ travel to their counts and costs and back, which is far less than its words.
 
 from __future__ import annotations
 
+import heapq
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.arrow import utf8
 from statline.session import read_table, stage
 
 #: Each context has a table of 2 ** SLOT_BITS pairs of counts, whatever the corpus.
@@ -49,15 +50,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _ODD[1]
 
 
+def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, lengths in bits) of all 256 bytes, by Huffman's method from how often each occurs."""
+    shares = counts / max(counts.sum(), 1) + 1e-6  # bytes that don't occur get a code too, and none gets over 40 bits
+    heap = [(share, byte, [byte]) for byte, share in enumerate(shares.tolist())]
+    heapq.heapify(heap)
+    codes, lengths = np.zeros((2, 256), np.int64)
+    for node in range(256, 511):
+        low, high = heapq.heappop(heap), heapq.heappop(heap)
+        codes[high[2]] |= 1 << lengths[high[2]]
+        members = low[2] + high[2]
+        lengths[members] += 1
+        heapq.heappush(heap, (low[0] + high[0], node, members))
+    return codes, lengths
+
+
 class Coded:
     """The bytes of some words, each with an end mark, and their contexts' hashes."""
 
-    def __init__(self, words: list[bytes]):
+    def __init__(self, words: list[bytes], code: tuple[np.ndarray, np.ndarray]):
         data = np.frombuffer(b" ".join(words) + b" ", np.uint8)
         lengths = np.array([len(word) + 1 for word in words])
         first = np.append(0, np.cumsum(lengths)[:-1])
         self.word = np.repeat(np.arange(len(words)), lengths)
-        self.data, self.first = data.astype(np.int64), first
+        self.codes, self.lengths, self.first = code[0][data], code[1][data], first
         place = np.arange(len(data)) - first[self.word]
         sums = np.append(np.uint64(0), np.cumsum(_mixed(data.astype(np.uint64) * np.uint64(65537) + place.astype(np.uint64) + np.uint64(1))))
         self.contexts = []
@@ -67,31 +83,33 @@ class Coded:
             else:
                 seen = np.minimum(place, length).astype(np.uint64)
                 for back in range(1, length + 1):
-                    before = np.where(place >= back, np.roll(data, back), 0)
+                    before = np.where(place >= back, np.roll(data, back), 0).astype(np.uint64)
                     seen = seen * np.uint64(263) + before
             self.contexts.append(_mixed(seen + _ODD[1] // np.uint64(i + 1)))
 
-    def bits(self) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """For each of a byte's bits, the bit and its slot in every context's table."""
-        for k in range(8):
-            node = ((1 << k) | (self.data >> (8 - k))).astype(np.uint64) * _ODD[0]
-            slots = [((context ^ node) * _ODD[1] >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + (i << SLOT_BITS)
-                     for i, context in enumerate(self.contexts)]
-            yield self.data >> (7 - k) & 1, slots
-
-
-def _gates(steps: np.ndarray) -> np.ndarray:
-    """The gate for each place: the longest context with a step above 0, and its step."""
-    gate = np.zeros(steps.shape[1], np.int64)
-    for i in range(CONTEXTS):
-        gate = np.where(steps[i] > 0, i * len(STEPS) + steps[i], gate)
-    return gate
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the code: the places whose bytes have it, the bit there, and its slot in every context's table."""
+        places, codes, lengths, contexts = np.arange(len(self.codes)), self.codes, self.lengths, np.stack(self.contexts)
+        tables = np.arange(CONTEXTS)[:, None] << SLOT_BITS
+        for k in range(int(lengths.max())):
+            longer = lengths > k
+            if not longer.all():
+                places, codes, lengths, contexts = places[longer], codes[longer], lengths[longer], contexts[:, longer]
+            rest = lengths - k
+            node = ((1 << k) | (codes >> rest)).astype(np.uint64) * _ODD[0]
+            yield places, codes >> (rest - 1) & 1, ((contexts ^ node) * _ODD[1] >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + tables
 
 
 def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(predictions in the logistic domain, steps that the counts have reached)."""
-    total = zeros + ones
-    return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3))), sum((total >= step).astype(np.int8) for step in STEPS)
+    """For all slots: (predictions in the logistic domain, gates that their counts open).
+
+    A place takes the highest gate that its slots open: that of the longest
+    context seen, by the highest of STEPS that its count has reached.
+    """
+    total = (zeros + ones).reshape(CONTEXTS, -1)
+    steps = sum((total >= step).astype(np.int8) for step in STEPS)
+    gates = np.where(steps > 0, steps + len(STEPS) * np.arange(CONTEXTS, dtype=np.int8)[:, None], 0).astype(np.int8)
+    return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3))), gates.ravel()
 
 
 def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -99,21 +117,21 @@ def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(np.einsum("ij,ij->j", inputs, weights[:-1]) + weights[-1], -30, 30)
 
 
-def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.ndarray) -> np.ndarray:
+def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Weights (gates, contexts + 1), refined after each bit of each block of (words, counts)."""
     weights = np.full((GATES, CONTEXTS + 1), 0.25)
     weights[:, -1] = 0
     seen = np.zeros(GATES)
-    pairs = np.ascontiguousarray(tables.T, np.float32)
+    # what the tables would say had the word, whose bit is 0 or 1, not been seen itself
+    without = [_predictions(np.maximum(tables[0] - (1 - bit), 0), np.maximum(tables[1] - bit, 0)) for bit in np.float32([0, 1])]
+    inputs_without, gates_without = (np.concatenate(found) for found in zip(*without))
     for words, counts in blocks:
-        coded = Coded(words)
-        share = np.sqrt(counts)[coded.word]
-        for bit, slots in coded.bits():
-            found = pairs[np.stack(slots)]
-            seen_bit = bit.astype(np.float32)  # the word doesn't count as seen before
-            inputs, steps = _predictions(np.maximum(found[..., 0] - (1 - seen_bit), 0), np.maximum(found[..., 1] - seen_bit, 0))
-            gate = _gates(steps)
-            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T[:, gate])))
+        coded = Coded(words, code)
+        shares = np.sqrt(counts)[coded.word]
+        for places, bit, slots in coded.bits():
+            share, slots = shares[places], slots + bit * tables.shape[1]
+            inputs, gate = inputs_without.take(slots), gates_without.take(slots).max(axis=0)
+            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T.take(gate, axis=1))))
             error = (bit - guess) * share
             total = np.bincount(gate, share, GATES)
             size = np.bincount(gate, share * (np.einsum("ij,ij->j", inputs, inputs) + 1), GATES)
@@ -128,18 +146,17 @@ def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.n
 class Speller:
     """What the spelling of words costs, by learned tables and weights."""
 
-    def __init__(self, tables: np.ndarray, weights: np.ndarray):
-        self.predictions, self.steps = _predictions(*tables.astype(np.float32))
-        self.weights = weights.T.astype(np.float32)
+    def __init__(self, tables: np.ndarray, weights: np.ndarray, code: tuple[np.ndarray, np.ndarray]):
+        self.predictions, self.gates = _predictions(*tables.astype(np.float32))
+        self.weights, self.code = weights.T.astype(np.float32), code
 
     def costs(self, words: list[bytes]) -> np.ndarray:
         """log10 of each word's probability, end mark included."""
-        coded = Coded(words)
-        total = np.zeros(len(coded.data))
-        for bit, slots in coded.bits():
-            slot = np.stack(slots)
-            mixed = _mix(self.predictions[slot], self.weights[:, _gates(self.steps[slot])]).astype(np.float64)
-            total -= np.log1p(np.exp(np.where(bit, -mixed, mixed)))
+        coded = Coded(words, self.code)
+        total = np.zeros(len(coded.codes))
+        for places, bit, slots in coded.bits():
+            mixed = _mix(self.predictions.take(slots), self.weights.take(self.gates.take(slots).max(axis=0), axis=1))
+            total[places] -= np.log1p(np.exp(np.where(bit, -mixed, mixed).astype(np.float64)))
         return np.add.reduceat(total, coded.first) / math.log(10)
 
 
@@ -185,22 +202,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
             yield part.column("word").to_pylist(), part.column("n").to_numpy(zero_copy_only=False)
 
 
-def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (byte, n) for one task's distinct words."""
+    counts = np.zeros(256, np.int64)
+    for words, _ in _blocks(batches):
+        counts += np.bincount(np.frombuffer(b" ".join(words) + b" ", np.uint8), minlength=256)
+    yield pa.record_batch([pa.array(range(256), pa.int32()), pa.array(counts)], ["byte", "n"])
+
+
+def _count_bits(batches: Iterator[pa.RecordBatch], code: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows (slot, zeros, ones) for one task's words."""
     size = CONTEXTS << SLOT_BITS
     tables = np.zeros(2 * size)
     for words, counts in _blocks(batches):
-        coded = Coded(words)
-        slots = np.concatenate([bit * size + slot for bit, slots in coded.bits() for slot in slots])
-        tables += np.bincount(slots, np.tile(counts[coded.word], 8 * CONTEXTS), 2 * size)
+        coded = Coded(words, code)
+        times = counts[coded.word].astype(float)
+        for places, bit, slots in coded.bits():
+            np.add.at(tables, (slots + bit * size).ravel(), np.tile(times[places], CONTEXTS))
     tables = tables.reshape(2, size)
     slot = np.flatnonzero(tables.any(axis=0))
     yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(tables[0, slot]), pa.array(tables[1, slot])], ["slot", "zeros", "ones"])
 
 
-def fit(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """(tables, weights) learned from all rows (word, n); their size doesn't depend on the number of words."""
-    sums = words.mapInArrow(_count_bits, "slot int, zeros double, ones double").groupBy("slot").agg(
+def fit(words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """(tables, weights, byte code) learned from all rows (word, n); their size doesn't depend on the number of words."""
+    counts = np.zeros(256, np.int64)
+    for byte, n in words.mapInArrow(_count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n")).collect():
+        counts[byte] = n
+    code = byte_code(counts)
+    sums = words.mapInArrow(lambda batches: _count_bits(batches, code), "slot int, zeros double, ones double").groupBy("slot").agg(
         F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
     tables = np.zeros((2, CONTEXTS << SLOT_BITS), np.float32)
     tables[:, sums["slot"].to_numpy()] = sums["zeros"].to_numpy(), sums["ones"].to_numpy()
@@ -215,29 +245,36 @@ def fit(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
                 n += len(block[0])
                 yield block
 
-        weights = learn_weights(counted(), shared.value)
+        weights = learn_weights(counted(), shared.value, code)
         if n:
             yield pa.record_batch([pa.array(range(weights.size), pa.int32()), pa.array(weights.ravel()), pa.array(np.full(weights.size, float(n)))], ["i", "weight", "n"])
 
     learned = words.mapInArrow(learn, "i int, weight double, n double").groupBy("i").agg(F.sum(F.col("weight") * F.col("n")) / F.sum("n")).collect()
     weights = np.full((GATES, CONTEXTS + 1), 0.25)
     weights.ravel()[[row[0] for row in learned]] = [row[1] for row in learned]
-    return shared, weights
+    return shared, weights, code
+
+
+def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """(where each text's words start, and the last ones' end; each word's number; the distinct words)."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.combine_chunks(), "")))
+    starts, coded = found.offsets.to_numpy().astype(np.int64), found.flatten().dictionary_encode()
+    numbers, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.cast(pa.binary())
+    blank = words.index(b"").as_py()  # left by white space at either end of a text
+    if blank >= 0:
+        real = numbers != blank
+        starts = np.append(0, np.cumsum(real))[starts - starts[0]]
+        numbers = numbers[real]
+        numbers, words = numbers - (numbers > blank), pa.concat_arrays([words[:blank], words[blank + 1 :]])
+    return starts, numbers.astype(np.int64), words
 
 
 def _vocabulary(bucket: pa.Table) -> pa.Table:
     """A bucket's distinct words, with their counts in training texts."""
-    counts: Counter[bytes] = Counter()
-    for training, text in zip(bucket["training"].to_pylist(), utf8(bucket["text"].combine_chunks())):
-        words = text.lower().split()
-        if training:
-            counts.update(words)
-        else:
-            for word in words:
-                counts.setdefault(word, 0)
-    number = bucket["bucket"][0].as_py()
-    return pa.table({"bucket": pa.array([number] * len(counts), pa.int64()), "word": pa.array(list(counts), pa.binary()),
-                     "n": pa.array(list(counts.values()), pa.int64())})
+    starts, numbers, words = _tokens(bucket["text"])
+    training = np.repeat(bucket["training"].to_numpy(), np.diff(starts))
+    return pa.table({"bucket": pa.array(np.full(len(words), bucket["bucket"][0].as_py(), np.int64)), "word": words,
+                     "n": pa.array(np.bincount(numbers[training], minlength=len(words)).astype(np.int64))})
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFrame:
@@ -259,30 +296,30 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     known = counts.where("n > 0")
     tokens, distinct, once = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    tables, weights = fit(known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0")))
+    tables, weights, code = fit(known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0")))
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(tables.value, weights)
+        speller = Speller(tables.value, weights, code)
         for words, n in _blocks(batches):
             spelled = with_frequencies(speller.costs(words), n, tokens, once)
             yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(spelled)], ["word", "n", "cost"])
 
-    end_cost = float(with_frequencies(Speller(tables.value, weights).costs([b""]), np.array([ends]), tokens, once)[0])
+    end_cost = float(with_frequencies(Speller(tables.value, weights, code).costs([b""]), np.array([ends]), tokens, once)[0])
     costs = vocabulary.select("bucket", "word").join(counts.mapInArrow(cost, "word binary, n long, cost double"), "word")
     whole = tokens + 0.5 * (distinct + 1)
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
-        place = dict(zip(words["word"].to_pylist(), range(words.num_rows)))
-        n, cost = words["n"].to_numpy(), words["cost"].to_numpy()
+        starts, numbers, distinct_words = _tokens(texts["text"])
+        order = pc.index_in(distinct_words, value_set=words["word"].combine_chunks()).to_numpy(zero_copy_only=False).astype(np.int64)
+        n, cost = words["n"].to_numpy()[order], words["cost"].to_numpy()[order]
         base = np.log10((n + 0.5) / whole) if whole else np.zeros(len(n))
         base_end = math.log10((ends + 0.5) / whole)
         rows = []
-        for text in utf8(texts["text"].combine_chunks()):
-            found = text.lower().split()
-            at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
+        for start, end, size in zip(starts, starts[1:], pc.fill_null(pc.binary_length(texts["text"]), 0).to_pylist()):
+            at = numbers[start:end]
             mixed = with_repeats(at, cost[at]) + end_cost
-            rows.append((len(found) + 1, int((n[at] > 0).sum()) + (ends > 0), tokens, float(base[at].sum()) + base_end, mixed,
-                         -mixed * math.log2(10) / len(text) if text else None))
+            rows.append((len(at) + 1, int((n[at] > 0).sum()) + (ends > 0), tokens, float(base[at].sum()) + base_end, mixed,
+                         -mixed * math.log2(10) / size if size else None))
         names = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
         kinds = (pa.int64(),) * 3 + (pa.float64(),) * 3
         columns = {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))}

@@ -12,12 +12,12 @@ from statline.llm import language_model
 
 
 def test_base_scores_match_plain_counts(spark):
-    texts = [None, "", "One two  THREE", "one\ttwo", "unseen Ünder", "two two two", "x" * 5000]
+    texts = [None, "", "One two  THREE", "one\ttwo", "unseen Ünder", "two two two", "x" * 5000, " \t", " lead and trail "]
     rows = [(i, t) for i, t in enumerate(texts * 3)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("word", F.lit("clash"))
-    got = {r.doc_id: r for r in language_model.score_texts(spark, docs, "doc_id % 7 <> 4").collect()}
+    got = {r.doc_id: r for r in language_model.score_texts(spark, docs, "doc_id % 9 <> 4").collect()}
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in rows}
-    counts = Counter(w for i, ws in tokens.items() if i % 7 != 4 for w in ws)
+    counts = Counter(w for i, ws in tokens.items() if i % 9 != 4 for w in ws)
     n, v = sum(counts.values()), len(counts)
     assert len(got) == len(rows)
     for i, words in tokens.items():
@@ -31,17 +31,25 @@ def test_next_bytes_have_probabilities_that_sum_to_one():
     rng = np.random.default_rng(1)
     tables = rng.integers(0, 20, (2, language_model.CONTEXTS << language_model.SLOT_BITS)).astype(np.float32)
     weights = rng.normal(0.2, 0.1, (language_model.GATES, language_model.CONTEXTS + 1))
-    speller = language_model.Speller(tables, weights)
-    coded = language_model.Coded([bytes([b]) for b in range(256) if b != 32])
-    first = np.zeros(len(coded.data))
-    for bit, slots in coded.bits():
-        slot = np.stack(slots)
-        mixed = language_model._mix(speller.predictions[slot], speller.weights[:, language_model._gates(speller.steps[slot])])
-        first -= np.logaddexp(0, np.where(bit, -1, 1) * mixed.astype(float))
+    code = language_model.byte_code(rng.integers(0, 1000, 256) ** 3)
+    speller = language_model.Speller(tables, weights, code)
+    coded = language_model.Coded([bytes([b]) for b in range(256) if b != 32], code)
+    first = np.zeros(len(coded.codes))
+    for places, bit, slots in coded.bits():
+        mixed = language_model._mix(speller.predictions[slots], speller.weights[:, speller.gates[slots].max(axis=0)])
+        first[places] -= np.logaddexp(0, np.where(bit, -1, 1) * mixed.astype(float))
     whole = np.exp(first[coded.first]).sum() + 10 ** speller.costs([b""])[0]
     assert math.isclose(whole, 1, rel_tol=1e-9)
 
 
+def test_each_byte_has_a_code_that_starts_no_other():
+    for counts in (np.zeros(256, np.int64), np.arange(256), np.array([10**15] + [0] * 255)):
+        codes, lengths = language_model.byte_code(counts)
+        written = sorted(format(code, f"0{length}b") for code, length in zip(codes, lengths))
+        assert len(written) == 256 and max(lengths) <= 40
+        assert not any(after.startswith(before) for before, after in zip(written, written[1:]))
+
+
 def test_beats_word_frequencies_on_held_out_documents(spark, sf_small):
     got = [r for r in language_model.document_scores(spark, sf_small).collect() if r.held_out]
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in got)
