@@ -85,13 +85,20 @@ def with_report(events: DataFrame) -> DataFrame:
     return events.where(F.col("report").isNotNull() & (F.col("report") != ""))
 
 
+def _first_in_feed(events: DataFrame, key: str) -> DataFrame:
+    """Per value of ``key``: its first event as ``_first`` and the number of its events as ``_events``.
+
+    An aggregate, not a window: each task keeps one event per value before
+    the shuffle, so the many events without an id don't meet in one task.
+    """
+    return events.groupBy(key).agg(
+        F.min_by(F.struct(*events.columns), F.struct(*FEED_ORDER)).alias("_first"), F.count(F.lit(1)).alias("_events"))
+
+
 def first_per_match(events: DataFrame, count_col: str | None = None) -> DataFrame:
     """The first event per ``volley_station_match_id`` in feed order; NULL ids form one group."""
-    w = Window.partitionBy("volley_station_match_id").orderBy(*FEED_ORDER)
-    out = events.withColumn("_rn", F.row_number().over(w))
-    if count_col:
-        out = out.withColumn(count_col, F.count(F.lit(1)).over(Window.partitionBy("volley_station_match_id")))
-    return out.where("_rn = 1").drop("_rn")
+    first = _first_in_feed(events, "volley_station_match_id")
+    return first.select("_first.*", *([F.col("_events").alias(count_col)] if count_col else []))
 
 
 def unloaded_events(events: DataFrame, loaded_ids: DataFrame) -> DataFrame:
@@ -125,6 +132,5 @@ def eligible_events(events: DataFrame, loaded_ids: DataFrame | None = None) -> D
 
 def report_teams(events: DataFrame) -> DataFrame:
     """Per report link, the seed-stripped team names of its first completed event in feed order."""
-    w = Window.partitionBy("report").orderBy(*FEED_ORDER)
-    first = events.where(F.col("report").isNotNull()).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return with_team_names(first).select(F.col("report").alias("report_url"), "team1", "team2")
+    first = _first_in_feed(events.where(F.col("report").isNotNull()), "report")
+    return with_team_names(first.select("_first.*")).select(F.col("report").alias("report_url"), "team1", "team2")

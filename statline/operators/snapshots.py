@@ -83,26 +83,12 @@ def name_columns(keys: DataFrame, group_cols: list[str]) -> DataFrame:
     """
 
     def assign(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Self-contained so that executors need nothing but pandas: the same
-        # rules as clean_column_name and unique_column_names.
-        import re as _re
-
         names = sorted(pdf["source_name"].tolist(), key=lambda x: x.encode("utf-8"))
-        used, out = set(), []
-        for name in names:
-            base = _re.sub(r"[^0-9a-zA-Z_]", "_", name) or "_"
-            base = "_" + base if base[0].isdigit() else base
-            candidate, i = base, 0
-            while candidate.lower() in used:
-                i += 1
-                candidate = f"{base}_{i}"
-            used.add(candidate.lower())
-            out.append(candidate)
         first = pdf.iloc[0]
         return pd.DataFrame({
             **{c: [first[c]] * len(names) for c in group_cols},
             "source_name": names,
-            "column_name": out,
+            "column_name": unique_column_names(names),
         })
 
     schema = ", ".join([f"{c} STRING" for c in group_cols] + ["source_name STRING", "column_name STRING"])

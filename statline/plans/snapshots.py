@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statline.operators import loads
 from statline.operators import snapshots as snap
 from statline.plans.games import VALID_PAYLOAD_SQL, decimal_text_sql, whole_text_sql
-from statline.session import new_run_dir, stage
+from statline.session import new_run_dir, read_table, stage
 from statline.sources.payloads import landed
 
 
@@ -41,20 +41,33 @@ def _batting(spark: SparkSession, base_dir: str, group: str = "hitting") -> Data
     return snap.player_splits(p)
 
 
+def _newest_batting(spark: SparkSession, base_dir: str, group: str = "hitting") -> DataFrame:
+    """The player rows of the greatest ``snapshot_date`` that has any.
+
+    Looks at the days from the newest back, so that the responses of older
+    days aren't parsed only to find that a newer one exists.
+    """
+    rows = _batting(spark, base_dir, group)
+    days = read_table(spark, base_dir, "stat_payloads").where((F.col("stat_group") == group) & (F.col("level") == "player"))
+    before = F.lit(True)
+    while True:
+        day = days.where(before).agg(F.max("snapshot_date")).first()[0]
+        found = rows.where(F.col("snapshot_date") == F.lit(day))
+        if day is None or not found.isEmpty():
+            return found
+        before = F.col("snapshot_date") < F.lit(day)
+
+
 def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batting rows at the table-wide latest snapshot date (not each player's latest row)."""
-    rows = _batting(spark, base_dir)
-    latest = rows.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    return rows.where(F.col("snapshot_date") == F.lit(latest)).select(
+    return _newest_batting(spark, base_dir).select(
         "player_id", "player_name", "team_id", "team_name", "snapshot_date")
 
 
 def season_leaders(spark: SparkSession, base_dir: str, stat: str = "homeRuns", k: int = 10,
                    group: str = "hitting") -> DataFrame:
     """Top ``k`` players by one statistic in the latest snapshot of a stat group."""
-    rows = _batting(spark, base_dir, group)
-    latest = rows.agg(F.max("snapshot_date").alias("d")).first()["d"]
-    ranked = rows.where(F.col("snapshot_date") == F.lit(latest)).select(
+    ranked = _newest_batting(spark, base_dir, group).select(
         "player_id", "player_name", snap.stat_value("stats", stat).alias("value")).where(F.col("value").isNotNull())
     top = ranked.orderBy(F.desc("value"), "player_id").limit(k)
     return top.select(F.row_number().over(Window.orderBy(F.desc("value"), "player_id")).cast("bigint").alias(
@@ -70,11 +83,14 @@ def snapshot_trend(spark: SparkSession, base_dir: str, stat: str = "homeRuns", s
         rows = rows.where(F.col("snapshot_date") <= F.lit(end).cast("date"))
     per = rows.groupBy("player_id", "snapshot_date").agg(F.max(snap.stat_value("stats", stat)).alias("value"))
     by_player = Window.partitionBy("player_id").orderBy("snapshot_date")
-    by_day = Window.partitionBy("snapshot_date").orderBy(F.desc_nulls_last("value"))
-    return per.select(
+    # ranks are worked out among a day's distinct values, which stay few however many players there are
+    above = Window.partitionBy("snapshot_date").orderBy(F.desc("value")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = per.where(F.col("value").isNotNull()).groupBy("snapshot_date", "value").agg(F.count("*").alias("players")).select(
+        "snapshot_date", "value", (F.coalesce(F.sum("players").over(above), F.lit(0)) + 1).alias("day_rank"))
+    return per.join(ranks, ["snapshot_date", "value"], "left").select(
         "player_id", "snapshot_date", "value",
         (F.col("value") - F.lag("value").over(by_player)).alias("change"),
-        F.when(F.col("value").isNotNull(), F.rank().over(by_day)).cast("bigint").alias("day_rank"),
+        "day_rank",
     )
 
 
@@ -88,20 +104,36 @@ SNAPSHOT_TABLES = {
 }
 
 
-def wide_snapshot(split_rows: DataFrame, fixed: tuple[str, ...], snapshot_date) -> DataFrame:
+def stored_column_names(spark: SparkSession, path: str, keys: list[str], fixed: tuple[str, ...]) -> dict[str, str]:
+    """The column of each statistic key in the table at ``path``; new keys are added, known ones keep theirs.
+
+    The names are kept in a small table beside the snapshots, written before
+    any row that uses them.
+    """
+    kept = loads.read_existing(spark, f"{path}_columns")
+    known = {} if kept is None else {r["statistic"]: r["column_name"] for r in kept.collect()}
+    new = [key for key in keys if key not in known]
+    added = dict(zip(new, snap.unique_column_names(new, taken=[*fixed, "snapshot_date", *known.values()])))
+    if added:
+        rows = spark.createDataFrame(list(added.items()), "statistic STRING, column_name STRING")
+        rows.coalesce(1).write.mode("append").parquet(f"{path}_columns")
+    return known | added
+
+
+def wide_snapshot(spark: SparkSession, split_rows: DataFrame, fixed: tuple[str, ...], snapshot_date, path: str) -> DataFrame:
     """Splits as a wide table: fixed columns, one text column per statistic key, ``snapshot_date``.
 
-    The key set is found with one small distinct job; names are cleaned
-    and made unique ignoring case.  Values stay text so that a key whose
+    The key set is found with one small distinct job; names are cleaned,
+    made unique ignoring case, and stay the same from day to day.  Values stay text so that a key whose
     values change kind between days never breaks the stored schema.
     """
     keys = sorted(
         (r["k"] for r in split_rows.select(F.explode(F.map_keys("stats")).alias("k")).distinct().collect()),
         key=lambda x: x.encode("utf-8"),
     )
-    names = snap.unique_column_names(keys, taken=[*fixed, "snapshot_date"])
+    names = stored_column_names(spark, path, keys, fixed)
     return split_rows.select(
-        *fixed, *[F.col("stats")[k].alias(n) for k, n in zip(keys, names)],
+        *fixed, *[F.col("stats")[k].alias(names[k]) for k in keys],
         F.lit(snapshot_date).cast("date").alias("snapshot_date"),
     )
 
@@ -145,7 +177,7 @@ def refresh_snapshots(spark: SparkSession, base_dir: str, root: str, snapshot_da
             rows = stage(spark, rows, f"snapshot-{table}")
             n = rows.count()
             if n:
-                wide = wide_snapshot(rows, fixed, snapshot_date)
+                wide = wide_snapshot(spark, rows, fixed, snapshot_date, path)
                 existing = loads.read_existing(spark, path)
                 if existing is not None:
                     wide = loads.conform(wide, existing.schema)
