@@ -122,6 +122,15 @@ def loaded_dates(spark: SparkSession, path: str, date_col: str, among: DataFrame
     return existing.select(date_col).join(wanted, date_col, "left_semi").distinct()
 
 
+def _per_date(dates: DataFrame) -> DataFrame:
+    """Worked-out rows of a table with one short row per calendar date.
+
+    Spark then knows their true size, and joins them to a large batch
+    without shuffling it as long as they are below its broadcast limit.
+    """
+    return dates.sparkSession.createDataFrame(dates.toArrow(), dates.schema)
+
+
 def skip_loaded_dates(batch: DataFrame, loaded: DataFrame, date_col: str) -> DataFrame:
     """Batch rows whose date is not loaded; rows with a NULL date always pass."""
     return batch.join(loaded, date_col, "left_anti")
@@ -135,7 +144,7 @@ def first_batch_per_date(batch: DataFrame, date_col: str, order_col: str) -> Dat
     batch per date is a small aggregate (one row per date), joined back.
     """
     firsts = batch.where(F.col(date_col).isNotNull()).groupBy(date_col).agg(F.min(order_col).alias("_first"))
-    joined = batch.join(firsts, date_col, "left")
+    joined = batch.join(_per_date(firsts), date_col, "left")
     return joined.where(F.col(date_col).isNull() | (F.col(order_col) == F.col("_first"))).drop("_first")
 
 
@@ -152,8 +161,8 @@ def append_new_dates(spark: SparkSession, batch: DataFrame, path: str, date_col:
         return append_evolving(spark, batch, path, report=report)
     if order_col is not None:
         batch = first_batch_per_date(batch, date_col, order_col)
-    loaded = loaded_dates(spark, path, date_col, batch)
-    flagged = batch.join(loaded.withColumn("_seen", F.lit(True)), date_col, "left")
+    loaded = _per_date(loaded_dates(spark, path, date_col, batch).withColumn("_seen", F.lit(True)))
+    flagged = batch.join(loaded, date_col, "left")
     seen = F.coalesce(F.col("_seen"), F.lit(False))
     stats = flagged.agg(
         F.count(F.lit(1)).alias("fetched"),

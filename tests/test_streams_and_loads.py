@@ -168,3 +168,12 @@ def test_late_day_batch_replayed_after_a_crash_adds_nothing(spark, sf_small, tmp
         f"{root}/progress")
     jobs.late_pitch_days(spark, _OneBatch(batch, 0), root)
     assert spark.read.parquet(f"{root}/pitches").count() == before
+
+
+def test_a_batch_is_not_shuffled_to_find_its_dates(spark):
+    batch = spark.range(0, 4000, 1, 4).selectExpr(
+        "id", "if(id % 7 = 0, null, date_add(date'2024-05-01', cast(id % 5 as int))) as game_date", "id % 3 as landed")
+    kept = loads.first_batch_per_date(batch, "game_date", "landed")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert kept.count() == batch.where("game_date is null or landed = 0").count()
