@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statline.operators import loads
+from statline.operators.corrections import merge_newest
 from statline.operators.pitches import PITCH_KEY, distinct_lines, day_range, first_load_run, lookback, row_fingerprint, \
     run_visibility, visible
 from statline.session import new_run_dir, read_table
@@ -204,6 +205,21 @@ def append_new_dates(spark: SparkSession, base_dir: str, target: str | None = No
 
 # ---- daily-run audits -----------------------------------------------------------
 
+def merge_pitch_corrections(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The pitch table with each pitch once, in the version that landed last.
+
+    Lines are merged in two batches, split at the middle landing date, as a
+    first load and a later run would.
+    """
+    pitches = _pitches(spark, base_dir)
+    target = target or new_run_dir(spark, "corrected-pitches")
+    middle = F.lit(landed_midpoint(pitches))
+    early = F.coalesce(F.col("landed_date") <= middle, F.lit(True))
+    for batch in (pitches.where(early), pitches.where(~early)):
+        merge_newest(spark, batch, target, PITCH_KEY, "landed_date", "game_date")
+    return _read_back(spark, target, pitches)
+
+
 def _day_counts(pitches: DataFrame) -> DataFrame:
     return pitches.groupBy("game_date", "landed_date").agg(F.count(F.lit(1)).alias("rows"))
 
@@ -487,6 +503,13 @@ WHERE p.game_date IS NULL
    OR p.landed_date = (SELECT min(q.landed_date) FROM pitch_log q WHERE q.game_date = p.game_date)
 """
 
+NEWEST_VERSIONS_SQL = f"""
+SELECT * FROM pitch_log
+QUALIFY row_number() OVER (
+    PARTITION BY game_pk, at_bat_number, pitch_number
+    ORDER BY landed_date DESC NULLS LAST, {", ".join(f"{c} DESC NULLS LAST" for c in PITCH_COLUMNS)}) = 1
+"""
+
 DAILY_RUN_AUDIT_SQL = """
 WITH bounds AS (SELECT min(landed_date) AS lo, max(landed_date) AS hi FROM pitch_log),
 runs AS (SELECT CAST(lo + CAST(k AS INTEGER) AS DATE) AS as_of FROM bounds, range(0, (SELECT hi - lo + 1 FROM bounds)) t(k)),

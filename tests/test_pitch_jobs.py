@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_results
+from statline.operators.corrections import MergeReport, merge_newest
 from statline.plans import pitches as P
 
 CASES = [
@@ -29,6 +30,7 @@ CASES = [
     (P.pitch_movement_profile, P.MOVEMENT_PROFILE_SQL),
     (P.pitcher_inning_workload, P.INNING_WORKLOAD_SQL),
     (P.batter_game_log, P.BATTER_GAME_LOG_SQL),
+    (P.merge_pitch_corrections, P.NEWEST_VERSIONS_SQL),
 ]
 
 
@@ -133,3 +135,16 @@ def test_csv_downloads_of_two_header_generations(spark, tmp_path):
     rows = sorted(map(tuple, read_csv_generations(spark, headers, schema).collect()), key=repr)
     assert [(str(r[0]), *r[1:]) for r in rows] == [
         ("2026-01-05", 1, 10, 95.5, None), ("2026-01-05", 1, 11, None, None), ("2026-02-01", 2, 12, 88.0, 41.5)]
+
+
+def test_corrections_replace_whole_lines_in_any_order(spark, tmp_path):
+    schema = "id int, day string, landed int, speed double"
+    first = spark.createDataFrame([(1, "a", 1, 90.0), (2, "b", 1, 91.0), (None, "a", 1, 1.0)], schema)
+    second = spark.createDataFrame([(2, "a", 2, None), (3, None, 2, 93.0), (1, "a", 1, 90.0)], schema)
+    reports = {}
+    for name, batches in {"forth": [first, second, second], "back": [second, first]}.items():
+        path = str(tmp_path / name)
+        reports[name] = [merge_newest(spark, b, path, ["id"], "landed", "day") for b in batches]
+        rows = spark.read.schema(schema).parquet(path).select("id", "day", "landed", "speed").collect()
+        assert sorted(map(tuple, rows), key=str) == [(1, "a", 1, 90.0), (2, "a", 2, None), (3, None, 2, 93.0), (None, "a", 1, 1.0)]
+    assert reports == {"forth": [MergeReport(3, 0), MergeReport(1, 1), MergeReport(0, 0)], "back": [MergeReport(3, 0), MergeReport(1, 0)]}
