@@ -138,15 +138,16 @@ def window_symbols(words: np.ndarray, wall: np.ndarray, window: int) -> tuple[np
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(words, walls, offsets): the names of all texts' words, with a wall after each text."""
-    parts, wall = [], np.zeros(1, np.uint64)
+    """(words, walls, offsets): the names of all texts' words, with a wall before and after each text."""
+    wall = np.zeros(1, np.uint64)
+    parts = [wall]  # without it, the first text's opening would have less context than its repeats
     for text in texts:
         parts += [word_names(text), wall]
-    lengths = [len(part) for part in parts[::2]]
-    offsets = np.append(0, np.cumsum(np.array(lengths, np.int64) + 1))
+    lengths = [len(part) for part in parts[1::2]]
+    offsets = np.append(0, np.cumsum(np.array(lengths, np.int64) + 1)) + 1
     walls = np.zeros(offsets[-1], bool)
-    walls[offsets[1:] - 1] = True
-    return np.concatenate(parts) if parts else wall[:0], walls, offsets
+    walls[offsets - 1] = True
+    return np.concatenate(parts), walls, offsets
 
 
 def _once_each(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -56,6 +56,16 @@ def test_equal_windows_get_equal_symbols():
     assert all(found[30 + i] == found[91 + i] for i in range(41))
 
 
+def test_the_opening_of_a_batch_gets_the_symbols_of_its_repeats():
+    rng = random.Random(4)
+    for _ in range(100):
+        opening = " ".join(f"w{rng.randrange(500)}" for _ in range(20))
+        words, walls, offsets = substring_dedup._joined([f"{opening} one end".encode(), f"{opening} another end".encode()])
+        starts, place, name = substring_dedup.window_symbols(words, walls, 20)
+        first, second = np.searchsorted(starts, offsets[:2])
+        assert (place[first] - starts[first], name[first]) == (place[second] - starts[second], name[second])
+
+
 def test_an_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remove_repeated_passages(empty).count() == 0
