@@ -23,7 +23,8 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_PERSON = rf"(?<!\p{{L}})(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+_TITLE = rf"(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? "
+_PERSON = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
 _SECRET = r"(?i:password|passwd|token|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 #: What counts as personal data, by type.
 PATTERNS = {
@@ -55,28 +56,33 @@ def _same_shape(value: Column, seed: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), other), "")
 
 
+def name_surrogate(name: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The replacement for one part of a person's name: a given name (kind f, m or fm, by gender) or a family name.
+
+    Each attempt makes it a syllable longer, so there are always names left.
+    """
+    seed = F.sha2(F.concat_ws("\n", F.lit(key), name, attempt.cast("string")), 256)
+    pick = lambda choices: F.element_at(F.array(*map(F.lit, choices)), _drawn(seed, -1, len(choices)) + 1)
+
+    def of_script(given: dict[str, tuple[str, ...]], family: str, syllable: str) -> Column:
+        start = (F.when(kind == "f", pick(given["f"])).when(kind == "m", pick(given["m"])).when(kind == "fm", pick(given["f"] + given["m"]))
+                 .otherwise(_same_shape(F.lit(family), seed)))
+        return F.concat(start, F.when(attempt > 0, _same_shape(F.repeat(F.lit(syllable), attempt), F.concat(seed, F.lit("+")))).otherwise(""))
+
+    return F.when(name.rlike(r"^\p{IsCyrillic}"), of_script(GIVEN_NAMES_CYRILLIC, "Нанана", "на")).otherwise(of_script(GIVEN_NAMES, "Nanana", "na"))
+
+
 def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """The replacement for one match of ``ANY``: the same for the same value, key and attempt.
+    """The replacement for one match of ``ANY`` but persons: the same for the same value, key and attempt.
 
-    Titles, the names of secrets, country codes and the form of a mail
-    address stay.  A card number that passes the Luhn check gets one that does.
+    The names of secrets, country codes and the form of a mail address stay.
+    A card number that passes the Luhn check gets one that does.
     """
     seeded = lambda part: F.sha2(F.concat_ws("\n", F.lit(key), part, attempt.cast("string")), 256)
     seed = seeded(value)
     kept = lambda pattern: F.regexp_extract(value, pattern, 0)
     rest = lambda pattern: F.regexp_replace(value, pattern, "")
 
-    title = rf"^(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? "
-    names = F.split(rest(title), " ")
-    given = F.when(names[0].rlike(r"^\p{IsCyrillic}"), F.lit("c")).otherwise(F.lit("l"))
-    person = F.lit("")
-    for gender, titles in TITLES.items():
-        of_gender = value.rlike(rf"^(?:{'|'.join(titles)})\.? ")
-        pick = lambda choices: F.element_at(F.array(*map(F.lit, choices)), _drawn(seeded(names[0]), 0, len(choices)) + 1)
-        person = F.when(of_gender, F.when(given == "c", pick(GIVEN_NAMES_CYRILLIC[gender])).otherwise(pick(GIVEN_NAMES[gender]))).otherwise(person)
-    family = F.element_at(names, -1)
-    person = F.concat(kept(title), F.when(F.size(names) > 1, F.concat(person, F.lit(" "))).otherwise(""), _same_shape(family, seeded(family)))
-
     address = F.concat(_same_shape(F.substring_index(value, "@", 1), seed), F.lit("@"), F.lit("mail"), _drawn(seeded(F.substring_index(value, "@", -1)), 0, 1000000).cast("string"), F.lit(".example.com"))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_drawn(seed, i, 254) + 1).cast("string")), ".")
     digits = _same_shape(value, seed)
@@ -84,7 +90,6 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                        lambda x: F.call_function("luhn_check", F.regexp_replace(x, "[ -]", "")))[0]
     return (F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), address)
-            .when(value.rlike(title), person)
             .when(value.rlike("^" + _SECRET), F.concat(kept("^" + _SECRET), _same_shape(rest("^" + _SECRET), seed)))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_shape(value.substr(5, 100), seed)))
             .when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), octets)
@@ -93,36 +98,63 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
             .otherwise(digits))
 
 
-def redrawn(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
-    """(value, attempt) of all values whose first surrogate was taken.
+def _all_different(spark: SparkSession, values: DataFrame, draw: Column) -> DataFrame:
+    """Distinct values with the attempt at which all their surrogates, given by ``draw``, differ.
 
     A surrogate is taken if a smaller value has the same one, or if it occurs
     as a real value.  Such values draw again until all surrogates differ.
     """
-    values = stage(spark, docs.select(F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("value")).distinct().withColumn("attempt", F.lit(0)), "values")
+    values = stage(spark, values.withColumn("attempt", F.lit(0)), "values")
     while True:
-        named = values.withColumn("surrogate", surrogate(F.col("value"), key, F.col("attempt")))
+        named = values.withColumn("surrogate", draw)
         first = named.groupBy("surrogate").agg(F.min("value").alias("first"), F.count("*").alias("n")).where("n > 1")
         real = named.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_semi").select("value")
         taken = stage(spark, named.join(first, "surrogate").where("value <> first").select("value").union(real).distinct(), "taken")
         if taken.isEmpty():
             unstage(spark, taken)
-            return values.where("attempt > 0")
-        again = stage(spark, values.join(taken.withColumn("again", F.lit(1)), "value", "left").select(
-            "value", (F.col("attempt") + F.coalesce("again", F.lit(0))).alias("attempt")), "values")
+            return values
+        again = stage(spark, values.join(taken.withColumn("again", F.lit(1)), "value", "left")
+                      .withColumn("attempt", F.col("attempt") + F.coalesce("again", F.lit(0))).drop("again"), "values")
         unstage(spark, values)
         unstage(spark, taken)
         values = again
 
 
+def redrawn(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
+    """(value, attempt) of all values but persons whose first surrogate was taken."""
+    values = docs.select(F.explode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0))).alias("value")).where(~F.col("value").rlike("^" + _TITLE)).distinct()
+    return _all_different(spark, values, surrogate(F.col("value"), key, F.col("attempt"))).where("attempt > 0")
+
+
+def names_by_document(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
+    """(names_of, surrogates_of_names): for each doc_id with persons, the surrogate of every part of their names.
+
+    Parts are replaced one by one and whatever the title, so a family name
+    alone gets the same surrogate as after a given name.
+    """
+    persons = (docs.where(F.col("text").rlike(_PERSON)).select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("person"))
+               .where(F.col("person").rlike("^" + _TITLE)))
+    titled = lambda gender: F.col("person").rlike(f"^(?:{'|'.join(TITLES[gender])})\\.? ")
+    parts = persons.withColumn("parts", F.split(F.regexp_replace("person", "^" + _TITLE, ""), " ")).select(
+        "doc_id", F.size("parts").alias("n"), titled("f").alias("f"), titled("m").alias("m"), F.posexplode("parts").alias("i", "value"))
+    parts = stage(spark, parts.select("doc_id", "value", *[(F.col(g) & (F.col("i") < F.col("n") - 1)).alias(g) for g in "fm"], (F.col("i") < F.col("n") - 1).alias("given")), "names")
+    kinds = parts.groupBy("value").agg(*[F.max(c).alias(c) for c in ("f", "m", "given")]).select(
+        "value", F.when(F.col("f") & ~F.col("m"), "f").when(F.col("m") & ~F.col("f"), "m").when(F.col("given"), "fm").otherwise("family").alias("kind"))
+    draw = name_surrogate(F.col("value"), F.col("kind"), key, F.col("attempt"))
+    drawn = _all_different(spark, kinds, draw).select("value", draw.alias("surrogate"))
+    return parts.select("doc_id", "value").distinct().join(drawn, "value").groupBy(F.col("doc_id").alias("names_of")).agg(
+        F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("surrogates_of_names"))
+
+
 def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> DataFrame:
     """The same rows and columns, with surrogates for personal data in the column text.
 
     Who doesn't know the key can't tell which value a surrogate stands for.
     Equal values get equal surrogates in all texts, different values
-    different ones.  doc_id should be distinct.  Null and empty texts stay.
+    different ones; of persons, this holds for each part of the name.
+    doc_id should be distinct.  Null and empty texts stay.
     """
-    again = redrawn(spark, docs, key)
+    again, names = redrawn(spark, docs, key), names_by_document(spark, docs, key)
     matches = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     if again.isEmpty():
         attempt = lambda value: F.lit(0)
@@ -132,8 +164,12 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
                     .groupBy(F.col("doc_id").alias("attempts_of")).agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("attempts_by_value")))
         attempt = lambda value: F.coalesce(F.col("attempts_by_value")[value], F.lit(0))
         rows = docs.join(attempts, F.col("doc_id") == F.col("attempts_of"), "left")
+    rows = rows.join(names, docs["doc_id"].eqNullSafe(F.col("names_of")), "left")
+    person = lambda value: F.concat(F.regexp_extract(value, "^" + _TITLE, 0), F.array_join(
+        F.transform(F.split(F.regexp_replace(value, "^" + _TITLE, ""), " "), lambda name: F.col("surrogates_of_names")[name]), " "))
+    replacement = lambda value: F.when(value.rlike("^" + _TITLE), person(value)).otherwise(surrogate(value, key, attempt(value)))
     between = F.split("text", ANY, -1)
-    joined = F.array_join(F.zip_with(between, matches, lambda before, value: F.concat(before, F.when(value.isNull(), "").otherwise(surrogate(value, key, attempt(value))))), "")
+    joined = F.array_join(F.zip_with(between, matches, lambda before, value: F.concat(before, F.when(value.isNull(), "").otherwise(replacement(value)))), "")
     return rows.select(*[F.when(F.col("text").rlike(ANY), joined).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns])
 
 
