@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from statline.session import read_table, stage, unstage
 
-#: Titles that tell a person's gender, and the given names that replace one after such a title.
+#: Titles by the gender that they tell, and the given names that replace one after such a title.
 TITLES = {
-    "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа"),
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
+    "f": ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Mademoiselle", "Mlle", "Señora", "Sra", "Señorita", "Srta", "Doctora", "Dra", "Profesora", "Госпожа"),
+    "m": ("Mr", "Sir", "Herr", "Monsieur", "Señor", "Sr", "Господин"),
+    "fm": ("Mx", "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professeur", "Profesor", "Rev", "Доктор", "Профессор"),
 }
+#: Words that begin a sentence after "Elm Dr." or "Smith Sr.", and are no names.
+NOT_NAMES = ("The", "This", "That", "He", "She", "It", "We", "You", "They", "In", "On", "At", "And", "But", "For", "If", "When", "After", "Then", "There",
+             "Der", "Die", "Das", "Er", "Sie", "Es", "Wir", "Le", "La", "Les", "Il", "Elle", "El", "Los", "Las", "Él", "Ella", "Он", "Она", "Они", "Это")
 GIVEN_NAMES = {
     "f": ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Lena", "Maria", "Nora", "Olivia", "Paula", "Sara"),
     "m": ("Adam", "Daniel", "David", "Felix", "Jonas", "Leon", "Lucas", "Martin", "Oscar", "Paul", "Simon", "Victor"),
@@ -23,8 +27,9 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "АЕИОУЭЮЯ", "БВГДЖЗЙКЛМНПРСТФХЦЧШЩ", "αεηιουω", "βγδζθκλμνξπρστφχψ",
 )
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_TITLE = rf"(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? "
-_PERSON = rf"(?<!\p{{L}}){_TITLE}\p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+_TITLE = rf"(?:(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? )++"
+_NAME = rf"(?:(?:\p{{Lu}}\.)+ )*(?!(?:{'|'.join(NOT_NAMES)})(?!\p{{L}}))(?:\p{{Lu}}['’])?\p{{Lu}}\p{{L}}+(?:-\p{{Lu}}\p{{L}}+)*"
+_PERSON = rf"(?<!\p{{L}}){_TITLE}{_NAME}(?: {_NAME}){{0,2}}"
 _SECRET = r"(?i:password|passwd|token|secret|api_?key)\s{0,2}[=:]\s{0,2}[\"']?"
 #: What counts as personal data, by type.
 PATTERNS = {
@@ -137,7 +142,8 @@ def names_by_document(spark: SparkSession, docs: DataFrame, key: str) -> DataFra
     titled = lambda gender: F.col("person").rlike(f"^(?:{'|'.join(TITLES[gender])})\\.? ")
     parts = persons.withColumn("parts", F.split(F.regexp_replace("person", "^" + _TITLE, ""), " ")).select(
         "doc_id", F.size("parts").alias("n"), titled("f").alias("f"), titled("m").alias("m"), F.posexplode("parts").alias("i", "value"))
-    parts = stage(spark, parts.select("doc_id", "value", *[(F.col(g) & (F.col("i") < F.col("n") - 1)).alias(g) for g in "fm"], (F.col("i") < F.col("n") - 1).alias("given")), "names")
+    parts = stage(spark, parts.select("doc_id", "value", *[(F.col(g) & (F.col("i") < F.col("n") - 1)).alias(g) for g in "fm"], (F.col("i") < F.col("n") - 1).alias("given"))
+                  .where("value not like '%.'"), "names")
     kinds = parts.groupBy("value").agg(*[F.max(c).alias(c) for c in ("f", "m", "given")]).select(
         "value", F.when(F.col("f") & ~F.col("m"), "f").when(F.col("m") & ~F.col("f"), "m").when(F.col("given"), "fm").otherwise("family").alias("kind"))
     draw = name_surrogate(F.col("value"), F.col("kind"), key, F.col("attempt"))
@@ -151,7 +157,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
 
     Who doesn't know the key can't tell which value a surrogate stands for.
     Equal values get equal surrogates in all texts, different values
-    different ones; of persons, this holds for each part of the name.
+    different ones; of persons, this holds for each part of the name but
+    initials.  A person is known by a title; the parts of the name are then
+    replaced wherever the same document has them, with or without a title.
     doc_id should be distinct.  Null and empty texts stay.
     """
     again, names = redrawn(spark, docs, key), names_by_document(spark, docs, key)
@@ -164,11 +172,18 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
                     .groupBy(F.col("doc_id").alias("attempts_of")).agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("attempts_by_value")))
         attempt = lambda value: F.coalesce(F.col("attempts_by_value")[value], F.lit(0))
         rows = docs.join(attempts, F.col("doc_id") == F.col("attempts_of"), "left")
-    rows = rows.join(names, docs["doc_id"].eqNullSafe(F.col("names_of")), "left")
+    found, pattern = F.col("surrogates_of_names"), F.lit(ANY)
+    if names.isEmpty():
+        rows = rows.withColumn("surrogates_of_names", F.lit(None).cast("map<string, string>"))
+    else:
+        rows = rows.join(names, docs["doc_id"].eqNullSafe(F.col("names_of")), "left")
+        longest_first = F.array_join(F.reverse(F.array_sort(F.map_keys(found))), "|")
+        pattern = F.when(found.isNull(), pattern).otherwise(F.concat(pattern, F.lit(r"|(?<!\p{L})(?:"), longest_first, F.lit(r")(?!\p{L})")))
+    initials = lambda part: _same_shape(part, F.sha2(F.concat_ws("\n", F.lit(key), part), 256))
     person = lambda value: F.concat(F.regexp_extract(value, "^" + _TITLE, 0), F.array_join(
-        F.transform(F.split(F.regexp_replace(value, "^" + _TITLE, ""), " "), lambda name: F.col("surrogates_of_names")[name]), " "))
-    replacement = lambda value: F.when(value.rlike("^" + _TITLE), person(value)).otherwise(surrogate(value, key, attempt(value)))
-    between = F.split("text", ANY, -1)
+        F.transform(F.split(F.regexp_replace(value, "^" + _TITLE, ""), " "), lambda part: F.when(part.endswith("."), initials(part)).otherwise(found[part])), " "))
+    replacement = lambda value: F.when(value.rlike("^" + _TITLE), person(value)).when(found[value].isNotNull(), found[value]).otherwise(surrogate(value, key, attempt(value)))
+    between, matches = F.split("text", pattern, -1), F.regexp_extract_all("text", pattern, F.lit(0))
     joined = F.array_join(F.zip_with(between, matches, lambda before, value: F.concat(before, F.when(value.isNull(), "").otherwise(replacement(value)))), "")
     return rows.select(*[F.when(F.col("text").rlike(ANY), joined).otherwise(F.col("text")).alias("text") if c == "text" else docs[c] for c in docs.columns])
 
