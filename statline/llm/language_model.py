@@ -1,20 +1,26 @@
 """Score texts by online logistic mixing of hashed-context bit predictors.
 
-A text is coded word by word, each word byte by byte with an end mark, each
-byte by the bits of a prefix code that gives frequent bytes few.  Several contexts inside the word (its last bytes, all of
-it so far) each look up in a hashed table how often the next bit was 1 in
-the training words.  A gate, chosen by the longest context that has been
-seen and how often, picks the weights that combine these predictions in the
-logistic domain.  The weights are learned online, word block by word block,
-from predictions that leave the word's own occurrence out.
-
-Words seen in training also get a share of probability by their frequency,
-and words that a text repeats after the same two words get one by how often
+Everything is coded by the bits of prefix codes.  Several contexts each look
+up in a hashed table how often the next bit was 1 in training.  A gate,
+chosen by the longest context that has been seen and how often, picks the
+weights that combine these predictions in the logistic domain.  The weights
+are learned online, block by block, from predictions that leave the coded
+occurrence itself out.  There are two such models.
+
+One predicts each word in its place.  Words are dealt to groups by a hash, and
+the group's code gives frequent groups few bits.  Its contexts are none, which
+makes the frequency of words one of the predictions, the word before, and the
+two words before.  Within its group, a word gets a share by its frequency.
+
+The other spells words that training has not seen, byte by byte with an end
+mark; its contexts are the word's last bytes and all of it so far.  The bits of
+a spelling depend on the word alone, so each distinct word is spelled once.
+
+Words that a text repeats after the same two words get a share by how often
 such a guess has been right in that text.
 
-The bits of a word depend on the word alone, so each distinct word is coded
-once.  Texts are dealt to buckets of bounded size; a bucket's distinct words
-travel to their counts and costs and back, which is far less than its words.
+Texts are dealt to buckets of bounded size; a bucket's distinct words travel
+to their counts and spelling costs and back, which is far less than its words.
 """
 
 from __future__ import annotations
@@ -26,15 +32,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statline.llm.arrow import text_slices
 from statline.session import read_table, stage
 
-#: Each context has a table of 2 ** SLOT_BITS pairs of counts, whatever the corpus.
+#: Each context of a spelling has a table of 2 ** SLOT_BITS pairs of counts, whatever the corpus.
 SLOT_BITS = 18
-#: Contexts: the last 0 to 5 bytes of the word, and the whole word so far.
+#: Contexts of a spelling: the last 0 to 5 bytes of the word, and the whole word so far.
 SUFFIXES = (0, 1, 2, 3, 5)
 CONTEXTS = len(SUFFIXES) + 1
 #: Counts from which a context's gate changes.
@@ -42,6 +50,10 @@ STEPS = (1, 4, 32)
 GATES = 1 + CONTEXTS * len(STEPS)
 #: Distinct words coded at once.
 BLOCK = 2048
+#: The same for words in their places: contexts of 0, 1 and 2 words before, and groups that words are dealt to.
+ORDER_SLOT_BITS, ORDER_CONTEXTS, GROUP_BITS = 20, 3, 16
+#: Words in their places coded at once, unless a single text has more.
+ORDER_BLOCK = 1 << 15
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -51,12 +63,12 @@ def _mixed(x: np.ndarray) -> np.ndarray:
 
 
 def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, lengths in bits) of all 256 bytes, by Huffman's method from how often each occurs."""
-    shares = counts / max(counts.sum(), 1) + 1e-6  # bytes that don't occur get a code too, and none gets over 40 bits
+    """(codes, lengths in bits) of all bytes, or groups of words, by Huffman's method from how often each occurs."""
+    shares = counts / max(counts.sum(), 1) + 1e-6  # those that don't occur get a code too, and none gets over 40 bits
     heap = [(share, byte, [byte]) for byte, share in enumerate(shares.tolist())]
     heapq.heapify(heap)
-    codes, lengths = np.zeros((2, 256), np.int64)
-    for node in range(256, 511):
+    codes, lengths = np.zeros((2, len(counts)), np.int64)
+    for node in range(len(counts), 2 * len(counts) - 1):
         low, high = heapq.heappop(heap), heapq.heappop(heap)
         codes[high[2]] |= 1 << lengths[high[2]]
         members = low[2] + high[2]
@@ -65,7 +77,25 @@ def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, lengths
 
 
-class Coded:
+class _Bits:
+    """Symbols by their codes and lengths, and the hashes of each one's contexts."""
+
+    slot_bits = SLOT_BITS
+
+    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each bit of the code: the places whose bytes have it, the bit there, and its slot in every context's table."""
+        places, codes, lengths, contexts = np.arange(len(self.codes)), self.codes, self.lengths, np.stack(self.contexts)
+        tables = np.arange(len(contexts))[:, None] << self.slot_bits
+        for k in range(int(lengths.max())):
+            longer = lengths > k
+            if not longer.all():
+                places, codes, lengths, contexts = places[longer], codes[longer], lengths[longer], contexts[:, longer]
+            rest = lengths - k
+            node = ((1 << k) | (codes >> rest)).astype(np.uint64) * _ODD[0]
+            yield places, codes >> (rest - 1) & 1, ((contexts ^ node) * _ODD[1] >> np.uint64(64 - self.slot_bits)).astype(np.int64) + tables
+
+
+class Coded(_Bits):
     """The bytes of some words, each with an end mark, and their contexts' hashes."""
 
     def __init__(self, words: list[bytes], code: tuple[np.ndarray, np.ndarray]):
@@ -87,28 +117,43 @@ class Coded:
                     seen = seen * np.uint64(263) + before
             self.contexts.append(_mixed(seen + _ODD[1] // np.uint64(i + 1)))
 
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each bit of the code: the places whose bytes have it, the bit there, and its slot in every context's table."""
-        places, codes, lengths, contexts = np.arange(len(self.codes)), self.codes, self.lengths, np.stack(self.contexts)
-        tables = np.arange(CONTEXTS)[:, None] << SLOT_BITS
-        for k in range(int(lengths.max())):
-            longer = lengths > k
-            if not longer.all():
-                places, codes, lengths, contexts = places[longer], codes[longer], lengths[longer], contexts[:, longer]
-            rest = lengths - k
-            node = ((1 << k) | (codes >> rest)).astype(np.uint64) * _ODD[0]
-            yield places, codes >> (rest - 1) & 1, ((contexts ^ node) * _ODD[1] >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + tables
+
+def names_of(words: pa.Array) -> np.ndarray:
+    """64-bit hashes of words."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+
+
+def groups_of(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
 
 
-def _predictions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+#: The end token.
+END = np.uint64(xxhash.xxh3_64_intdigest(b""))
+
+
+class Ordered(_Bits):
+    """All words of some texts in their places, with an end token after each text; contexts don't reach into other texts."""
+
+    slot_bits = ORDER_SLOT_BITS
+
+    def __init__(self, names: np.ndarray, ends: np.ndarray, code: tuple[np.ndarray, np.ndarray]):
+        names = np.insert(names, ends, END)
+        self.groups = groups_of(names)
+        self.codes, self.lengths = code[0][self.groups], code[1][self.groups]
+        one = np.append(END, names[:-1])
+        two = np.where(one == END, END, np.append(END, one[:-1]))
+        self.contexts = [_mixed(seen + _ODD[1] // np.uint64(i + 1)) for i, seen in enumerate((np.zeros_like(one), one, one * np.uint64(263) + two))]
+
+
+def _predictions(zeros: np.ndarray, ones: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     """For all slots: (predictions in the logistic domain, gates that their counts open).
 
     A place takes the highest gate that its slots open: that of the longest
     context seen, by the highest of STEPS that its count has reached.
     """
-    total = (zeros + ones).reshape(CONTEXTS, -1)
+    total = (zeros + ones).reshape(contexts, -1)
     steps = sum((total >= step).astype(np.int8) for step in STEPS)
-    gates = np.where(steps > 0, steps + len(STEPS) * np.arange(CONTEXTS, dtype=np.int8)[:, None], 0).astype(np.int8)
+    gates = np.where(steps > 0, steps + len(STEPS) * np.arange(contexts, dtype=np.int8)[:, None], 0).astype(np.int8)
     return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3))), gates.ravel()
 
 
@@ -117,57 +162,78 @@ def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.clip(np.einsum("ij,ij->j", inputs, weights[:-1]) + weights[-1], -30, 30)
 
 
-def learn_weights(blocks: Iterator[tuple[list[bytes], np.ndarray]], tables: np.ndarray, code: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Weights (gates, contexts + 1), refined after each bit of each block of (words, counts)."""
-    weights = np.full((GATES, CONTEXTS + 1), 0.25)
+def first_weights(contexts: int) -> np.ndarray:
+    """Weights (gates, contexts + 1) before any learning."""
+    weights = np.full((1 + contexts * len(STEPS), contexts + 1), 0.25)
     weights[:, -1] = 0
-    seen = np.zeros(GATES)
-    # what the tables would say had the word, whose bit is 0 or 1, not been seen itself
-    without = [_predictions(np.maximum(tables[0] - (1 - bit), 0), np.maximum(tables[1] - bit, 0)) for bit in np.float32([0, 1])]
+    return weights
+
+
+def learn_weights(blocks: Iterator[tuple[_Bits, np.ndarray]], tables: np.ndarray, contexts: int) -> np.ndarray:
+    """Weights (gates, contexts + 1), refined after each bit of each block of (symbols, how often each occurs)."""
+    weights = first_weights(contexts)
+    gates = len(weights)
+    seen = np.zeros(gates)
+    # what the tables would say had the symbol, whose bit is 0 or 1, not been seen itself
+    without = [_predictions(np.maximum(tables[0] - (1 - bit), 0), np.maximum(tables[1] - bit, 0), contexts) for bit in np.float32([0, 1])]
     inputs_without, gates_without = (np.concatenate(found) for found in zip(*without))
-    for words, counts in blocks:
-        coded = Coded(words, code)
-        shares = np.sqrt(counts)[coded.word]
+    for coded, times in blocks:
+        shares = np.sqrt(times)
         for places, bit, slots in coded.bits():
             share, slots = shares[places], slots + bit * tables.shape[1]
             inputs, gate = inputs_without.take(slots), gates_without.take(slots).max(axis=0)
-            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T.take(gate, axis=1))))
+            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T.astype(np.float32).take(gate, axis=1))))
             error = (bit - guess) * share
-            total = np.bincount(gate, share, GATES)
-            size = np.bincount(gate, share * (np.einsum("ij,ij->j", inputs, inputs) + 1), GATES)
+            total = np.bincount(gate, share, gates)
+            size = np.bincount(gate, share * (np.einsum("ij,ij->j", inputs, inputs) + 1), gates)
             seen += total > 0
             step = 4 / np.maximum(size, 1e-9) / np.sqrt(np.maximum(seen / 8, 1))
-            for i in range(CONTEXTS):
-                weights[:, i] += step * np.bincount(gate, error * inputs[i], GATES)
-            weights[:, -1] += step * np.bincount(gate, error, GATES)
+            for i in range(contexts):
+                weights[:, i] += step * np.bincount(gate, error * inputs[i], gates)
+            weights[:, -1] += step * np.bincount(gate, error, gates)
     return weights
 
 
-class Speller:
-    """What the spelling of words costs, by learned tables and weights."""
+class Mixer:
+    """What symbols cost, by learned tables and weights."""
+
+    def __init__(self, tables: np.ndarray, weights: np.ndarray):
+        self.predictions, self.gates = _predictions(*tables.astype(np.float32), weights.shape[1] - 1)
+        self.weights = weights.T.astype(np.float32)
+
+    def logs(self, coded: _Bits) -> np.ndarray:
+        """The natural logarithm of each symbol's probability."""
+        total, inverse = np.zeros(len(coded.codes)), np.ones(len(coded.codes))
+        for k, (places, bit, slots) in enumerate(coded.bits(), 1):
+            mixed = _mix(self.predictions.take(slots), self.weights.take(self.gates.take(slots).max(axis=0), axis=1))
+            inverse[places] *= 1 + np.exp((mixed * (1 - 2 * bit).astype(np.float32)).astype(np.float64))
+            if k % 16 == 0:  # before the product can overflow
+                total -= np.log(inverse)
+                inverse[:] = 1
+        return total - np.log(inverse)
+
+
+class Speller(Mixer):
+    """What the spelling of words costs."""
 
     def __init__(self, tables: np.ndarray, weights: np.ndarray, code: tuple[np.ndarray, np.ndarray]):
-        self.predictions, self.gates = _predictions(*tables.astype(np.float32))
-        self.weights, self.code = weights.T.astype(np.float32), code
+        super().__init__(tables, weights)
+        self.code = code
 
     def costs(self, words: list[bytes]) -> np.ndarray:
         """log10 of each word's probability, end mark included."""
         coded = Coded(words, self.code)
-        total = np.zeros(len(coded.codes))
-        for places, bit, slots in coded.bits():
-            mixed = _mix(self.predictions.take(slots), self.weights.take(self.gates.take(slots).max(axis=0), axis=1))
-            total[places] -= np.log1p(np.exp(np.where(bit, -mixed, mixed).astype(np.float64)))
-        return np.add.reduceat(total, coded.first) / math.log(10)
+        return np.add.reduceat(self.logs(coded), coded.first) / math.log(10)
 
 
-def with_frequencies(spelled: np.ndarray, n: np.ndarray, tokens: int, once: int) -> np.ndarray:
-    """log10 probabilities of words, from those of their spelling and from their counts in the training tokens.
+def with_spelling(known: np.ndarray, spelled: np.ndarray, tokens: int, once: int) -> np.ndarray:
+    """log10 probabilities of words, from those among known words in their places and the log10 of those of their spelling.
 
     The spelling model gets the share of words not seen before, which the
     share of words seen once estimates.
     """
     unseen = min(max(once, 0.5) / tokens, 1) if tokens else 1
-    return np.log10((1 - unseen) * n / max(tokens, 1) + unseen * 10.0 ** np.maximum(spelled, -250)) + np.minimum(spelled + 250, 0) * (n == 0)
+    return np.log10((1 - unseen) * known + unseen * 10.0 ** np.maximum(spelled, -250)) + np.minimum(spelled + 250, 0) * (known == 0)
 
 
 def with_repeats(words: np.ndarray, costs: np.ndarray) -> float:
@@ -210,49 +276,94 @@ def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(range(256), pa.int32()), pa.array(counts)], ["byte", "n"])
 
 
-def _count_bits(batches: Iterator[pa.RecordBatch], code: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """Rows (slot, zeros, ones) for one task's words."""
-    size = CONTEXTS << SLOT_BITS
-    tables = np.zeros(2 * size)
-    for words, counts in _blocks(batches):
-        coded = Coded(words, code)
-        times = counts[coded.word].astype(float)
-        for places, bit, slots in coded.bits():
-            np.add.at(tables, (slots + bit * size).ravel(), np.tile(times[places], CONTEXTS))
-    tables = tables.reshape(2, size)
-    slot = np.flatnonzero(tables.any(axis=0))
-    yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(tables[0, slot]), pa.array(tables[1, slot])], ["slot", "zeros", "ones"])
+def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (group, n) for one task's distinct words."""
+    counts = np.zeros(1 << GROUP_BITS)
+    for batch in batches:
+        counts += np.bincount(groups_of(names_of(batch.column("word"))), batch.column("n").to_numpy(zero_copy_only=False), len(counts))
+    group = np.flatnonzero(counts)
+    yield pa.record_batch([pa.array(group.astype(np.int32)), pa.array(counts[group].astype(np.int64))], ["group", "n"])
 
 
-def fit(words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndarray, np.ndarray]]:
-    """(tables, weights, byte code) learned from all rows (word, n); their size doesn't depend on the number of words."""
-    counts = np.zeros(256, np.int64)
-    for byte, n in words.mapInArrow(_count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n")).collect():
-        counts[byte] = n
-    code = byte_code(counts)
-    sums = words.mapInArrow(lambda batches: _count_bits(batches, code), "slot int, zeros double, ones double").groupBy("slot").agg(
+def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broadcast, np.ndarray]:
+    """(tables, weights) learned from all rows, which ``blocks`` turns into symbols and how often each occurs."""
+    size = contexts << slot_bits
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = np.zeros(2 * size)
+        for coded, times in blocks(batches):
+            for places, bit, slots in coded.bits():
+                np.add.at(tables, (slots + bit * size).ravel(), np.tile(times[places], contexts))
+        zeros, ones = tables.reshape(2, size)
+        slot = np.flatnonzero(zeros + ones)
+        yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(zeros[slot].astype(np.float32)), pa.array(ones[slot].astype(np.float32))], ["slot", "zeros", "ones"])
+
+    sums = rows.mapInArrow(count, "slot int, zeros float, ones float").groupBy("slot").agg(
         F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
-    tables = np.zeros((2, CONTEXTS << SLOT_BITS), np.float32)
+    tables = np.zeros((2, size), np.float32)
     tables[:, sums["slot"].to_numpy()] = sums["zeros"].to_numpy(), sums["ones"].to_numpy()
-    shared = words.sparkSession.sparkContext.broadcast(tables)
+    shared = rows.sparkSession.sparkContext.broadcast(tables)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = 0
 
         def counted():
             nonlocal n
-            for block in _blocks(batches):
-                n += len(block[0])
-                yield block
+            for coded, times in blocks(batches):
+                n += len(times)
+                yield coded, times
 
-        weights = learn_weights(counted(), shared.value, code)
+        weights = learn_weights(counted(), shared.value, contexts)
         if n:
             yield pa.record_batch([pa.array(range(weights.size), pa.int32()), pa.array(weights.ravel()), pa.array(np.full(weights.size, float(n)))], ["i", "weight", "n"])
 
-    learned = words.mapInArrow(learn, "i int, weight double, n double").groupBy("i").agg(F.sum(F.col("weight") * F.col("n")) / F.sum("n")).collect()
-    weights = np.full((GATES, CONTEXTS + 1), 0.25)
+    learned = rows.mapInArrow(learn, "i int, weight double, n double").groupBy("i").agg(F.sum(F.col("weight") * F.col("n")) / F.sum("n")).collect()
+    weights = first_weights(contexts)
     weights.ravel()[[row[0] for row in learned]] = [row[1] for row in learned]
-    return shared, weights, code
+    return shared, weights
+
+
+def fit_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """(tables, weights, byte code) learned from all rows (word, n); their size doesn't depend on the number of words."""
+    counts = np.zeros(256, np.int64)
+    for byte, n in words.mapInArrow(_count_bytes, "byte int, n long").groupBy("byte").agg(F.sum("n")).collect():
+        counts[byte] = n
+    code = byte_code(counts)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Coded, np.ndarray]]:
+        for block, times in _blocks(batches):
+            coded = Coded(block, code)
+            yield coded, times[coded.word].astype(float)
+
+    return *_learn(words, blocks, CONTEXTS, SLOT_BITS), code
+
+
+def fit_order(texts: DataFrame, words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
+    """(tables, weights, code of groups, tokens in each group) learned from all texts, whose words are counted in rows (word, n)."""
+    counts = np.zeros(1 << GROUP_BITS, np.int64)
+    for group, n in words.mapInArrow(_count_groups, "group int, n long").groupBy("group").agg(F.sum("n")).collect():
+        counts[group] = n
+    code = byte_code(counts)
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Ordered, np.ndarray]]:
+        for batch in text_slices(batches):
+            starts, numbers, words = _tokens(pa.chunked_array([batch.column("text")]))
+            names = names_of(words)
+            for low, high in _spans(starts):
+                coded = Ordered(names[numbers[starts[low] : starts[high]]], starts[low + 1 : high + 1] - starts[low], code)
+                yield coded, np.ones(len(coded.codes))
+
+    # each task sends tables of its own, so there are no more tasks than cores
+    return *_learn(texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism), blocks, ORDER_CONTEXTS, ORDER_SLOT_BITS), code, counts
+
+
+def _spans(starts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts with at most ORDER_BLOCK words, or a single text."""
+    low = 0
+    while low < len(starts) - 1:
+        high = max(low + 1, int(np.searchsorted(starts, starts[low] + ORDER_BLOCK, "right")) - 1)
+        yield low, high
+        low = high
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -296,15 +407,17 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     known = counts.where("n > 0")
     tokens, distinct, once = known.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     tokens, distinct = tokens + ends, distinct + (ends > 0)
-    tables, weights, code = fit(known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0")))
+    seen = known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0"))
+    tables, weights, code = fit_spelling(seen)
+    training_texts = docs.where(training).select(F.col("text").cast("string").alias("text"))
+    order_tables, order_weights, group_code, group_tokens = fit_order(training_texts, seen)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(tables.value, weights, code)
         for words, n in _blocks(batches):
-            spelled = with_frequencies(speller.costs(words), n, tokens, once)
-            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(spelled)], ["word", "n", "cost"])
+            yield pa.record_batch([pa.array(words, pa.binary()), pa.array(n), pa.array(speller.costs(words))], ["word", "n", "cost"])
 
-    end_cost = float(with_frequencies(Speller(tables.value, weights, code).costs([b""]), np.array([ends]), tokens, once)[0])
+    end_cost = float(Speller(tables.value, weights, code).costs([b""])[0])
     costs = vocabulary.select("bucket", "word").join(counts.mapInArrow(cost, "word binary, n long, cost double"), "word")
     whole = tokens + 0.5 * (distinct + 1)
 
@@ -314,15 +427,22 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
         n, cost = words["n"].to_numpy()[order], words["cost"].to_numpy()[order]
         base = np.log10((n + 0.5) / whole) if whole else np.zeros(len(n))
         base_end = math.log10((ends + 0.5) / whole)
+        mixer, names = Mixer(order_tables.value, order_weights), names_of(distinct_words)
+        sizes = pc.fill_null(pc.binary_length(texts["text"]), 0).to_pylist()
         rows = []
-        for start, end, size in zip(starts, starts[1:], pc.fill_null(pc.binary_length(texts["text"]), 0).to_pylist()):
-            at = numbers[start:end]
-            mixed = with_repeats(at, cost[at]) + end_cost
-            rows.append((len(at) + 1, int((n[at] > 0).sum()) + (ends > 0), tokens, float(base[at].sum()) + base_end, mixed,
-                         -mixed * math.log2(10) / size if size else None))
-        names = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+        for low, high in _spans(starts):
+            block, stops = numbers[starts[low] : starts[high]], starts[low + 1 : high + 1] - starts[low]
+            coded = Ordered(names[block], stops, group_code)
+            in_group = np.insert(n[block], stops, ends) / np.maximum(group_tokens[coded.groups], 1)
+            costs = with_spelling(np.exp(mixer.logs(coded)) * in_group, np.insert(cost[block], stops, end_cost), tokens, once)
+            for i in range(low, high):
+                at, first = numbers[starts[i] : starts[i + 1]], starts[i] - starts[low] + i - low
+                mixed = with_repeats(at, costs[first : first + len(at)]) + float(costs[first + len(at)])
+                rows.append((len(at) + 1, int((n[at] > 0).sum()) + (ends > 0), tokens, float(base[at].sum()) + base_end, mixed,
+                             -mixed * math.log2(10) / sizes[i] if sizes[i] else None))
+        columns = ("n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
         kinds = (pa.int64(),) * 3 + (pa.float64(),) * 3
-        columns = {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(zip(names, kinds))}
+        columns = {name: pa.array([row[i] for row in rows], kind) for i, (name, kind) in enumerate(zip(columns, kinds))}
         return pa.table({"doc_id": texts["doc_id"], "training": texts["training"]} | columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -58,5 +58,14 @@ def test_beats_word_frequencies_on_held_out_documents(spark, sf_small):
     assert sum(r.score for r in spelled_out) > sum(r.base_score for r in spelled_out)
 
 
+def test_known_words_are_priced_by_the_words_before(spark):
+    """No word pair occurs twice in the scored texts; only their order differs."""
+    learned = ["the red fox saw a small dog near old trees"] * 40 + ["trees old near dog small a saw fox red the"] * 2
+    rows = list(enumerate([*learned, "the red fox saw a small dog near old trees", "fox the near red trees saw dog a old small"]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.score_texts(spark, docs, "doc_id < 42").collect()}
+    assert got[42] > got[43] + 3
+
+
 def test_an_empty_table(spark):
     assert language_model.score_texts(spark, spark.createDataFrame([], "doc_id long, text string"), "true").count() == 0
