@@ -21,9 +21,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group: 3-word shingles, up to 2 differing bits."""
-    groups = simhash.near_duplicates(spark, docs, shingle_words=3, radius=2)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group, that with the smallest id: 3-word shingles, up to 2 differing bits.
+
+    Rows are told apart even if they share a doc_id: of repeated rows one
+    stays, and a different text under the same doc_id is judged on its own.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.monotonically_increasing_id().alias("nth"))
+    rows = stage(spark, docs.select(F.struct("*").alias("row"), key.alias("key")), "numbered-rows")
+    groups = simhash.near_duplicates(spark, rows.select(F.col("key.nth").alias("doc_id"), "row.text"), shingle_words=3, radius=2)
+    members = groups.join(rows.select("key"), F.col("doc_id") == F.col("key.nth")).select("component_id", "key")
+    first = members.groupBy("component_id").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = members.join(first, "component_id").where("key.nth <> first.nth").select(F.col("key.nth").alias("later"))
+    return rows.join(later, F.col("key.nth") == F.col("later"), "left_anti").select("row.*")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
