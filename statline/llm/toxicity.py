@@ -3,7 +3,8 @@
 A logistic model over the words of a text and their beginnings, so that it
 also knows the forms of an inflected word.  While it is trained, identity
 terms in the labelled texts are swapped for others, and a change of score is
-penalised: a neutral mention of a group then can't raise the score.
+penalised: a mention of one group then scores like that of another.  If all
+groups are mostly mentioned in toxic texts, any mention can still raise it.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ IDENTITY_TERMS = (
 #: Words are letters; ASCII punctuation, digits and white space part them.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 PREFIXES = (4, 5, 6)
+#: For each identity term, its line and its place there.
+_PLACES = {term.encode(): (tuple(t.encode() for t in line), i) for line in IDENTITY_TERMS for i, term in enumerate(line)}
 
 
 def features_of(text: bytes) -> set[str]:
@@ -66,16 +69,12 @@ def _document_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.record_batch([pa.array(list(counts)), *(pa.array([n[i] for n in counts.values()], pa.int64()) for i in (0, 1))], ["feature", "toxic", "clean"])
 
 
-def counterfactual_pairs(vocabulary: list[str]) -> list[tuple[int, int]]:
-    """Places of features that trade places when an identity term is swapped for another."""
-    place = {feature: i for i, feature in enumerate(vocabulary)}
-    pairs = []
-    for group in IDENTITY_TERMS:
-        for term, other in zip(group, group[1:] + group[:1]):
-            for n in (None, *PREFIXES):
-                cut = [t if n is None else t[:n] + "*" for t in (term, other)]
-                pairs.append(tuple(place.get(c, -1) for c in cut))
-    return [pair for pair in pairs if max(pair) >= 0]
+def swapped(text: bytes, step: int) -> bytes | None:
+    """The words of a text with each identity term replaced by the one ``step`` places on in its line; None without such terms."""
+    words = text.translate(_WORDS).split()
+    if _PLACES.keys().isdisjoint(words):
+        return None
+    return b" ".join(_PLACES[w][0][(_PLACES[w][1] + step) % len(_PLACES[w][0])] if w in _PLACES else w for w in words)
 
 
 def train(labelled: DataFrame, max_texts: int = 20_000, max_features: int = 3_000, swap_penalty: float = 1.0) -> Model:
@@ -101,29 +100,39 @@ def train(labelled: DataFrame, max_texts: int = 20_000, max_features: int = 3_00
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            found = [sorted(place[f] for f in features_of(text) if f in place) for text in utf8(batch.column("text"))]
-            yield pa.record_batch([batch.column("toxic"), pa.array(found, pa.list_(pa.int32()))], ["toxic", "found"])
-
+            texts = utf8(batch.column("text"))
+            found, changes = [], []
+            for text in texts:
+                own = {place[f] for f in features_of(text) if f in place}
+                others = [{place[f] for f in features_of(other) if f in place} for step in range(1, most) if (other := swapped(text, step)) is not None]
+                found.append(sorted(own))
+                changes.append([sorted(other - own) + [~f for f in sorted(own - other)] for other in others])
+            yield pa.record_batch([batch.column("toxic"), pa.array(found, pa.list_(pa.int32())), pa.array(changes, pa.list_(pa.list_(pa.int32())))],
+                                  ["toxic", "found", "changes"])
+
+    most = max(map(len, IDENTITY_TERMS))
     sample = rows.orderBy(F.xxhash64("text"), "toxic").limit(max_texts) if toxic + clean > max_texts else rows
-    table = sample.mapInArrow(present, "toxic int, found array<int>").orderBy("toxic", "found").toArrow()
-    return Model(*_fit(table["toxic"].to_numpy(), table["found"].to_pylist(), vocabulary, swap_penalty))
+    table = sample.mapInArrow(present, "toxic int, found array<int>, changes array<array<int>>").orderBy("toxic", "found", "changes").toArrow()
+    return Model(*_fit(table["toxic"].to_numpy(), table["found"].to_pylist(), table["changes"].to_pylist(), vocabulary, swap_penalty))
 
 
-def _fit(toxic: np.ndarray, found: list[list[int]], vocabulary: list[str], swap_penalty: float) -> tuple[dict[str, float], float]:
+def _fit(toxic: np.ndarray, found: list[list[int]], changes: list[list[list[int]]], vocabulary: list[str], swap_penalty: float) -> tuple[dict[str, float], float]:
     """Gradient steps (Adam) on the log loss, the size of the weights, and score changes under swaps."""
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     column = np.concatenate([np.array(f, np.int64) for f in found])
-    pairs = np.array(counterfactual_pairs(vocabulary), np.int64).reshape(-1, 2)
+    swaps = [change for of_text in changes for change in of_text]  # each feature f that a swap adds, and ~f for those it takes away
+    swap = np.repeat(np.arange(len(swaps)), [len(change) for change in swaps])
+    changed = np.array([f for change in swaps for f in change], np.int64)
+    sign, changed = np.where(changed < 0, -1.0, 1.0), np.where(changed < 0, ~changed, changed)
     n, size = len(found), len(vocabulary)
-    weights, bias = np.zeros(size + 1), float(np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5)))  # the last weight stands for absent features
-    momentum, scale, bias_momentum, bias_scale = np.zeros(size + 1), np.zeros(size + 1), 0.0, 0.0
+    weights, bias = np.zeros(size), float(np.log((toxic.sum() + 0.5) / (n - toxic.sum() + 0.5)))
+    momentum, scale, bias_momentum, bias_scale = np.zeros(size), np.zeros(size), 0.0, 0.0
     for step in range(1, 401):
         error = 1 / (1 + np.exp(-np.clip(np.bincount(row, weights[column], n) + bias, -30, 30))) - toxic
-        slope = np.append(np.bincount(column, error[row], size) / n, 0) + 2e-5 * weights
-        change = weights[pairs[:, 0]] - weights[pairs[:, 1]]
-        np.add.at(slope, pairs[:, 0], swap_penalty * change / 10)
-        np.add.at(slope, pairs[:, 1], -swap_penalty * change / 10)
-        slope[-1] = 0
+        slope = np.bincount(column, error[row], size) / n + 2e-5 * weights
+        if len(changed):
+            change = np.bincount(swap, sign * weights[changed], len(swaps))
+            slope += 10 * swap_penalty * np.bincount(changed, sign * change[swap], size) / len(swaps)
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope**2
         bias_momentum, bias_scale = 0.9 * bias_momentum + 0.1 * error.mean(), 0.99 * bias_scale + 0.01 * error.mean() ** 2
         correct = (1 - 0.9**step, 1 - 0.99**step)

@@ -31,3 +31,8 @@ def test_odd_tables(spark):
     rows = spark.createDataFrame([(1, None), (2, ""), (3, "x " * 50000)], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in toxicity.score(rows, model).collect())
     assert toxicity.score(rows.limit(0), model).count() == 0
+
+
+def test_identity_terms_of_texts_are_swapped():
+    assert toxicity.swapped(b"Two WOMEN, one man.", 1) == b"two men one woman"
+    assert toxicity.swapped(b"A neutral text", 1) is None
