@@ -6,6 +6,7 @@
 * :func:`append_new_dates` appends only rows whose date is not in the table
   yet (NULL dates always pass), partitioned by that date, so a second run
   adds nothing.
+* :func:`append_new_keys` does so by finer keys, such as date and game.
 * :func:`replace_partitions` overwrites exactly the partitions present in the
   batch (dynamic partition overwrite); an empty batch changes nothing.
 * :func:`append_parent_child` writes a child table before its parent, each
@@ -21,11 +22,11 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statline.session import stage
+from statline.session import partition_values, stage
 
 
 class SchemaConflict(ValueError):
@@ -113,15 +114,6 @@ def append_evolving(spark: SparkSession, batch: DataFrame, path: str, partition_
     return report
 
 
-def loaded_dates(spark: SparkSession, path: str, date_col: str, among: DataFrame) -> DataFrame:
-    """Distinct dates of ``among`` that the stored table already holds; none if it is absent."""
-    existing = read_existing(spark, path)
-    wanted = among.select(date_col).where(F.col(date_col).isNotNull()).distinct()
-    if existing is None or date_col not in existing.columns:
-        return wanted.limit(0)
-    return existing.select(date_col).join(wanted, date_col, "left_semi").distinct()
-
-
 def _per_date(dates: DataFrame) -> DataFrame:
     """Worked-out rows of a table with one short row per calendar date.
 
@@ -148,32 +140,65 @@ def first_batch_per_date(batch: DataFrame, date_col: str, order_col: str) -> Dat
     return joined.where(F.col(date_col).isNull() | (F.col(order_col) == F.col("_first"))).drop("_first")
 
 
+def _append_unseen(batch: DataFrame, seen: Column, path: str, report: AppendReport, partition_by: str) -> AppendReport:
+    """Write the rows that aren't ``seen`` and count all of them while doing so: the batch is worked out once."""
+    counted = Observation()
+    flagged = batch.withColumn("_seen", F.coalesce(seen, F.lit(False))).observe(
+        counted, F.count(F.lit(1)).alias("fetched"), F.count_if("_seen").alias("skipped"),
+        F.sort_array(F.collect_set(F.when(F.col("_seen"), F.col(partition_by)))).alias("dates"))
+    flagged.where(~F.col("_seen")).select(*[c for c in batch.columns if c != "_stored"]).write.mode("append").partitionBy(partition_by).parquet(path)
+    report.rows_fetched, report.rows_skipped = counted.get["fetched"], counted.get["skipped"]
+    report.rows_loaded = report.rows_fetched - report.rows_skipped
+    report.skipped_dates = list(counted.get["dates"])
+    return report
+
+
+def _conformed(batch: DataFrame, existing: DataFrame | None, report: AppendReport) -> DataFrame | None:
+    """The batch with the stored types, or None if values would change: the report then says why and nothing is loaded."""
+    report.created = existing is None
+    try:
+        return batch if existing is None else conform(batch, existing.schema)
+    except SchemaConflict as exc:
+        report.refused, report.rows_fetched = str(exc), batch.count()
+        return None
+
+
 def append_new_dates(spark: SparkSession, batch: DataFrame, path: str, date_col: str = "game_date",
                      order_col: str | None = None) -> AppendReport:
     """Append the rows whose ``date_col`` is not yet in the table, partitioned by it.
 
     Returns counts of rows fetched, skipped and loaded, and the skipped dates.
     A re-run finds every date loaded and appends nothing (rows with a NULL
-    date are appended each time, as they match no loaded date).
+    date are appended each time, as they match no loaded date).  Loaded dates
+    are known from the table's folders, so no stored row is read.
     """
     report = AppendReport(path)
     if date_col not in batch.columns:
         return append_evolving(spark, batch, path, report=report)
     if order_col is not None:
         batch = first_batch_per_date(batch, date_col, order_col)
-    loaded = _per_date(loaded_dates(spark, path, date_col, batch).withColumn("_seen", F.lit(True)))
-    flagged = batch.join(loaded, date_col, "left")
-    seen = F.coalesce(F.col("_seen"), F.lit(False))
-    stats = flagged.agg(
-        F.count(F.lit(1)).alias("fetched"),
-        F.count_if(seen).alias("skipped"),
-        F.sort_array(F.collect_set(F.when(seen, F.col(date_col)))).alias("dates"),
-    ).first()
-    report.rows_fetched, report.rows_skipped = int(stats["fetched"]), int(stats["skipped"])
-    report.rows_loaded = report.rows_fetched - report.rows_skipped
-    report.skipped_dates = list(stats["dates"])
-    fresh = flagged.where(~seen).drop("_seen").select(*batch.columns)
-    return append_evolving(spark, fresh, path, partition_by=[date_col], report=report)
+    batch = _conformed(batch, read_existing(spark, path), report)
+    if batch is None:
+        return report
+    return _append_unseen(batch, F.col(date_col).cast("string").isin(partition_values(spark, path, date_col)), path, report, date_col)
+
+
+def append_new_keys(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], date_col: str = "game_date") -> AppendReport:
+    """Append the rows whose ``keys`` are not yet in the table, partitioned by ``date_col``.
+
+    With a key finer than the date, what arrives late for a date that is
+    partly loaded still gets in, once.  Rows of one batch that share their
+    keys are loaded together; rows with a NULL key pass each time.
+    """
+    report = AppendReport(path)
+    existing = read_existing(spark, path)
+    batch = _conformed(batch, existing, report)
+    if batch is None:
+        return report
+    if existing is None:
+        return _append_unseen(batch, F.lit(False), path, report, date_col)
+    stored = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
+    return _append_unseen(batch.join(stored, keys, "left").select(*batch.columns, "_stored"), F.col("_stored"), path, report, date_col)
 
 
 def replace_partitions(batch: DataFrame, path: str, partition_col: str) -> None:

@@ -17,7 +17,8 @@ from statline.operators import loads
 from statline.operators.corrections import merge_newest
 from statline.operators.pitches import PITCH_KEY, distinct_lines, day_range, first_load_run, lookback, row_fingerprint, \
     run_visibility, visible
-from statline.session import new_run_dir, read_table
+from statline.session import new_run_dir, read_table, stage, unstage
+from statline.sources.landing import read_csv_downloads
 
 PITCH_COLUMNS = [
     "game_date", "game_pk", "at_bat_number", "pitch_number", "pitcher", "batter", "pitch_type", "release_speed",
@@ -28,6 +29,11 @@ PITCH_COLUMNS = [
 ]
 
 
+_WHOLE = {"game_pk", "at_bat_number", "pitch_number", "pitcher", "batter", "inning", "balls", "strikes"}
+_TEXT = {"pitch_type", "description", "events", "des", "stand", "home_team", "away_team"}
+PITCH_TYPES = {c: "date" if c.endswith("_date") else "bigint" if c in _WHOLE else "string" if c in _TEXT else "double" for c in PITCH_COLUMNS}
+
+
 def _pitches(spark: SparkSession, base_dir: str) -> DataFrame:
     """All pitch lines: the known columns first, then those that the feed has added since."""
     table = read_table(spark, base_dir, "pitch_log")
@@ -150,6 +156,35 @@ def backfill_pitch_range(spark: SparkSession, base_dir: str, start=None, end=Non
     return _read_back(spark, target, p)
 
 
+def load_downloads(spark: SparkSession, folder: str, target: str, start=None, end=None) -> loads.AppendReport:
+    """Append the lines of all CSV downloads in ``folder`` whose game date is not loaded yet.
+
+    With ``start`` and ``end``, only game dates of that range.  Columns that
+    the files have and the table lacks are added to it.  Each value that
+    couldn't be read goes to ``<target>-unreadable`` as (game_date,
+    source_file, column, text), and is NULL in the table.
+    """
+    lines = read_csv_downloads(spark, folder, PITCH_TYPES)
+    if start is not None or end is not None:
+        start, end = _range(start, end)
+        lines = lines.where(F.col("game_date").between(F.lit(start), F.lit(end)))
+    lines = stage(spark, lines, "pitch-downloads")  # so that the files are parsed once
+    report = loads.append_new_dates(spark, lines.drop("source_file", "unreadable"), target, "game_date")
+    if not report.refused:
+        loaded = ~F.coalesce(F.col("game_date").isin(report.skipped_dates), F.lit(False))
+        lost = lines.where(loaded & (F.size("unreadable") > 0)).select("game_date", "source_file", F.inline("unreadable"))
+        loads.append_evolving(spark, lost, f"{target}-unreadable")
+    unstage(spark, lines)
+    return report
+
+
+def stored_pitches(spark: SparkSession, target: str) -> DataFrame:
+    """The stored pitch table: its known columns, then those that downloads have added."""
+    known = spark.createDataFrame([], ", ".join(f"{c} {kind}" for c, kind in PITCH_TYPES.items()))
+    existing = loads.read_existing(spark, target)
+    return known if existing is None else known.unionByName(existing, allowMissingColumns=True)
+
+
 def append_landed_files(spark: SparkSession, pitches: DataFrame, path: str,
                         optional: tuple[str, ...] = ("arm_angle",)) -> list[loads.AppendReport]:
     """Append each landing day's lines as one file batch, in publication order.

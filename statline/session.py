@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,13 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm_path, jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values of a partition column as text, read from a table's folder names; none if the table is absent."""
+    pattern, files = _hadoop_path(spark, f"{path}/{column}=*")
+    found = files.globStatus(pattern) or []
+    return [unquote(status.getPath().getName()[len(column) + 1 :]) for status in found]
+
+
 def stage(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
     """Write an intermediate result once as Parquet under the checkpoint root and read it back.
 

@@ -120,22 +120,6 @@ def test_missed_days_raise_an_alert(spark, sf_small):
     P.alert_missing_game_days(spark, sf_small, window=400)
 
 
-def test_csv_downloads_of_two_header_generations(spark, tmp_path):
-    from statline.sources.landing import csv_headers, read_csv_generations
-
-    # Made-up pitch downloads for the test: an older file without arm_angle, a newer one with it
-    # and a different column order.
-    (tmp_path / "2026-01-05.csv").write_text(
-        "game_date,game_pk,pitcher,release_speed\n2026-01-05,1,10,95.5\n2026-01-05,1,11,\n")
-    (tmp_path / "2026-02-01.csv").write_text(
-        "game_date,pitcher,game_pk,arm_angle,release_speed\n2026-02-01,12,2,41.5,88.0\n")
-    schema = spark.createDataFrame(
-        [], "game_date DATE, game_pk BIGINT, pitcher BIGINT, release_speed DOUBLE, arm_angle DOUBLE").schema
-    headers = csv_headers(spark, str(tmp_path), "game_date")
-    rows = sorted(map(tuple, read_csv_generations(spark, headers, schema).collect()), key=repr)
-    assert [(str(r[0]), *r[1:]) for r in rows] == [
-        ("2026-01-05", 1, 10, 95.5, None), ("2026-01-05", 1, 11, None, None), ("2026-02-01", 2, 12, 88.0, 41.5)]
-
 
 def test_corrections_replace_whole_lines_in_any_order(spark, tmp_path):
     schema = "id int, day string, landed int, speed double"
