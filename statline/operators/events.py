@@ -46,8 +46,12 @@ def pages_read(pages: DataFrame) -> DataFrame:
 
 def completed_events(pages: DataFrame) -> DataFrame:
     """Completed events on the pages read, one row each, with feed coordinates."""
-    read = pages_read(pages)
-    ev = read.select("season_id", "page", F.posexplode("doc.data").alias("pos", "e"))
+    return page_events(pages_read(pages))
+
+
+def page_events(pages: DataFrame, *carry: str) -> DataFrame:
+    """Completed events of parsed pages, one row each, with feed coordinates and the columns ``carry``."""
+    ev = pages.select("season_id", "page", *carry, F.posexplode("doc.data").alias("pos", "e"))
     e = F.col("e")
     vsm = e["volley_station_match"]
     return ev.where(e["status"] == "completed").select(
@@ -66,7 +70,7 @@ def completed_events(pages: DataFrame) -> DataFrame:
         to_whole(e["second_team_score"]).alias("second_team_score"),
         vsm["report"].alias("report"),
         to_whole(vsm["won_set_home"]).alias("won_set_home"),
-        to_whole(vsm["won_set_guest"]).alias("won_set_guest"),
+        to_whole(vsm["won_set_guest"]).alias("won_set_guest"), *carry,
     )
 
 

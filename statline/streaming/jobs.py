@@ -1,4 +1,4 @@
-"""Streaming jobs: late pitch days, new pro matches, hockey days and failure counts."""
+"""Streaming jobs: late pitch days and failure counts, and what all streams share."""
 
 from __future__ import annotations
 
@@ -8,14 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.functions.json import is_json_object, latest_per_key
-from statline.operators import events as ev
-from statline.operators import games, loads
-from statline.operators.loads import append_parent_child
-from statline.operators.pro import BOX_COLUMNS
-from statline.plans.pro import pro_batch
-from statline.session import GROWING_TABLES, new_run_dir, read_table, stage
-from statline.sources.payloads import SCHEMAS, parse_payloads
+from statline.operators import loads
+from statline.session import GROWING_TABLES, new_run_dir, stage
 
 
 def landing_pattern(base_dir: str, table: str) -> str:
@@ -23,7 +17,7 @@ def landing_pattern(base_dir: str, table: str) -> str:
     return os.path.join(base_dir, f"{table}*.parquet")
 
 
-def _file_stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
+def file_stream(spark: SparkSession, base_dir: str, table: str, max_files: int | None = None) -> DataFrame:
     merged = "true" if table in GROWING_TABLES else "false"
     schema = spark.read.option("mergeSchema", merged).parquet(landing_pattern(base_dir, table)).schema
     reader = spark.readStream.schema(schema)
@@ -32,7 +26,7 @@ def _file_stream(spark: SparkSession, base_dir: str, table: str, max_files: int
     return reader.parquet(landing_pattern(base_dir, table))
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -58,7 +52,7 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
     runs_path = f"{root}/runs"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        progress = _read_progress(spark, root)
+        progress = read_progress(spark, root)
         if progress and progress["batch_id"] >= batch_id:
             return
         rows = batch
@@ -90,12 +84,12 @@ def late_pitch_days(spark: SparkSession, source: DataFrame, root: str, window: i
         missed.write.mode("overwrite").parquet(f"{root}/never_loaded/batch={batch_id}")
         pending = f"{root}/pending-{batch_id}"
         placed.where(in_window & ~decided).select(*batch.columns).write.mode("overwrite").parquet(pending)
-        _write_progress(spark, root, {"batch_id": batch_id, "last_run": upto.isoformat(), "pending": pending})
+        write_progress(spark, root, {"batch_id": batch_id, "last_run": upto.isoformat(), "pending": pending})
 
-    _run(source.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    run_available(source.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
-def _read_progress(spark: SparkSession, root: str) -> dict | None:
+def read_progress(spark: SparkSession, root: str) -> dict | None:
     existing = loads.read_existing(spark, f"{root}/progress")
     if existing is None:
         return None
@@ -103,7 +97,7 @@ def _read_progress(spark: SparkSession, root: str) -> dict | None:
     return row.asDict() if row else None
 
 
-def _write_progress(spark: SparkSession, root: str, state: dict,
+def write_progress(spark: SparkSession, root: str, state: dict,
                     schema: str = "batch_id BIGINT, last_run STRING, pending STRING") -> None:
     spark.createDataFrame([state], schema).write.mode("append").parquet(f"{root}/progress")
 
@@ -111,7 +105,7 @@ def _write_progress(spark: SparkSession, root: str, state: dict,
 def stream_late_pitch_days(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The pitch table that the streamed daily runs build from every landed pitch file."""
     root = root or new_run_dir(spark, "late-days")
-    source = _file_stream(spark, base_dir, "pitch_log")
+    source = file_stream(spark, base_dir, "pitch_log")
     late_pitch_days(spark, source, root)
     return spark.read.schema(source.schema).parquet(f"{root}/pitches").select(*source.columns)
 
@@ -138,136 +132,14 @@ def failure_counts(spark: SparkSession, source: DataFrame, root: str, period: st
             F.size("ids").cast("bigint").alias("failures"))
         out.write.mode("overwrite").parquet(f"{root}/failures")
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(process), f"{root}/_checkpoint")
+    run_available(agg.writeStream.outputMode("complete").foreachBatch(process), f"{root}/_checkpoint")
 
 
 def stream_failure_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Failed attempts per job and five-minute period from the run log read as a stream."""
     root = root or new_run_dir(spark, "failures")
-    failure_counts(spark, _file_stream(spark, base_dir, "job_runs"), root)
+    failure_counts(spark, file_stream(spark, base_dir, "job_runs"), root)
     schema = "job_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, failures BIGINT"
     if loads.read_existing(spark, f"{root}/failures") is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root}/failures").where("failures > 0")
-
-
-# ---- hockey days --------------------------------------------------------------------
-
-def hockey_daily(spark: SparkSession, schedules: DataFrame, boxscores: DataFrame, root: str) -> None:
-    """Load hockey game dates as their completed games' boxscores land, from one stream of both feeds.
-
-    State lives in tables under ``root`` and stays bounded: ``games_state``
-    holds completed games not loaded yet, ``box_state`` the latest valid
-    boxscore of each game not loaded yet.  A micro-batch adds its own
-    responses to both, then loads every pending game whose date has no
-    completed game still lacking a boxscore.  Loaded games leave the state,
-    so a batch never re-reads the landed history.  A game that turns final
-    after its date was loaded is added to that date when its boxscore is
-    there; no game is appended twice.
-
-    Writes: ``<root>/players`` (partitioned by game date), ``<root>/held_back``
-    (completed games still waiting for a boxscore) and ``<root>/progress``.
-    New state versions are written before the players are appended and the
-    progress row last; a batch replayed after a crash finds its games already
-    in the target (read for the pending dates only) and appends nothing twice.
-    """
-
-    sched = schedules.select(F.lit("schedule").alias("kind"), "payload_id", "fetched_at", "payload",
-                             F.col("schedule_date").alias("schedule_date"), F.lit(None).cast("bigint").alias("game_id"))
-    box = boxscores.select(F.lit("boxscore").alias("kind"), "payload_id", "fetched_at", "payload",
-                           F.lit(None).cast("date").alias("schedule_date"), F.col("game_id").cast("bigint"))
-    feed = sched.unionByName(box)
-    target = f"{root}/players"
-    game_cols = ["game_id", "game_key", "game_date"]
-    box_cols = ["game_id", "payload_id", "fetched_at", "payload"]
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        progress = _read_progress(spark, root)
-        if progress and progress["batch_id"] >= batch_id:
-            return
-        batch = stage(spark, batch, "hockey-batch")
-        s = parse_payloads(batch.where("kind = 'schedule'"), SCHEMAS["rink_schedules"]).where("valid")
-        new_games = games.hockey_completed_games(s).select(*game_cols)
-        new_box = batch.where((F.col("kind") == "boxscore") & is_json_object(F.col("payload"))).select(*box_cols)
-        if progress:
-            new_games = new_games.unionByName(spark.read.parquet(progress["games_state"]))
-            new_box = new_box.unionByName(spark.read.parquet(progress["box_state"]))
-        pending = new_games.dropDuplicates(["game_id", "game_date"])
-        dates = [r["game_date"] for r in pending.select("game_date").distinct().collect()]
-        stored = loads.read_existing(spark, target)
-        if stored is not None and dates:
-            done = stored.where(F.col("game_date").isin(dates)).select("game_id", "game_date").distinct()
-            pending = pending.join(done, ["game_id", "game_date"], "left_anti")
-        pending = stage(spark, pending, "hockey-pending")
-        latest = stage(spark, latest_per_key(new_box, ["game_id"], ["fetched_at", "payload_id"], box_cols[1:]),
-                       "hockey-boxscores")
-        missing = pending.join(latest.select("game_id"), "game_id", "left_anti")
-        ready = stage(spark, pending.join(missing.select("game_date").distinct(), "game_date", "left_anti"),
-                      "hockey-ready")
-        parsed = parse_payloads(ready.join(latest, "game_id"), SCHEMAS["rink_boxscores"])
-        rows = games.flatten_hockey_players(parsed, F.col("game_date")).select(
-            "game_id", "game_date", "team", "home_away", "position_group", "player_id")
-        version = f"{root}/state/batch={batch_id}"
-        pending.join(ready, ["game_id", "game_date"], "left_anti").write.mode("overwrite").parquet(
-            f"{version}/games")
-        latest.join(ready.select("game_id"), "game_id", "left_anti").write.mode("overwrite").parquet(f"{version}/box")
-        loads.append_evolving(spark, rows, target, partition_by=["game_date"])
-        missing.write.mode("overwrite").parquet(f"{root}/held_back")
-        _write_progress(spark, root, {"batch_id": batch_id, "games_state": f"{version}/games",
-                                      "box_state": f"{version}/box"}, _HOCKEY_PROGRESS)
-
-    _run(feed.writeStream.foreachBatch(process), f"{root}/_checkpoint")
-
-
-_HOCKEY_PROGRESS = "batch_id BIGINT, games_state STRING, box_state STRING"
-
-
-def stream_hockey_daily(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Player rows of hockey dates loaded by the stream once their boxscores have landed."""
-    root = root or new_run_dir(spark, "hockey-stream")
-    hockey_daily(spark, _file_stream(spark, base_dir, "rink_schedules"),
-                 _file_stream(spark, base_dir, "rink_boxscores"), root)
-    schema = "game_id BIGINT, game_date DATE, team STRING, home_away STRING, position_group STRING, player_id BIGINT"
-    if loads.read_existing(spark, f"{root}/players") is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/players").select(
-        "game_id", "game_date", "team", "home_away", "position_group", "player_id")
-
-
-# ---- new pro matches ------------------------------------------------------------------
-
-def new_matches(spark: SparkSession, pages: DataFrame, base_dir: str, root: str) -> None:
-    """Load every new pro match once, with no time limit, from a stream of listing pages.
-
-    Each micro-batch lands its pages; the events of all pages landed so far
-    are checked against the matches table (the record of what is loaded),
-    so an event rejected earlier (say, its report was not downloaded yet) is
-    tried again in every later batch until it loads.
-    """
-
-    landed_path = f"{root}/landed_pages"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
-        all_pages = parse_payloads(spark.read.parquet(landed_path).drop("batch"), SCHEMAS["event_pages"]).where("valid")
-        events = stage(spark, ev.completed_events(all_pages), "stream-events")
-        stored = loads.read_existing(spark, f"{root}/matches")
-        loaded_ids = stored.select("volley_station_match_id") if stored is not None else None
-        files = read_table(spark, base_dir, "report_files")
-        report_pages = read_table(spark, base_dir, "report_pages").select("report_url", "page_no", "page_text")
-        b = pro_batch(events, report_pages, files, loaded_ids, materialize=lambda df: stage(spark, df, "stream-pro"))
-        append_parent_child(spark, b.matches, b.boxscores, f"{root}/matches", f"{root}/boxscores",
-                            "volley_station_match_id")
-        b.routes.where("reject_reason IS NOT NULL").write.mode("overwrite").parquet(f"{root}/rejects")
-
-    _run(pages.writeStream.foreachBatch(process), f"{root}/_checkpoint")
-
-
-def stream_new_matches(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Player box-score rows loaded by the match stream, one load per match id."""
-    root = root or new_run_dir(spark, "match-stream")
-    new_matches(spark, _file_stream(spark, base_dir, "event_pages"), base_dir, root)
-    box = loads.read_existing(spark, f"{root}/boxscores")
-    if box is None:
-        return spark.createDataFrame([], ", ".join(f"{c} STRING" for c in BOX_COLUMNS))
-    return box

@@ -35,10 +35,10 @@ def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, job, sql):
 
 
 def test_match_stream_loads_each_match_once(spark, sf_small, duck_small, tmp_path):
-    from statline.streaming import jobs
+    from statline.streaming import matches
 
     root = str(tmp_path / "matches")
-    first = jobs.stream_new_matches(spark, sf_small, root)
+    first = matches.stream_new_matches(spark, sf_small, root)
     assert diff_results(first, duck_small, PR.LOADED_BOX_ROWS_SQL) is None
-    again = jobs.stream_new_matches(spark, sf_small, root)
+    again = matches.stream_new_matches(spark, sf_small, root)
     assert again.count() == first.count()

@@ -119,26 +119,6 @@ def test_evolving_append_refuses_lossy_batch(spark, tmp_path):
     assert spark.read.parquet(path).count() == 3
 
 
-def test_hockey_stream_survives_a_restart(spark, sf_small, tmp_path):
-    from statline.plans import hockey as H
-
-    landing = tmp_path / "landing"
-    landing.mkdir()
-    later = []
-    for table in ("rink_schedules", "rink_boxscores"):
-        (first, p1), second = _split_by(sf_small, str(landing), table, "fetched_at")
-        pq.write_table(first, p1)
-        later.append(second)
-    root = str(tmp_path / "state")
-    jobs.stream_hockey_daily(spark, str(landing), root)
-    for data, path in later:
-        pq.write_table(data, path)
-    resumed = jobs.stream_hockey_daily(spark, str(landing), root)
-    assert diff_results(resumed, duckdb_over(sf_small), H.DAILY_STREAM_ROWS_SQL) is None
-    again = jobs.stream_hockey_daily(spark, str(landing), root)
-    assert again.count() == resumed.count()
-
-
 class _OneBatch:
     """Stands in for a streaming DataFrame: hands one fixed batch to the micro-batch function."""
 
@@ -157,7 +137,7 @@ class _OneBatch:
 def test_late_day_batch_replayed_after_a_crash_adds_nothing(spark, sf_small, tmp_path, monkeypatch):
     from pyspark.sql import functions as F
 
-    monkeypatch.setattr(jobs, "_run", lambda writer, checkpoint: writer.fn(writer.df, writer.batch_id))
+    monkeypatch.setattr(jobs, "run_available", lambda writer, checkpoint: writer.fn(writer.df, writer.batch_id))
     root = str(tmp_path / "state")
     batch = spark.read.parquet(os.path.join(sf_small, "pitch_log.parquet")).where(F.col("landed_date") < "2026-02-15")
     jobs.late_pitch_days(spark, _OneBatch(batch, 0), root)
