@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm.arrow import text_slices, utf8
-from statline.session import read_table
+from statline.session import read_table, stage, unstage
 
 #: Terms for groups of people; those of one line can stand for each other.
 IDENTITY_TERMS = (
@@ -80,9 +80,10 @@ def swapped(text: bytes, step: int) -> bytes | None:
 def train(labelled: DataFrame, max_texts: int = 20_000, max_features: int = 3_000, swap_penalty: float = 1.0) -> Model:
     """Fit the model on rows (text, toxic 0 or 1).
 
-    The most telling features come from all rows.  Their weights are fitted
-    on at most ``max_texts`` rows, picked by a hash of the text.  Without
-    rows of both labels, every text gets the share of toxic rows as its score.
+    The model knows the ``max_features`` most telling features among those of
+    3 texts or more, counted over all rows.  Their weights are fitted on at
+    most ``max_texts`` rows, picked by a hash of the text.  Without rows of
+    both labels, every text gets the share of toxic rows as its score.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
     totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
@@ -153,15 +154,27 @@ def score(docs: DataFrame, model: Model, carry: str = "doc_id") -> DataFrame:
     return texts.mapInArrow(of, texts.select("carried").schema.add("score", "double")).withColumnRenamed("carried", carry)
 
 
-def train_on_documents(docs: DataFrame, labels: DataFrame) -> Model:
-    """A model of the labelled documents, but for the fifth that is held out for testing."""
-    training = docs.select("doc_id", "text").where("crc32(cast(doc_id as string)) % 5 <> 0")
-    return train(training.join(labels.where("toxic is not null").select("doc_id", "toxic"), "doc_id"))
+def train_on_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> Model:
+    """A model of labelled documents, but for the fifth that is held out for testing.
+
+    If more than ``max_texts`` documents have a label, a hash of doc_id picks
+    about that many.  They are picked among the labels alone, so that the
+    documents are read where they lie and only picked texts move.  A doc_id
+    labelled more than once counts as toxic if one of its labels says so.
+    """
+    known = labels.where("toxic in (0, 1) and crc32(cast(doc_id as string)) % 5 <> 0").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = max_texts / max(known.count(), 1)
+    picked = known if share >= 1 else known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    picked = F.broadcast(picked.limit(2 * max_texts))  # twice what is expected at most
+    texts = stage(spark, docs.select("doc_id", "text").join(picked, "doc_id").select("text", "toxic"), "labelled-texts")
+    model = train(texts, max_texts=2 * max_texts)
+    unstage(spark, texts)
+    return model
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of all documents, as learned from their labels."""
     docs = read_table(spark, base_dir, "documents")
-    scores = score(docs, train_on_documents(docs, read_table(spark, base_dir, "labels")))
+    scores = score(docs, train_on_documents(spark, docs, read_table(spark, base_dir, "labels")))
     return scores.select("doc_id", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0).alias("held_out"),
                          "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
