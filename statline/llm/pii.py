@@ -81,26 +81,29 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
     """The replacement for one match of ``ANY`` but persons: the same for the same value, key and attempt.
 
     The names of secrets, country codes and the form of a mail address stay.
-    A card number that passes the Luhn check gets one that does.
+    A card number that passes the Luhn check gets one that does.  From the
+    third attempt on, each adds a digit, so there are always values left, even
+    if a text holds all those of one form.
     """
     seeded = lambda part: F.sha2(F.concat_ws("\n", F.lit(key), part, attempt.cast("string")), 256)
     seed = seeded(value)
     kept = lambda pattern: F.regexp_extract(value, pattern, 0)
     rest = lambda pattern: F.regexp_replace(value, pattern, "")
 
-    address = F.concat(_same_shape(F.substring_index(value, "@", 1), seed), F.lit("@"), F.lit("mail"), _drawn(seeded(F.substring_index(value, "@", -1)), 0, 1000000).cast("string"), F.lit(".example.com"))
+    longer = F.when(attempt > 1, _same_shape(F.repeat(F.lit("0"), attempt - 1), F.sha2(F.concat(seed, F.lit("+")), 256))).otherwise("")
+    address = F.concat(_same_shape(F.substring_index(value, "@", 1), seed), longer, F.lit("@"), F.lit("mail"), _drawn(seeded(F.substring_index(value, "@", -1)), 0, 1000000).cast("string"), F.lit(".example.com"))
     octets = F.array_join(F.transform(F.split(value, r"\."), lambda _, i: (_drawn(seed, i, 254) + 1).cast("string")), ".")
     digits = _same_shape(value, seed)
     body = digits.substr(F.lit(1), F.length(digits) - 1)
     checked = F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(body, d.cast("string"))),
                        lambda x: F.call_function("luhn_check", F.regexp_replace(x, "[ -]", "")))[0]
     return (F.when(value.contains("@") & value.rlike(f"^(?:{PATTERNS['email']})$"), address)
-            .when(value.rlike("^" + _SECRET), F.concat(kept("^" + _SECRET), _same_shape(rest("^" + _SECRET), seed)))
+            .when(value.rlike("^" + _SECRET), F.concat(kept("^" + _SECRET), _same_shape(rest("^" + _SECRET), seed), longer))
             .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _same_shape(value.substr(5, 100), seed)))
             .when(value.rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"), octets)
-            .when(value.startswith("+"), F.concat(kept(r"^\+\d{1,3}"), _same_shape(rest(r"^\+\d{1,3}"), seed)))
+            .when(value.startswith("+"), F.concat(kept(r"^\+\d{1,3}"), _same_shape(rest(r"^\+\d{1,3}"), seed), longer))
             .when(value.rlike(r"^\d[\d -]{12,}$") & F.call_function("luhn_check", F.regexp_replace(value, "[ -]", "")), checked)
-            .otherwise(digits))
+            .otherwise(F.concat(digits, longer)))
 
 
 def _all_different(spark: SparkSession, values: DataFrame, draw: Column) -> DataFrame:
@@ -171,7 +174,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
         attempts = (docs.select("doc_id", F.explode(F.array_distinct(matches)).alias("value")).join(again, "value")
                     .groupBy(F.col("doc_id").alias("attempts_of")).agg(F.map_from_entries(F.collect_set(F.struct("value", "attempt"))).alias("attempts_by_value")))
         attempt = lambda value: F.coalesce(F.col("attempts_by_value")[value], F.lit(0))
-        rows = docs.join(attempts, F.col("doc_id") == F.col("attempts_of"), "left")
+        rows = docs.join(attempts, docs["doc_id"].eqNullSafe(F.col("attempts_of")), "left")
     found, pattern = F.col("surrogates_of_names"), F.lit(ANY)
     if names.isEmpty():
         rows = rows.withColumn("surrogates_of_names", F.lit(None).cast("map<string, string>"))
