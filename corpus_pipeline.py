@@ -16,7 +16,7 @@ def _whole_rows(docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are toxic with a probability of one half or more."""
-    model = toxicity.train_on_documents(docs, read_table(spark, sf_dir, "labels"))
+    model = toxicity.train_on_documents(spark, docs, read_table(spark, sf_dir, "labels"))
     return toxicity.score(_whole_rows(docs), model, carry="row").where("score < 0.5").select("row.*")
 
 
