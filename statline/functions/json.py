@@ -21,6 +21,15 @@ def is_json_object(payload: Column) -> Column:
     return F.coalesce(F.json_object_keys(payload).isNotNull() & alone & followed, F.lit(False))
 
 
+#: What lies between two numbers of a JSON text, whole strings included, and the next number.
+_NEXT_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(payload: Column) -> Column:
+    """A JSON text with all its numbers in quotes, so that reading them as text gives them as written (``1.10``, ``1e3``)."""
+    return F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')
+
+
 def variant_text(v: Column) -> Column:
     """A VARIANT scalar as text; numbers become plain digits (``12.0`` gives ``12``)."""
     kind = F.schema_of_variant(v)

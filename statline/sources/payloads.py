@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.functions.json import is_json_object
+from statline.functions.json import is_json_object, numbers_as_text
 from statline.session import read_table
 
 _HOCKEY_PLAYER = (
@@ -57,19 +57,24 @@ SCHEMAS = {
 }
 
 RESPONSE_TABLES = tuple(SCHEMAS)
+#: Tables with open statistics, whose numbers are kept as they are written.
+NUMBERS_AS_WRITTEN = {"stat_payloads"}
 
 
-def parse_payloads(df: DataFrame, schema: str) -> DataFrame:
-    """Add ``valid`` and ``doc``: the parsed payload, NULL when it is not a JSON object."""
+def parse_payloads(df: DataFrame, schema: str, as_written: bool = False) -> DataFrame:
+    """Add ``valid`` and ``doc``: the parsed payload, NULL when it is not a JSON object.
+
+    With ``as_written``, fields declared as text keep the digits of numbers.
+    """
     valid = is_json_object(F.col("payload"))
     return df.withColumn("valid", valid).withColumn(
-        "doc", F.when(F.col("valid"), F.from_json(F.col("payload"), schema))
+        "doc", F.when(F.col("valid"), F.from_json(numbers_as_text(F.col("payload")) if as_written else F.col("payload"), schema))
     )
 
 
 def landed(spark: SparkSession, base_dir: str, table: str, valid_only: bool = True) -> DataFrame:
     """A landed response table with its payload parsed; the raw text is dropped."""
-    df = parse_payloads(read_table(spark, base_dir, table), SCHEMAS[table]).drop("payload")
+    df = parse_payloads(read_table(spark, base_dir, table), SCHEMAS[table], table in NUMBERS_AS_WRITTEN).drop("payload")
     return df.where("valid") if valid_only else df
 
 
