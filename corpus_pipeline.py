@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.llm import decontamination, pii, sentencepiece_codec, simhash, toxicity
-from statline.session import read_table, stage
+from statline.session import read_table, stage, unstage
 
 
 def _whole_rows(docs: DataFrame) -> DataFrame:
@@ -63,6 +63,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents; each is written to the checkpoint folder and read by the next."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, apply in STAGES[:-1]:
-        docs = stage(spark, apply(spark, docs, sf_dir), name.replace(" ", "-"))
+    for i, (name, apply) in enumerate(STAGES[:-1]):
+        kept = stage(spark, apply(spark, docs, sf_dir), name.replace(" ", "-"))
+        if i:
+            unstage(spark, docs)  # nothing reads the stage before again
+        docs = kept
     return STAGES[-1][1](spark, docs, sf_dir)
