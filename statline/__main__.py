@@ -14,13 +14,13 @@ import sys
 from pyspark.sql import SparkSession
 
 from statline import streaming
-from statline.plans import college, games, hockey, pitches, pro, runs, snapshots
+from statline.plans import college, daily, games, hockey, pitches, pro, runs, snapshots, standings
 
 
 def jobs() -> dict:
     """Every public job that runs with just ``(spark, base_dir)``, by name."""
     found = {}
-    for module in (pitches, games, hockey, college, pro, snapshots, runs, streaming):
+    for module in (pitches, games, hockey, college, pro, snapshots, runs, daily, standings, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters.values())
             takes_folder = [p.name for p in params[:2]] == ["spark", "base_dir"]
