@@ -160,7 +160,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     size, that add to one another's findings.
     """
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").cast("string").alias("text")).where("text is not null").distinct()
-    words = items.agg(F.sum(F.size(F.split("text", "[^0-9A-Za-z]+")).cast("long"))).first()[0] or 0
+    words = items.agg(F.sum(F.size(F.split("text", r"[\x00-/:-@\[-`{-\x7F]+")).cast("long"))).first()[0] or 0
     blocks = words // BLOCK_WORDS + 1
     found = docs.select(F.col(carry).alias("carried"), F.col("text").cast("string").alias("text"), F.lit(0).cast("long").alias("n_words"),
                         F.lit(0).cast("long").alias("n_hit"), F.lit(None).cast("binary").alias("hit"), F.lit(None).cast("array<string>").alias("items"))

@@ -67,3 +67,14 @@ def test_empty_tables(spark):
     docs, items = rows(3)
     check(spark, docs, [])
     check(spark, [], items)
+
+
+def test_a_large_benchmark_in_another_script_is_split(spark, monkeypatch):
+    sizes, matcher = [], decontamination.Matcher
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 100)
+    monkeypatch.setattr(decontamination, "Matcher", lambda items, window: sizes.append(len(items)) or matcher(items, window))
+    items = [(i, " ".join(f"слово{i}ю{j}" for j in range(25))) for i in range(10)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_benchmark_passages(table.withColumnRenamed("item_id", "doc_id"), table).collect()
+    assert len(sizes) == 3 and sum(sizes) == 10
+    assert all((r.n_words, r.n_hit, r["items"]) == (25, 25, [str(r.doc_id)]) for r in found)
