@@ -13,22 +13,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|svg)\b.*?</\1\s*>|<(?:script|style|template)\b[^>]*>.*\Z", re.S | re.I)
+#: What opens a part of a page that isn't shown, and what closes it.
+_OPENING = re.compile(r"<!--|<(script|style|noscript|template|svg)\b", re.I)
+_CLOSINGS = {None: re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "noscript", "template", "svg")}}
+#: Elements that hide the rest of the page if they are never closed.
+_HIDE_THE_REST = ("script", "style", "template")
 _BREAKS = re.compile(r"<(?:/?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre|title|head|body)|br|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[a-zA-Z/!?][^>]*>")
 _BLANKS = re.compile(r"[ \t\r\f\v\xa0]+")
 _LINES = re.compile(r" ?\n[\s]*")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.S | re.I)
+_TITLE = re.compile(r"<title[^>]*>", re.I)
+_TITLE_END = re.compile(r"</title", re.I)
 _CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 SCHEMA = "source_id string, warc_type string, record_id string, refers_to string, target_uri string, content string, block_digest string, record binary"
 
 
+def shown(page: str) -> str:
+    """A page without comments, scripts, styles and the like.
+
+    Each closing tag is looked for once, so the time grows with the length
+    of the page, however many parts are left open.
+    """
+    parts, start, at, last_tag_end = [], 0, 0, page.rfind(">")
+    closings = {}
+    while opening := _OPENING.search(page, at):
+        name, at = opening[1] and opening[1].lower(), opening.end()
+        if name not in closings or closings[name] and closings[name].start() < at:
+            closings[name] = _CLOSINGS[name].search(page, at)
+        if closings[name]:
+            end = closings[name].end()
+        elif name in _HIDE_THE_REST and at <= last_tag_end:
+            end = len(page)
+        else:
+            continue
+        parts.append(page[start : opening.start()])
+        start = at = end
+    return " ".join([*parts, page[start:]])
+
+
+def _replace_tags(tags: re.Pattern, by: str, text: str) -> str:
+    """Replace tags; what follows the last ``>`` can't hold one and isn't searched."""
+    end = text.rfind(">") + 1
+    return tags.sub(by, text[:end]) + text[end:]
+
+
 def plain_text(page: str) -> str:
     """What a page shows, one line for each block; scripts, styles and comments are left out."""
-    text = _TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _replace_tags(_TAG, "", _replace_tags(_BREAKS, "\n", shown(page)))
     return _LINES.sub("\n", _BLANKS.sub(" ", html.unescape(text))).strip()
 
 
+def page_title(page: str) -> str | None:
+    """The text of a page's first title, on one line; None without a closed one."""
+    start = _TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and _TITLE_END.search(page, start.end())
+    return plain_text(page[start.end() : end.start()]).replace("\n", " ") if end else None
+
+
 def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -65,11 +106,11 @@ def derivatives(record: bytes) -> list[tuple]:
         page = payload.decode("utf-8", "replace")
     is_html = "html" in content_type.lower() or not content_type
     text = plain_text(page) if is_html else page if content_type.lower().startswith("text/") else ""
-    title = _TITLE.search(page) if is_html else None
+    title = page_title(page) if is_html else None
     ids = {kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, source + kind)}>" for kind in ("metadata", "conversion")}
     described = [("http-status", status), *((f"http-{name.lower()}", value) for name, value in source_headers),
                  ("source-payload-digest", named.get("warc-payload-digest") or digest(payload)), ("source-block-digest", named.get("warc-block-digest") or digest(block)),
-                 ("conversion-record", ids["conversion"]), *([("title", plain_text(title[1]).replace("\n", " "))] if title else [])]
+                 ("conversion-record", ids["conversion"]), *([("title", title)] if title is not None else [])]
     contents = {"metadata": ("application/warc-fields", "".join(f"{name}: {value}\r\n" for name, value in described)), "conversion": ("text/plain; charset=utf-8", text)}
     rows = []
     for kind, (content_type, content) in contents.items():

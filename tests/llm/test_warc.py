@@ -1,5 +1,8 @@
 """Derived records link back to their response and can be read again."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from statline.llm import warc
@@ -34,3 +37,20 @@ def test_records_are_linked_and_keep_headers_and_digests(spark):
 
 def test_an_empty_table(spark):
     assert warc.build_derivatives(spark.createDataFrame([], "record binary")).count() == 0
+
+
+@pytest.mark.parametrize("page, text", [
+    ("a<!-- b", "a<!-- b"), ("a<!-- <b> -->c", "a c"), ("a<script>b", "a"), ("a<script b", "a<script b"), ("a<svg>b", "ab"),
+    ("a<SVG>b</svg >c<svg>d</Svg>e<svg>f", "a c ef"), ("a<style>b</script>c</style>d", "a d"), ("a<svg><!-- </svg> --> b", "a --> b"),
+])
+def test_parts_that_are_not_shown(page, text):
+    assert warc.plain_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<svg>", "<!--", "<title>", "<title", "<a", "<p", "<noscript", "<a <br>", "</svg "])
+def test_a_long_page_of_open_tags_takes_little_time(piece):
+    page = piece * (1_000_000 // len(piece))
+    start = time.process_time()
+    warc.plain_text(page)
+    warc.page_title(page)
+    assert time.process_time() - start < 3
