@@ -54,6 +54,8 @@ BLOCK = 2048
 ORDER_SLOT_BITS, ORDER_CONTEXTS, GROUP_BITS = 20, 3, 16
 #: Words in their places coded at once, unless a single text has more.
 ORDER_BLOCK = 1 << 15
+#: Slots of a table that a task sends at once.
+SLOTS_SENT = 1 << 17
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
@@ -177,6 +179,7 @@ def learn_weights(blocks: Iterator[tuple[_Bits, np.ndarray]], tables: np.ndarray
     # what the tables would say had the symbol, whose bit is 0 or 1, not been seen itself
     without = [_predictions(np.maximum(tables[0] - (1 - bit), 0), np.maximum(tables[1] - bit, 0), contexts) for bit in np.float32([0, 1])]
     inputs_without, gates_without = (np.concatenate(found) for found in zip(*without))
+    del without
     for coded, times in blocks:
         shares = np.sqrt(times)
         for places, bit, slots in coded.bits():
@@ -295,8 +298,9 @@ def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broa
             for places, bit, slots in coded.bits():
                 np.add.at(tables, (slots + bit * size).ravel(), np.tile(times[places], contexts))
         zeros, ones = tables.reshape(2, size)
-        slot = np.flatnonzero(zeros + ones)
-        yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(zeros[slot].astype(np.float32)), pa.array(ones[slot].astype(np.float32))], ["slot", "zeros", "ones"])
+        for first in range(0, size, SLOTS_SENT):
+            slot = first + np.flatnonzero(zeros[first : first + SLOTS_SENT] + ones[first : first + SLOTS_SENT])
+            yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(zeros[slot].astype(np.float32)), pa.array(ones[slot].astype(np.float32))], ["slot", "zeros", "ones"])
 
     sums = rows.mapInArrow(count, "slot int, zeros float, ones float").groupBy("slot").agg(
         F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
@@ -367,17 +371,22 @@ def _spans(starts: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """(where each text's words start, and the last ones' end; each word's number; the distinct words)."""
-    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts.combine_chunks(), "")))
-    starts, coded = found.offsets.to_numpy().astype(np.int64), found.flatten().dictionary_encode()
-    numbers, words = coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.cast(pa.binary())
-    blank = words.index(b"").as_py()  # left by white space at either end of a text
-    if blank >= 0:
-        real = numbers != blank
-        starts = np.append(0, np.cumsum(real))[starts - starts[0]]
-        numbers = numbers[real]
-        numbers, words = numbers - (numbers > blank), pa.concat_arrays([words[:blank], words[blank + 1 :]])
-    return starts, numbers.astype(np.int64), words
+    """(where each text's words start, and the last ones' end; each word's number; the distinct words).
+
+    Texts are split a few megabytes at a time, as their separate words take many times the room of their numbers.
+    """
+    counts, coded = [np.zeros(1, np.int64)], [pa.array([], pa.string()).dictionary_encode()]
+    for part in text_slices(pa.table({"text": texts}).to_batches()):
+        found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
+        words = found.flatten()
+        real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves blanks
+        before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
+        offsets = found.offsets.to_numpy()
+        counts.append(np.diff(before[offsets - offsets[0]]))
+        coded.append(words.filter(real).dictionary_encode())
+    coded = pa.chunked_array(coded).unify_dictionaries()
+    numbers = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks])
+    return np.cumsum(np.concatenate(counts)), numbers, coded.chunk(0).dictionary.cast(pa.binary())
 
 
 def _vocabulary(bucket: pa.Table) -> pa.Table:
@@ -436,7 +445,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
             in_group = np.insert(n[block], stops, ends) / np.maximum(group_tokens[coded.groups], 1)
             costs = with_spelling(np.exp(mixer.logs(coded)) * in_group, np.insert(cost[block], stops, end_cost), tokens, once)
             for i in range(low, high):
-                at, first = numbers[starts[i] : starts[i + 1]], starts[i] - starts[low] + i - low
+                at, first = numbers[starts[i] : starts[i + 1]].astype(np.int64), starts[i] - starts[low] + i - low
                 mixed = with_repeats(at, costs[first : first + len(at)]) + float(costs[first + len(at)])
                 rows.append((len(at) + 1, int((n[at] > 0).sum()) + (ends > 0), tokens, float(base[at].sum()) + base_end, mixed,
                              -mixed * math.log2(10) / sizes[i] if sizes[i] else None))
