@@ -38,6 +38,8 @@ _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 #: Rounds in which pairs get names; more rounds make longer symbols, of which fewer fit in a window.
 ROUNDS = 4
 _MAX_CACHED_WORDS = 400_000
+#: Rows that share a doc_id count their words from multiples of 2 ** ROW_SHIFT, which no text reaches.
+ROW_SHIFT = 31
 
 
 class _WordNames(dict):
@@ -162,6 +164,12 @@ def _once_each(keys: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndar
     return first, repeated
 
 
+def _of_row(places: pa.ListScalar, nth: int, bits: int) -> np.ndarray:
+    """Those places of a doc_id, which are followed by ``bits`` further bits, that lie in its nth row, counted from that row's start."""
+    places = places.values.to_numpy(zero_copy_only=False)
+    return places[places >> (ROW_SHIFT + bits) == nth] & ((1 << (ROW_SHIFT + bits)) - 1)
+
+
 def _symbol_rows(window: int):
     """Rows (symbol, doc_id, span): the windows (first << 6 | number << 1 | known) that one symbol represents.
 
@@ -182,7 +190,7 @@ def _symbol_rows(window: int):
             n = np.diff(np.append(at, len(starts)))
             doc = np.searchsorted(offsets, starts[at], "right") - 1
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)[doc]
-            start = starts[at] - offsets[doc]
+            start = starts[at] - offsets[doc] + (batch.column("nth").to_numpy().astype(np.int64) << ROW_SHIFT)[doc]
             first, repeated = _once_each(name[at], np.arange(len(at)))
             key = np.where(first, name[at], _mixed(ids.view(np.uint64) + start.astype(np.uint64) * np.uint64(_MIX[1]), 7))
             span = start << 6 | n << 1 | repeated
@@ -201,12 +209,14 @@ def _window_rows(window: int):
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            columns = [batch.column(c) for c in ("doc_id", "text", "ranges")]
+            columns = [batch.column(c) for c in ("doc_id", "nth", "text", "ranges")]
             keys, ids, at = [], [], []
-            for doc_id, text, ranges in zip(columns[0].to_pylist(), utf8(columns[1]), columns[2]):
+            for doc_id, nth, text, ranges in zip(columns[0].to_pylist(), columns[1].to_pylist(), utf8(columns[2]), columns[3]):
                 if not ranges.is_valid or doc_id is None:
                     continue
-                spans = ranges.values.to_numpy(zero_copy_only=False)
+                spans = _of_row(ranges, nth, 6)
+                if not len(spans):
+                    continue
                 first, n = spans >> 6, spans >> 1 & 31
                 starts = np.repeat(first - np.append(0, np.cumsum(n)[:-1]), n) + np.arange(n.sum())
                 names = word_names(text)
@@ -217,7 +227,7 @@ def _window_rows(window: int):
                     hashes[:, 1] += (word ^ (word >> np.uint64(31))) * powers[1][k]
                 keys.append(hashes)
                 ids.append(np.full(len(starts), doc_id, np.int64))
-                at.append(starts)
+                at.append(starts + (nth << ROW_SHIFT))
             if not keys:
                 continue
             key, doc, start = np.concatenate(keys), np.concatenate(ids), np.concatenate(at)
@@ -238,13 +248,14 @@ def _kept_rows(window: int):
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             total, removed, kept = [], [], []
-            for text, starts, copy in zip(utf8(batch.column("text")), batch.column("starts"), batch.column("copy").to_pylist()):
+            columns = [batch.column(c) for c in ("nth", "starts", "copies")]
+            for text, nth, starts, copies in zip(utf8(batch.column("text")), columns[0].to_pylist(), columns[1], columns[2].to_pylist()):
                 words = text.split()
                 total.append(len(words))
-                if copy and len(words) >= window:
+                if copies and nth in copies and len(words) >= window:
                     words = []
                 elif starts.is_valid:
-                    at = starts.values.to_numpy(zero_copy_only=False)
+                    at = _of_row(starts, nth, 0)
                     change = np.bincount(at, minlength=len(words) + 1) - np.bincount(at + window, minlength=len(words) + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(change)[:-1] == 0).tolist()]
                 removed.append(total[-1] - len(words))
@@ -262,17 +273,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     same text.  Windows are judged on the texts as given, not on what is left
     of them.  Returns doc_id, n_words, n_removed and kept (the remaining
     words joined by single spaces) for every row.  Words are runs of anything
-    but ASCII white space.  A null text has no words.  doc_ids should be
-    distinct; a row with a null doc_id keeps all its words, and no other row
-    loses any because of it.
+    but ASCII white space.  A null text has no words.  Rows that share a
+    doc_id follow each other in the order of their texts' MD5, so of repeated
+    rows one keeps its words.  A row with a null doc_id keeps all its words,
+    and no other row loses any because of it.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).repartition("doc_id")
-    digests = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.md5(F.col("text").cast("binary")).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and digest is not null")
-    copies = digests.join(first, "digest").where("doc_id > first_id").select("doc_id", F.lit(True).alias("copy")).distinct()
-
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    digest = F.md5(F.coalesce("text", F.lit("")).cast("binary"))
+    in_id = Window.partitionBy("doc_id").orderBy("digest")
+    nth = (F.row_number().over(in_id) - 1).alias("nth")
     # All three joins read the texts in the same form, so Spark shuffles these once.
-    originals = texts.join(copies, "doc_id", "left").where("copy is null").select("doc_id", "text")
+    texts = rows.repartition("doc_id").withColumn("digest", digest).select("doc_id", "text", nth)
+    digests = rows.where("doc_id is not null").select("doc_id", digest.alias("digest")).select(
+        "doc_id", "digest", nth, F.coalesce(F.lag("digest").over(in_id) == F.col("digest"), F.lit(False)).alias("again"))
+    first = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    copies = digests.join(first, "digest").where("doc_id > first_id or again").groupBy("doc_id").agg(F.collect_list("nth").alias("copies"))
+
+    originals = texts.join(copies, "doc_id", "left").where("copies is null or not array_contains(copies, nth)").select("doc_id", "nth", "text")
     symbols = originals.mapInArrow(_symbol_rows(window), "symbol long, doc_id long, span long")
     by_symbol = Window.partitionBy("symbol").orderBy("doc_id", "span")
     ranges = (symbols.withColumn("others", F.lag("span").over(by_symbol).isNotNull() | F.lead("span").over(by_symbol).isNotNull())
@@ -281,7 +298,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     windows = texts.join(ranges, "doc_id", "left").mapInArrow(_window_rows(window), "high long, low long, doc_id long, place long")
     by_hash = Window.partitionBy("high", "low").orderBy("doc_id", "place")
     later = (windows.withColumn("nth", F.row_number().over(by_hash)).where("place % 2 = 1 or nth > 1")
-             .groupBy("doc_id").agg(F.collect_list(F.shiftright("place", 1).cast("int")).alias("starts")))
+             .groupBy("doc_id").agg(F.collect_list(F.shiftright("place", 1)).alias("starts")))
     return texts.join(later, "doc_id", "left").join(copies, "doc_id", "left").mapInArrow(
         _kept_rows(window), "doc_id long, n_words long, n_removed long, kept string")
 

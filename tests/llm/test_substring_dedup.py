@@ -1,5 +1,6 @@
 """Removal of repeated passages against a brute-force search of every window."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -11,7 +12,7 @@ from statline.llm import substring_dedup
 
 def brute(rows, window):
     seen, result = set(), {}
-    for doc_id, text in sorted(rows):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0], hashlib.md5((row[1] or "").encode()).hexdigest())):
         words = (text or "").encode().split()
         gone = set()
         for i in range(len(words) - window + 1):
@@ -19,8 +20,8 @@ def brute(rows, window):
             if key in seen:
                 gone |= set(range(i, i + window))
             seen.add(key)
-        result[doc_id] = (len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode())
-    return result
+        result.setdefault(doc_id, []).append((len(words), len(gone), b" ".join(w for i, w in enumerate(words) if i not in gone).decode()))
+    return {doc_id: sorted(found) for doc_id, found in result.items()}
 
 
 def odd_texts(seed):
@@ -43,8 +44,22 @@ def test_removes_what_brute_force_removes(spark, seed):
     ids = random.Random(seed).sample(range(-50, 1000), len(texts))
     rows = list(zip(ids, texts))
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("start", F.lit(0)).repartition(5)
-    got = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in substring_dedup.remove_repeated_passages(docs).collect()}
-    assert got == brute(rows, 20)
+    assert removed(docs) == brute(rows, 20)
+
+
+def removed(docs):
+    got = {}
+    for r in substring_dedup.remove_repeated_passages(docs).collect():
+        got.setdefault(r.doc_id, []).append((r.n_words, r.n_removed, r.kept))
+    return {doc_id: sorted(found) for doc_id, found in got.items()}
+
+
+def test_repeated_rows_and_ids(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    assert removed(spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")) == {1: [(30, 0, text), (30, 30, "")]}
+    texts = odd_texts(3)
+    rows = [(random.Random(i).randrange(12), text) for i, text in enumerate(texts + texts[::4])]
+    assert removed(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)) == brute(rows, 20)
 
 
 def test_equal_windows_get_equal_symbols():
