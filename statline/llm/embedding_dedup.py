@@ -38,13 +38,12 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30) -> np.ndarray:
     return directions @ rotation
 
 
-def _unit(vectors: DataFrame, carry: list[str]) -> DataFrame:
-    """Rows whose vector can be compared, with its direction in double precision."""
+def _unit() -> Column:
+    """A vector's direction in double precision; null if it can't be compared."""
     values = F.transform("embedding", lambda x: x.cast("double"))
-    finite = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))
-    return (vectors.where("label is not null and embedding is not null").withColumn("values", values).where(finite)
-            .withColumn("length", length).where("length > 0").select(*carry, F.transform("values", lambda x: x / F.col("length")).alias("unit")))
+    finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
+    return F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & (length > 0), F.transform(values, lambda x: x / length))
 
 
 def _codes(projection: np.ndarray):
@@ -92,32 +91,39 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, least_cosine: float
     Returns for every row: vec_id, n_links (vectors linked with it directly),
     component_id (the smallest vec_id it is linked with through others,
     itself included) and kept (whether that is its own).  Rows with a null
-    label, or whose vector is null, zero or has a null or non-finite value,
-    link with nothing.  The rotation is learned from at most ``sample_rows``
-    vectors, picked by a hash; all vectors are indexed.  Equal vectors are
-    one node, so a group of copies costs no links.  vec_ids should be distinct.
+    vec_id or label, or whose vector is null, zero or has a null or
+    non-finite value, link with nothing.  Rows that share a vec_id are
+    vectors of their own.  The rotation is learned from at most
+    ``sample_rows`` vectors, picked by a hash; all vectors are indexed.
+    Equal vectors are one node, so a group of copies costs no links.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    usable = stage(spark, _unit(rows, ["vec_id", "label"]), "vectors")
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_rows).select("unit").toArrow()["unit"].to_pylist()
+    rows = stage(spark, rows.select("vec_id", "label", _unit().alias("unit")), "vectors")
+    usable, alone = rows.where("unit is not null"), rows.where("unit is null").select(
+        "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    # a hash picks a few more than needed, so that no task gets many more to sort
+    share = min(1.0, 1.2 * sample_rows / max(usable.count(), 1))
+    picked = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 40))
+    sample = usable.where(picked <= int(share * (1 << 40))).orderBy(picked, "vec_id").limit(sample_rows).select("unit").toArrow()["unit"].to_pylist()
     if not sample:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+        return alone
     size = max(map(len, sample))
     projection = learn_rotation(np.array([unit + [0.0] * (size - len(unit)) for unit in sample]))
-    groups = usable.groupBy("label", "unit").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = stage(spark, groups.mapInArrow(_codes(projection), groups.select("*").schema.add("code", "long")), "codes")
+    groups = usable.groupBy("label", "unit").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+    coded = groups.mapInArrow(_codes(projection), groups.select("*").schema.add("code", "long"))
+    nodes = stage(spark, coded.withColumn("node", F.monotonically_increasing_id()), "codes")  # written, so the numbers stay
     links = stage(spark, near_links(spark, nodes, least_cosine), "links")
-    members = connected_components(spark, links)
+    members = connected_components(spark, links).join(nodes.select("node", "first_id"), "node")
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    members = members.join(smallest, "component").select("node", "component_id")
 
     both = links.union(links.select("b", "a"))
     copies = nodes.select(F.col("node").alias("b"), "copies")
     linked = both.join(copies, "b").groupBy(F.col("a").alias("node")).agg(F.sum("copies").alias("others"))
     found = (nodes.join(linked, "node", "left").join(members, "node", "left")
-             .select("label", "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "node").alias("component_id")))
-    judged = usable.join(found, ["label", "unit"]).select("vec_id", "n_links", "component_id")
-    return rows.select("vec_id").join(judged, "vec_id", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"),
-        (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
+             .select("label", "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id")))
+    judged = usable.join(found, ["label", "unit"]).select("vec_id", "n_links", "component_id", (F.col("component_id") == F.col("vec_id")).alias("kept"))
+    return judged.union(alone)
 
 
 def embedding_groups(spark: SparkSession, base_dir: str) -> DataFrame:
