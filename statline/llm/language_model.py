@@ -28,6 +28,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -288,6 +289,18 @@ def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(group.astype(np.int32)), pa.array(counts[group].astype(np.int64))], ["group", "n"])
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Let the jobs inside send texts to Python in small batches, each of which is held several times on its way."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broadcast, np.ndarray]:
     """(tables, weights) learned from all rows, which ``blocks`` turns into symbols and how often each occurs."""
     size = contexts << slot_bits
@@ -419,7 +432,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     seen = known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0"))
     tables, weights, code = fit_spelling(seen)
     training_texts = docs.where(training).select(F.col("text").cast("string").alias("text"))
-    order_tables, order_weights, group_code, group_tokens = fit_order(training_texts, seen)
+    with _small_batches(spark):
+        order_tables, order_weights, group_code, group_tokens = fit_order(training_texts, seen)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         speller = Speller(tables.value, weights, code)
