@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators import loads
-from statline.session import GROWING_TABLES, new_run_dir, stage
+from statline.session import GROWING_TABLES, new_run_dir, partition_values, stage
 
 
 def landing_pattern(base_dir: str, table: str) -> str:
@@ -112,34 +112,54 @@ def stream_late_pitch_days(spark: SparkSession, base_dir: str, root: str | None
 
 # ---- failure counts ----------------------------------------------------------------
 
-def failure_counts(spark: SparkSession, source: DataFrame, root: str, period: str = "5 minutes") -> None:
-    """Distinct failed executions per job in tumbling periods, kept in streaming state.
+FAILURES = "job_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, execution_id STRING, day INT, batch BIGINT"
+PERIOD_COUNTS = "job_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, failures BIGINT"
 
-    No watermark: a late line still counts.  Per period the state holds
-    the set of failed execution ids, so a line delivered twice counts once
-    and the state grows with failures per period, not with all lines.
-    Each trigger rewrites ``<root>/failures`` with the complete counts.
-    """
-    agg = (
-        source.where(F.col("result") == "failed")
-        .groupBy("job_name", F.window(F.col("ts").cast("timestamp"), period).alias("w"))
-        .agg(F.collect_set("execution_id").alias("ids"))
-    )
 
+def failure_counts(spark: SparkSession, source: DataFrame, root: str, period: str = "5 minutes") -> None:
+    """Distinct failed executions per job in tumbling periods, however late their lines arrive.
+
+    What is known of each period lies in tables beside the stream's
+    checkpoint, not in streaming state, so nothing has to expire and the
+    memory needed doesn't grow with the stream.  ``<root>/failed`` keeps each
+    failed execution once, by the day of its period (counted from 1970, UTC);
+    a micro-batch reads only the days that its own failures fall on.
+    ``<root>/counts`` gets the failures that each micro-batch adds, for the
+    periods that it changes.  Both have a folder per batch, overwritten, so
+    a batch replayed after a crash counts nothing twice.  Failures without an
+    execution id or a time aren't counted.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "job_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-            F.size("ids").cast("bigint").alias("failures"))
-        out.write.mode("overwrite").parquet(f"{root}/failures")
+        failed = (
+            batch.where((F.col("result") == "failed") & F.col("execution_id").isNotNull())
+            .select("job_name", F.window(F.col("ts").cast("timestamp"), period).alias("w"), F.col("execution_id").cast("string"))
+            .select("job_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "execution_id")
+            .withColumn("day", F.floor(F.unix_seconds("window_start") / 86400).cast("int"))
+            .distinct().persist()
+        )
+        days = [row["day"] for row in failed.select("day").distinct().collect()]  # one number per day
+        if not days:
+            return
+        new = failed
+        if set(map(str, days)) & set(partition_values(spark, f"{root}/failed", "day")):
+            known = spark.read.schema(FAILURES).parquet(f"{root}/failed").where(F.col("day").isin(days) & (F.col("batch") < batch_id))
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"known.{c}")) for c in ("day", "job_name", "window_start", "execution_id")]
+            new = failed.alias("new").join(known.alias("known"), same, "left_anti")
+        (new.withColumn("batch", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch").parquet(f"{root}/failed"))
+        failed.unpersist()
+        added = spark.read.schema(FAILURES).parquet(f"{root}/failed").where(F.col("day").isin(days) & (F.col("batch") == batch_id))
+        (added.groupBy("job_name", "window_start", "window_end").agg(F.count("*").alias("failures"))
+         .write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}"))
 
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(process), f"{root}/_checkpoint")
+    run_available(source.writeStream.foreachBatch(process), f"{root}/_checkpoint")
 
 
 def stream_failure_counts(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Failed attempts per job and five-minute period from the run log read as a stream."""
     root = root or new_run_dir(spark, "failures")
     failure_counts(spark, file_stream(spark, base_dir, "job_runs"), root)
-    schema = "job_name STRING, window_start TIMESTAMP, window_end TIMESTAMP, failures BIGINT"
-    if loads.read_existing(spark, f"{root}/failures") is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/failures").where("failures > 0")
+    if not partition_values(spark, f"{root}/counts", "batch"):
+        return spark.createDataFrame([], PERIOD_COUNTS)
+    added = spark.read.schema(PERIOD_COUNTS).parquet(f"{root}/counts")
+    return added.groupBy("job_name", "window_start", "window_end").agg(F.sum("failures").alias("failures"))

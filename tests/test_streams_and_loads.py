@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 import pytest
@@ -38,6 +40,24 @@ def test_failure_counts_survive_a_restart(spark, sf_small, tmp_path):
     assert diff_results(resumed, duckdb_over(sf_small), R.FIVE_MINUTE_FAILURES_SQL) is None
 
 
+def test_a_late_failure_counts_and_changes_only_its_period(spark, tmp_path):
+    """Run-log lines made up for the test: the second landing repeats one and brings one two months late."""
+    landing, root = tmp_path / "landing", str(tmp_path / "state")
+    landing.mkdir()
+
+    def land(name, lines):
+        rows = [{"job_name": job, "ts": dt.datetime.fromisoformat(f"{ts}+00:00"), "execution_id": run, "result": "failed"} for job, ts, run in lines]
+        pq.write_table(pa.Table.from_pylist(rows), landing / name)
+
+    land("job_runs.parquet", [("a", "2026-01-05 00:00:00", "1"), ("a", "2026-01-05 00:04:59", "2"), (None, "2026-03-05 00:05:00", "3")])
+    jobs.stream_failure_counts(spark, str(landing), root)
+    land("job_runs-2.parquet", [("a", "2026-01-05 00:01:00", "4"), ("a", "2026-01-05 00:01:00", "4"), (None, "2026-03-05 00:06:00", "3"), ("a", "2026-01-05 00:02:00", None)])
+    counts = jobs.stream_failure_counts(spark, str(landing), root)
+    assert {(r.job_name, r.failures) for r in counts.collect()} == {("a", 3), (None, 1)}
+    changed = spark.read.parquet(f"{root}/counts/batch=1").collect()
+    assert [(r.job_name, r.failures) for r in changed] == [("a", 1)]
+
+
 def test_late_day_stream_survives_a_restart(spark, sf_small, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
