@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statline.functions.json import latest_per_key, localized_name, variant_text
+from statline.functions.json import localized_name, variant_text
 from statline.functions.numbers import to_double, to_whole
 from statline.functions.text import full_name
 
@@ -52,11 +52,6 @@ def college_completed_games(scoreboards: DataFrame) -> DataFrame:
     )
 
 
-def latest_boxscores(boxscores: DataFrame, key: str = "game_id") -> DataFrame:
-    """The latest valid response per game: greatest ``fetched_at``, then ``payload_id``."""
-    return latest_per_key(boxscores, [key], ["fetched_at", "payload_id"], ["payload_id", "fetched_at", "doc"])
-
-
 # ---- hockey -----------------------------------------------------------------
 
 _SKATER_FIELDS = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statline.operators import games
 from statline.operators.pitches import day_range
-from statline.sources.payloads import landed
+from statline.sources.payloads import landed, latest_landed
 
 
 def hockey_games(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def filter_completed_games(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hockey_boxscores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid hockey boxscore per game id: ``(game_id, payload_id, fetched_at, doc)``."""
-    return games.latest_boxscores(landed(spark, base_dir, "rink_boxscores"))
+    return latest_landed(spark, base_dir, "rink_boxscores", "game_id")
 
 
 def college_boxscores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest valid college boxscore per game id."""
-    return games.latest_boxscores(landed(spark, base_dir, "college_boxscores"))
+    return latest_landed(spark, base_dir, "college_boxscores", "game_id")
 
 
 def join_schedule_boxscores(spark: SparkSession, base_dir: str) -> DataFrame:

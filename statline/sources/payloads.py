@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.functions.json import is_json_object, numbers_as_text
+from statline.functions.json import is_json_object, latest_per_key, numbers_as_text
 from statline.session import read_table
 
 _HOCKEY_PLAYER = (
@@ -78,6 +78,16 @@ def landed(spark: SparkSession, base_dir: str, table: str, valid_only: bool = Tr
     return df.where("valid") if valid_only else df
 
 
+def latest_landed(spark: SparkSession, base_dir: str, table: str, key: str) -> DataFrame:
+    """The latest valid response per key, parsed: greatest ``fetched_at``, then ``payload_id``.
+
+    Responses are compared as raw text rows, so only those that stay are parsed.
+    """
+    valid = read_table(spark, base_dir, table).where(is_json_object(F.col("payload")))
+    latest = latest_per_key(valid, [key], ["fetched_at", "payload_id"], ["payload_id", "fetched_at", "payload"])
+    return latest.withColumn("doc", F.from_json("payload", SCHEMAS[table])).drop("payload")
+
+
 def payload_validity(df: DataFrame, source_table: str) -> DataFrame:
     """``(source_table, payload_id, valid)`` for every landed response row."""
     return df.select(

@@ -75,3 +75,11 @@ def test_command_line_runs_a_job(sf_tiny, tmp_path):
     subprocess.run([sys.executable, "-m", "statline", "landing_lateness_by_day", sf_tiny, "--out", str(out)],
                    capture_output=True, text=True, check=True, timeout=600)
     assert any(p.suffix == ".parquet" for p in out.iterdir())
+
+
+def test_only_the_latest_responses_are_parsed(spark, sf_small):
+    """Responses are picked as raw text; no sort or aggregate below the pick carries parsed documents."""
+    for boxscores in (games.hockey_boxscores, games.college_boxscores):
+        plan = boxscores(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+        picking = plan[plan.index("max_by"):]
+        assert "from_json" not in picking.split("\n", 1)[1] and "payload" in picking
