@@ -38,12 +38,15 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30) -> np.ndarray:
     return directions @ rotation
 
 
-def _unit() -> Column:
-    """A vector's direction in double precision; null if it can't be compared."""
-    values = F.transform("embedding", lambda x: x.cast("double"))
-    finite = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    length = F.sqrt(F.aggregate(values, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & (length > 0), F.transform(values, lambda x: x / length))
+def _with_unit(vectors: DataFrame) -> DataFrame:
+    """Rows (vec_id, label, unit): each vector's direction in double precision, null if it can't be compared."""
+    finite = F.forall("values", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    length = F.sqrt(F.aggregate("values", F.lit(0.0), lambda total, x: total + x * x))
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("finite") & (F.col("length") > 0)
+    # columns of their own, so that the length isn't worked out again for every component
+    return (vectors.select("vec_id", "label", F.transform("embedding", lambda x: x.cast("double")).alias("values"))
+            .select("*", finite.alias("finite"), length.alias("length"))
+            .select("vec_id", "label", F.when(usable, F.transform("values", lambda x: x / F.col("length"))).alias("unit")))
 
 
 def _codes(projection: np.ndarray):
@@ -98,7 +101,7 @@ def near_duplicates(spark: SparkSession, vectors: DataFrame, least_cosine: float
     Equal vectors are one node, so a group of copies costs no links.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", "embedding")
-    rows = stage(spark, rows.select("vec_id", "label", _unit().alias("unit")), "vectors")
+    rows = stage(spark, _with_unit(rows), "vectors")
     usable, alone = rows.where("unit is not null"), rows.where("unit is null").select(
         "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     # a hash picks a few more than needed, so that no task gets many more to sort
