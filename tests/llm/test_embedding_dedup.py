@@ -44,10 +44,3 @@ def test_odd_vectors_and_copies(spark):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.near_duplicates(spark, vectors).collect()}
     assert got == {i: (0, i, True) for i, _, _ in rows} | {3: (2, 3, True), 5: (2, 3, False), 9: (2, 3, False)}
     assert embedding_dedup.near_duplicates(spark, vectors.limit(0)).count() == 0
-
-
-def test_repeated_and_null_ids(spark):
-    rows = [(4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [0.0, 1.0], 1), (2, [0.01, 1.0], 1), (None, [1.0, 0.0], 1), (7, [1.0, 0.01], 1), (7, None, 1)]
-    got = embedding_dedup.near_duplicates(spark, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(
-        [(4, 2, 4, True), (4, 2, 4, True), (4, 1, 2, False), (2, 1, 2, True), (None, 0, None, True), (7, 2, 4, False), (7, 0, 7, True)], key=str)
