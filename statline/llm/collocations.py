@@ -3,7 +3,9 @@
 The occurrences of words are kept as a stored relation, sorted by document,
 piece and position.  Each level merges it with itself at neighbouring
 positions, counts the groups that this gives, and passes on only occurrences
-of frequent groups to the next longer phrases.
+of frequent groups to the next longer phrases.  Words and counts travel
+packed, many to a row, so that Spark moves few rows however many phrases
+there are.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ _KIND = np.array([2 if chr(b) in ".,;:!?\n\v\f\r" else 1 if chr(b) in " \t" else
 GAP = 0
 #: Positions that are merged and counted at once, to bound a task's memory.
 SLICE_POSITIONS = 1 << 20
+#: Word counts that a task merges before it passes them on.
+MOST_COUNTS = 1 << 19
+_NAMES = ["lang", "words", "id", "word", "n"]
 
 
 def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
@@ -68,71 +73,100 @@ def _ids(words: pa.Array, seed: int) -> np.ndarray:
     return np.maximum(_mix(sums), np.uint64(1)).view(np.int64)
 
 
+def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Word counts with one row for each word of a language."""
+    table = pa.Table.from_batches(counts).group_by(["lang", "id", "word"], use_threads=False).aggregate([("n", "sum")])
+    return table.rename_columns(["lang", "id", "word", "n"]).combine_chunks().to_batches()[0]
+
+
 def _occurrences(seed: int):
-    """(lang, text) -> (lang, words, starts): each text's words as numbers, and the places of words among them."""
+    """(lang, text) -> (lang, words): all words of some texts as numbers; and (lang, id, word, n): how often each word was seen.
+
+    Both kinds of rows have the columns of both, so that texts are split into words once.
+    """
+
+    def rows(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        merged = _merged(counts)
+        return pa.record_batch([merged["lang"], pa.nulls(merged.num_rows, pa.binary()), merged["id"], merged["word"].cast(pa.string()), merged["n"]], _NAMES)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, waiting = [], 0
         for batch in text_slices(batches):
             words, text, piece = words_of(batch.column("text"))
-            cut = np.append(False, (piece[1:] != piece[:-1]) & (text[1:] == text[:-1]))[: len(text)]
-            place = np.arange(len(text)) + np.cumsum(cut)
-            flat = np.full(len(text) + int(cut.sum()), GAP, np.int64)
-            if len(text):
-                flat[place] = _ids(words.dictionary, seed)[words.indices.to_numpy()]
-            n_words = np.bincount(text, minlength=batch.num_rows)
-            n_places = n_words + np.bincount(text[cut], minlength=batch.num_rows)
-            starts = place - np.append(0, np.cumsum(n_places))[text]
-            yield pa.record_batch([batch.column("lang"), lists(flat, n_places), lists(starts.astype(np.int32), n_words)], ["lang", "words", "starts"])
+            if not len(text):
+                continue
+            ids, index, langs = _ids(words.dictionary, seed), words.indices.to_numpy(), batch.column("lang").dictionary_encode()
+            lang = langs.indices.to_numpy()[text]
+            found, n = np.unique(lang.astype(np.int64) * len(ids) + index, return_counts=True)
+            word = pa.array(found % len(ids))
+            counts.append(pa.record_batch([langs.dictionary.take(pa.array(found // len(ids))), pa.array(ids).take(word), words.dictionary.take(word), pa.array(n)],
+                                          ["lang", "id", "word", "n"]))
+            waiting += len(found)
+            if waiting > MOST_COUNTS:
+                counts = [_merged(counts)]
+                waiting = counts[0].num_rows
+                if waiting > MOST_COUNTS // 2:
+                    yield rows(counts)
+                    counts, waiting = [], 0
+
+            order = np.argsort(lang, kind="stable")
+            lang, piece = lang[order], piece[order]
+            place = np.arange(len(order)) + np.cumsum(np.append(True, piece[1:] != piece[:-1]))
+            flat = np.full(place[-1] + 1, GAP, np.int64)
+            flat[place] = ids[index[order]]
+            first = np.flatnonzero(np.append(True, lang[1:] != lang[:-1]))
+            none = pa.nulls(len(first), pa.int64())
+            yield pa.record_batch([langs.dictionary.take(pa.array(lang[first])), _packed(flat, np.append(place[first] - 1, len(flat))),
+                                   none, pa.nulls(len(first), pa.string()), none], _NAMES)
+        if counts:
+            yield rows(counts)
 
     return of
 
 
-def _word_counts(seed: int):
-    """(lang, text) -> (lang, id, word, n), counted within slices of a task."""
+def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """64-bit numbers cut at ``bounds``, each part as bytes."""
+    offsets = (8 * bounds).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values))])
 
-    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            words, text, _ = words_of(batch.column("text"))
-            langs = batch.column("lang").dictionary_encode()
-            size = max(len(words.dictionary), 1)
-            of_word = langs.indices.to_numpy()[text].astype(np.int64) * size + words.indices.to_numpy()
-            found, n = np.unique(of_word, return_counts=True)
-            word = pa.array(found % size)
-            yield pa.record_batch([langs.dictionary.take(pa.array(found // size)), pa.array(_ids(words.dictionary, seed)).take(word),
-                                   words.dictionary.take(word).cast(pa.string()), pa.array(n.astype(np.int64))], ["lang", "id", "word", "n"])
 
-    return of
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part.as_buffer(), np.int64) for part in column])
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Rows of the relation as (lang of each row, words, length of each row, row and place of each start)."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
+    """Rows of the relation, those of one language joined while they are short."""
+    waiting: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
     for batch in batches:
-        sizes = np.cumsum(pc.list_value_length(batch.column("words")).to_numpy())
-        begin = 0
-        while begin < batch.num_rows:
-            before = sizes[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(sizes, before + SLICE_POSITIONS, "right")))
-            part = batch.slice(begin, end - begin)
-            words, starts = part.column("words"), part.column("starts")
-            length = pc.list_value_length(words).to_numpy()
-            row = np.repeat(np.arange(part.num_rows), pc.list_value_length(starts).to_numpy())
-            place = starts.flatten().to_numpy() + (np.cumsum(length) - length)[row]
-            yield part.column("lang"), words.flatten().to_numpy(), length, row, place
-            begin = end
-
-
-def _slots(langs: np.ndarray, words: np.ndarray, place: np.ndarray, size: int, n_slots: int) -> np.ndarray:
-    """The slot of each phrase of ``size`` words in a table of frequent ones."""
-    mixed = langs.copy()
-    for i in range(size):
-        mixed = (mixed ^ words[place + i].view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        for lang, words in zip(batch.column("lang").to_pylist(), batch.column("words")):
+            waiting.setdefault(lang, []).append(np.frombuffer(words.as_buffer(), np.int64).copy())
+            sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
+            full = [lang] if sizes[lang] >= SLICE_POSITIONS else list(sizes) if sum(sizes.values()) >= 4 * SLICE_POSITIONS else []
+            for name in full:
+                del sizes[name]
+                yield name, np.concatenate(waiting.pop(name))
+    for lang, parts in waiting.items():
+        yield lang, np.concatenate(parts)
+
+
+def _starts(words: np.ndarray, size: int) -> np.ndarray:
+    """The places where ``size`` words follow each other without a gap."""
+    inside = words != GAP
+    whole = inside[: max(len(words) - size + 1, 0)].copy()
+    for i in range(1, size):
+        whole &= inside[i : i + len(whole)]
+    return np.flatnonzero(whole)
+
+
+def _hashes(lang: str, words: list[np.ndarray]) -> np.ndarray:
+    """A number for each phrase, whose first words, second words and so on are given."""
+    mixed = np.full(len(words[0]), xxhash.xxh64_intdigest(lang), np.uint64)
+    for word in words:
+        mixed ^= word.view(np.uint64)
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(n_slots)).astype(np.int64)
-
-
-def _lang_numbers(langs: pa.Array) -> np.ndarray:
-    coded = langs.dictionary_encode()
-    return np.array([xxhash.xxh64_intdigest(lang) for lang in coded.dictionary.to_pylist()], np.uint64)[coded.indices.to_numpy()]
+    return mixed
 
 
 def _frequent_slots(spark: SparkSession, groups: DataFrame, size: int, most_slots: int) -> np.ndarray:
@@ -141,9 +175,11 @@ def _frequent_slots(spark: SparkSession, groups: DataFrame, size: int, most_slot
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column("phrase").flatten().to_numpy()
-            slots = _slots(_lang_numbers(batch.column("lang")), words, np.arange(batch.num_rows) * size, size, n_slots)
-            yield pa.record_batch([pa.array(slots >> 5), pa.array(np.int64(1) << (slots & 31))], ["part", "bits"])
+            langs, words = batch.column("lang").dictionary_encode(), batch.column("phrase").flatten().to_numpy().reshape(-1, size)
+            for i, lang in enumerate(langs.dictionary.to_pylist()):
+                of_lang = words[langs.indices.to_numpy() == i]
+                slots = (_hashes(lang, [of_lang[:, j].copy() for j in range(size)]) % np.uint64(n_slots)).astype(np.int64)
+                yield pa.record_batch([pa.array(slots >> 5), pa.array(np.int64(1) << (slots & 31))], ["part", "bits"])
 
     parts = groups.select("lang", "phrase").mapInArrow(of, "part long, bits long").groupBy("part").agg(F.bit_or("bits").alias("bits")).toArrow()
     found = np.zeros(n_slots // 32, np.uint32)
@@ -152,44 +188,73 @@ def _frequent_slots(spark: SparkSession, groups: DataFrame, size: int, most_slot
 
 
 def _merge_neighbours(frequent, size: int):
-    """Of phrases of ``size`` words, keep occurrences of frequent ones, and merge those that start at neighbouring places."""
+    """Of phrases of ``size`` words, keep occurrences of frequent ones, and merge those that start at neighbouring places.
+
+    What stays are the stretches of words in which every ``size + 1`` words are such a merged phrase.
+    """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
-        for langs, words, length, row, place in _slices(batches):
-            slots = _slots(_lang_numbers(langs)[row], words, place, size, 32 * len(bits))
-            kept = (bits[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
-            row, place = row[kept], place[kept]
-            # The last word of the next phrase is in this row and piece, or that phrase would not start there.
-            longer = np.append((place[1:] == place[:-1] + 1) & (row[1:] == row[:-1]), False)[: len(place)]
-            row, place = row[longer], place[longer]
-            n = np.bincount(row, minlength=len(langs))
-            starts = place - (np.cumsum(length) - length)[row]
-            batch = pa.record_batch([langs, lists(words, length), lists(starts.astype(np.int32), n)], ["lang", "words", "starts"])
-            yield batch.filter(pa.array(n > 0))
+        for lang, words in _slices(batches):
+            place = _starts(words, size)
+            slots = _hashes(lang, [words[place + i] for i in range(size)]) % np.uint64(32 * len(bits))
+            place = place[(bits[slots >> np.uint64(5)] >> (slots & np.uint64(31)).astype(np.uint32)) & 1 == 1]
+            place = place[:-1][place[1:] == place[:-1] + 1]
+            if not len(place):
+                continue
+            first = np.flatnonzero(np.append(True, place[1:] != place[:-1] + 1))
+            length = np.diff(np.append(first, len(place))) + size + 1  # a gap, then the words
+            begin = np.cumsum(length) - length
+            stretches = words[np.arange(length.sum()) + np.repeat(place[first] - 1 - begin, length)]
+            stretches[begin] = GAP
+            yield pa.record_batch([pa.array([lang]), _packed(stretches, np.array([0, len(stretches)]))], ["lang", "words"])
 
     return of
 
 
-def _phrase_counts(size: int):
-    """Rows (lang, phrase, a): how often each phrase of ``size`` words starts within a slice of a task."""
+def _tally(lang: str, words: list[np.ndarray], n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct phrases in the order of their hashes: the hashes, the phrases and how often each occurs."""
+    hashes = _hashes(lang, words)
+    order = np.argsort(hashes)
+    for exact in (False, True):
+        at, of_word = hashes[order], [word[order] for word in words]
+        new, other = at[1:] != at[:-1], np.zeros(max(len(at) - 1, 0), bool)
+        for word in of_word:
+            other |= word[1:] != word[:-1]
+        if exact or not (other & ~new).any():
+            break
+        order = np.lexsort([*words, hashes])  # different phrases share a hash
+    first = np.flatnonzero(np.append(True, other)[: len(at)])
+    counts = np.diff(np.append(first, len(at))) if n is None else np.add.reduceat(n[order], first)
+    return at[first], np.stack([word[first] for word in of_word], 1), counts
+
+
+def _phrase_counts(size: int, bits: int):
+    """Rows (lang, bucket, phrases, n): the phrases of ``size`` words in a slice of a task, dealt into ``2 ** bits`` buckets, and how often each starts there."""
+    edges = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, words, _, row, place in _slices(batches):
-            coded, names = pa.array(words).dictionary_encode(), langs.dictionary_encode()
-            code, n_codes = names.indices.to_numpy()[row].astype(np.int64), len(coded.dictionary)
-            levels = []
-            for i in range(size):  # number the phrases by their beginning and next word
-                level = pa.array(code * n_codes + coded.indices.to_numpy()[place + i]).dictionary_encode()
-                code = level.indices.to_numpy().astype(np.int64)
-                levels.append(level.dictionary.to_numpy())
-            group = np.arange(len(levels[-1]))
-            phrase = np.empty((len(group), size), np.int64)
-            for i in reversed(range(size)):
-                phrase[:, i] = coded.dictionary.to_numpy()[levels[i][group] % n_codes]
-                group = levels[i][group] // n_codes
-            yield pa.record_batch([names.dictionary.take(pa.array(group)), lists(phrase.ravel(), np.full(len(phrase), size)),
-                                   pa.array(np.bincount(code, minlength=len(phrase)))], ["lang", "phrase", "a"])
+        for lang, words in _slices(batches):
+            place = _starts(words, size)
+            if not len(place):
+                continue
+            hashes, phrases, n = _tally(lang, [words[place + i] for i in range(size)])
+            bounds = np.concatenate([[0], np.searchsorted(hashes, edges), [len(hashes)]])
+            batch = pa.record_batch([pa.array([lang] * (1 << bits)), pa.array(np.arange(1 << bits)), _packed(phrases, size * bounds), _packed(n, bounds)],
+                                    ["lang", "bucket", "phrases", "n"])
+            yield batch.filter(pa.array(np.diff(bounds) > 0))
+
+    return of
+
+
+def _frequent(size: int, least: int):
+    """Add up the counts of one bucket, and return the phrases found ``least`` times or more."""
+
+    def of(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        phrases = _unpacked(rows["phrases"]).reshape(-1, size)
+        _, phrases, n = _tally(key[0].as_py(), [phrases[:, i].copy() for i in range(size)], _unpacked(rows["n"]))
+        phrases, n = phrases[n >= least], n[n >= least]
+        return pa.table([pa.array([key[0].as_py()] * len(n), pa.string()), lists(phrases.ravel(), np.full(len(n), size)), pa.array(n)], ["lang", "phrase", "a"])
 
     return of
 
@@ -208,25 +273,28 @@ def frequent_phrases(spark: SparkSession, docs: DataFrame, most_words: int = 5,
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.col("text").cast("string").alias("text"))
     for seed in count():
-        found = texts.mapInArrow(_word_counts(seed), "lang string, id long, word string, n long")
-        words = stage(spark, found.groupBy("lang", "id", "word").agg(F.sum("n").alias("n")), "words")
+        found = stage(spark, texts.mapInArrow(_occurrences(seed), "lang string, words binary, id long, word string, n long"), "occurrences")
+        words = stage(spark, found.where("id is not null").groupBy("lang", "id", "word").agg(F.sum("n").alias("n")), "words")
         shared = words.groupBy("lang", "id").agg(F.count("*").alias("words"), F.sum("n").alias("n"))
         if shared.where((F.col("words") > 1) & (F.col("n") >= least)).isEmpty():
             break
         unstage(spark, words)
-    relation = stage(spark, texts.mapInArrow(_occurrences(seed), "lang string, words array<long>, starts array<int>"), "occurrences")
+        unstage(spark, found)
+    relation = found.where("id is null").select("lang", "words")
+    # A bucket's share of the words bounds what one task has to hold.
+    bits = min(12, max(1, ((words.agg(F.sum("n")).first()[0] or 0) // SLICE_POSITIONS).bit_length()))
     level = words.where(F.col("n") >= least).select("lang", F.array("id").alias("phrase"), F.col("n").alias("a"))
     groups = level
     for size in range(1, most_words):
         frequent = spark.sparkContext.broadcast(_frequent_slots(spark, level, size, most_slots))
         longer = stage(spark, relation.mapInArrow(_merge_neighbours(frequent, size), relation.schema), "occurrences")
-        unstage(spark, relation)
-        relation = longer
-        counts = relation.mapInArrow(_phrase_counts(size + 1), "lang string, phrase array<long>, a long")
-        level = stage(spark, counts.groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least), "phrases")
+        unstage(spark, found)
+        found = relation = longer
+        counts = relation.mapInArrow(_phrase_counts(size + 1, bits), "lang string, bucket long, phrases binary, n binary")
+        level = stage(spark, counts.groupBy("lang", "bucket").applyInArrow(_frequent(size + 1, least), "lang string, phrase array<long>, a long"), "phrases")
         groups = groups.union(level)
         frequent.unpersist()
-    unstage(spark, relation)
+    unstage(spark, found)
     return words, groups
 
 

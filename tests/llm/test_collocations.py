@@ -1,11 +1,15 @@
 """Collocations against a count of every phrase in plain Python."""
 
+import os
 import random
 import re
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from statline.llm import collocations as module
 from statline.llm.collocations import collocations
 
 
@@ -55,3 +59,27 @@ def test_matches_a_plain_count(spark):
 def test_no_documents_and_no_phrases(spark):
     assert found(spark, []) == []
     assert found(spark, [("en", "one two"), (None, None)]) == []
+
+
+def test_longer_phrases_are_sought_only_among_frequent_words(spark, monkeypatch):
+    sizes = []
+
+    def staged(session, df, label):
+        kept = stage(session, df, label)
+        if label == "occurrences":
+            sizes.append(sum(os.path.getsize(unquote(urlparse(name).path)) for name in kept.inputFiles()))
+        return kept
+
+    stage = module.stage
+    monkeypatch.setattr(module, "stage", staged)
+    rows = [("en", " ".join(f"w{text}x{i}" for i in range(5000)) + " new york city") for text in range(20)]
+    assert found(spark, rows, least=20) == brute(rows, 5, 20, 2000)
+    assert len(sizes) == 5 and max(sizes[1:]) < sizes[0] / 20
+
+
+def test_phrases_that_share_a_hash_are_counted_apart(monkeypatch):
+    monkeypatch.setattr(module, "_hashes", lambda lang, words: np.zeros(len(words[0]), np.uint64))
+    _, phrases, n = module._tally("en", [np.array([1, 2, 1, 2, 1]), np.array([5, 5, 5, 6, 5])])
+    assert dict(zip(map(tuple, phrases.tolist()), n.tolist())) == {(1, 5): 3, (2, 5): 1, (2, 6): 1}
+    _, phrases, n = module._tally("en", [np.array([2, 1, 2])], np.array([10, 20, 30]))
+    assert dict(zip(phrases[:, 0].tolist(), n.tolist())) == {1: 20, 2: 40}
