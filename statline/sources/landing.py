@@ -98,7 +98,8 @@ def read_csv_downloads(spark: SparkSession, path: str, types: dict[str, str]) ->
     cells = StructType([StructField(f"_c{i}", StringType()) for i in range(width)])
     rows = reader.schema(cells).csv(path, header=True, multiLine=True, escape='"').select("*", F.col("_metadata.file_path").alias("source_file"))
     numbers = spark.createDataFrame(list(enumerate(generations)), "generation INT, header STRING")
-    rows = rows.join(headers.join(numbers, "header").select("source_file", "generation"), "source_file")
+    # One short row per file goes to every task, so the texts are not shuffled.
+    rows = rows.join(F.broadcast(headers.join(F.broadcast(numbers), "header").select("source_file", "generation")), "source_file")
 
     def text_of(name: str) -> Column:
         places: dict[int, list[int]] = {}

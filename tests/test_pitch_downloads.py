@@ -48,3 +48,15 @@ def test_loads_once_adds_columns_and_reports(spark, tmp_path):
     assert sorted((r.game_pk, r.release_speed or 0, r.bat_speed or "") for r in stored.collect()) == [(1, 0, ""), (1, 95.0, ""), (2, 0, "71")]
     (lost,) = spark.read.parquet(f"{target}-unreadable").select("column", "text", F.element_at(F.split("source_file", "/"), -1).alias("file")).collect()
     assert tuple(lost) == ("release_speed", "fast", "a.csv")
+
+
+def test_texts_are_read_without_a_shuffle(spark, tmp_path):
+    write(tmp_path, one="game_pk,des\n1,a\n", two="des,game_pk\nb,2\n")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables far above it
+    try:
+        rows = read_csv_downloads(spark, str(tmp_path), {"game_pk": "bigint", "des": "string"})
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, rows.select("game_pk", "des").collect())) == [(1, "a"), (2, "b")]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
