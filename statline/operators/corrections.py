@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statline.operators.loads import conform, read_existing, replace_partitions
-from statline.session import stage
+from statline.session import stage, unstage
 
 
 @dataclass
@@ -47,25 +47,33 @@ def merge_newest(spark: SparkSession, batch: DataFrame, path: str, key: Sequence
     Only partitions that hold a line of the batch, before or after, are
     written.  A newer line replaces the whole older one, also when it
     belongs to another partition.  Running a batch again, for instance after
-    a crash, completes it.
+    a crash, completes it.  Whole lines are shuffled once: those of the batch
+    and of the partitions it touches.
     """
-    batch = stage(spark, newest_versions(batch, key, version_col), "batch")
     stored = read_existing(spark, path)
     if stored is None:
-        batch.write.partitionBy(partition_col).parquet(path)
-        return MergeReport(batch.count(), 0)
+        newest_versions(batch, key, version_col).write.partitionBy(partition_col).parquet(path)
+        written = read_existing(spark, path)
+        return MergeReport(0 if written is None else written.count(), 0)
     batch = conform(batch, stored.schema)
-    before = stage(spark, _matching(stored, batch, key, "left_semi"), "before")
-    both = batch.unionByName(before, allowMissingColumns=True)
-    after = stage(spark, newest_versions(both, key, version_col), "after")
-
-    parts = before.select(partition_col).union(after.select(partition_col)).distinct()
-    others = _matching(_matching(stored, parts, [partition_col], "left_semi"), after, key, "left_anti")
+    older = _matching(stored.select(*dict.fromkeys([*key, partition_col])), batch, key, "left_semi")
+    parts = {value for (value,) in batch.select(partition_col).union(older.select(partition_col)).distinct().collect()}
+    touched = F.col(partition_col).isin([value for value in parts if value is not None])
+    if None in parts:
+        touched |= F.col(partition_col).isNull()
+
+    both = batch.withColumn("_stored", F.lit(False)).unionByName(
+        stored.where(touched).withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    # of equal lines the stored one stays, as _stored is the last column
+    rest = [c for c in both.columns if c not in (version_col, "_stored")]
+    newest = both.groupBy(*key).agg(F.max(F.struct(version_col, *rest, "_stored")).alias("_newest"), F.bool_or("_stored").alias("_known"))
     # the written copy doesn't depend on the partitions that it replaces
-    content = stage(spark, after.unionByName(others, allowMissingColumns=True), "partitions")
-    replace_partitions(content, path, partition_col)
-    for (value,) in _matching(parts, content, [partition_col], "left_anti").collect():  # all lines moved elsewhere
+    content = stage(spark, newest.select("_newest.*", "_known"), "partitions")
+    lines = content.select(*[c for c in both.columns if c != "_stored"])
+    replace_partitions(lines, path, partition_col)
+    for value in parts - {value for (value,) in lines.select(partition_col).distinct().collect()}:  # all lines moved elsewhere
         folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-        content.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
-    cols = before.columns
-    return MergeReport(after.count() - before.count(), before.exceptAll(after.select(*cols)).count())
+        lines.limit(0).drop(partition_col).write.mode("overwrite").parquet(f"{path}/{partition_col}={folder}")
+    report = content.agg(F.count_if(~F.col("_known")), F.count_if(F.col("_known") & ~F.col("_stored"))).first()
+    unstage(spark, content)
+    return MergeReport(*report)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff_results
+from statline.operators import corrections
 from statline.operators.corrections import MergeReport, merge_newest
 from statline.plans import pitches as P
 
@@ -132,3 +133,22 @@ def test_corrections_replace_whole_lines_in_any_order(spark, tmp_path):
         rows = spark.read.schema(schema).parquet(path).select("id", "day", "landed", "speed").collect()
         assert sorted(map(tuple, rows), key=str) == [(1, "a", 1, 90.0), (2, "a", 2, None), (3, None, 2, 93.0), (None, "a", 1, 1.0)]
     assert reports == {"forth": [MergeReport(3, 0), MergeReport(1, 1), MergeReport(0, 0)], "back": [MergeReport(3, 0), MergeReport(1, 0)]}
+
+
+def test_a_merge_stages_each_line_of_touched_days_once(spark, tmp_path, monkeypatch):
+    staged = []
+
+    def counted(session, df, label):
+        kept = stage(session, df, label)
+        staged.append(kept.count())
+        return kept
+
+    stage = corrections.stage
+    monkeypatch.setattr(corrections, "stage", counted)
+    schema = "id int, day string, landed int"
+    path = str(tmp_path / "merged")
+    assert merge_newest(spark, spark.createDataFrame([], schema), str(tmp_path / "empty"), ["id"], "landed", "day") == MergeReport(0, 0)
+    merge_newest(spark, spark.createDataFrame([(i, "abc"[i % 3], 1) for i in range(30)], schema), path, ["id"], "landed", "day")
+    assert merge_newest(spark, spark.createDataFrame([(0, "b", 2), (99, "b", 2)], schema), path, ["id"], "landed", "day") == MergeReport(1, 1)
+    assert staged == [21]  # ten lines of a, ten of b and the new one; none of c
+    assert spark.read.parquet(path).groupBy("day").count().orderBy("day").collect() == [("a", 9), ("b", 12), ("c", 10)]
