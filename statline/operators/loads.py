@@ -124,8 +124,11 @@ def _per_date(dates: DataFrame) -> DataFrame:
 
 
 def skip_loaded_dates(batch: DataFrame, loaded: DataFrame, date_col: str) -> DataFrame:
-    """Batch rows whose date is not loaded; rows with a NULL date always pass."""
-    return batch.join(loaded, date_col, "left_anti")
+    """Batch rows whose date is not loaded; rows with a NULL date always pass.
+
+    Every task gets the loaded dates, one short row per calendar date, so the batch is not shuffled.
+    """
+    return batch.join(F.broadcast(loaded.select(date_col).distinct()), date_col, "left_anti")
 
 
 def first_batch_per_date(batch: DataFrame, date_col: str, order_col: str) -> DataFrame:

@@ -101,7 +101,7 @@ def anti_join_loaded_dates(spark: SparkSession, base_dir: str, cutoff=None) -> D
     """Lines published after ``cutoff`` whose game date no line published by then has."""
     p = _pitches(spark, base_dir)
     cut = F.lit(_as_date(cutoff) if cutoff is not None else landed_midpoint(p))
-    target = p.where(F.col("landed_date") <= cut).select("game_date").distinct()
+    target = p.where(F.col("landed_date") <= cut)
     batch = p.where(F.col("landed_date") > cut)
     return loads.skip_loaded_dates(batch, target, "game_date").select(*batch.columns)
 
@@ -112,7 +112,7 @@ def loaded_keys(spark: SparkSession, base_dir: str, cutoff=None) -> DataFrame:
     cut = F.lit(_as_date(cutoff) if cutoff is not None else landed_midpoint(p))
     target = p.where(F.col("landed_date") <= cut).select("game_date")
     batch = p.where(F.col("landed_date") > cut).select("game_date")
-    return target.join(batch.distinct(), "game_date", "left_semi").distinct()
+    return target.distinct().join(F.broadcast(batch.distinct()), "game_date", "left_semi")
 
 
 # ---- loads --------------------------------------------------------------------

@@ -152,3 +152,12 @@ def test_a_merge_stages_each_line_of_touched_days_once(spark, tmp_path, monkeypa
     assert merge_newest(spark, spark.createDataFrame([(0, "b", 2), (99, "b", 2)], schema), path, ["id"], "landed", "day") == MergeReport(1, 1)
     assert staged == [21]  # ten lines of a, ten of b and the new one; none of c
     assert spark.read.parquet(path).groupBy("day").count().orderBy("day").collect() == [("a", 9), ("b", 12), ("c", 10)]
+
+
+def test_days_are_skipped_without_a_shuffle_of_the_lines(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables far above it
+    try:
+        plan = P.anti_join_loaded_dates(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
