@@ -29,9 +29,11 @@ _KIND = np.array([2 if chr(b) in ".,;:!?\n\v\f\r" else 1 if chr(b) in " \t" else
 #: Ends a piece in the relation's lists of words.
 GAP = 0
 #: Positions that are merged and counted at once, to bound a task's memory.
-SLICE_POSITIONS = 1 << 20
+SLICE_POSITIONS = 1 << 19
+#: Positions in a row of the relation, about: Spark hands rows to a task by the thousand.
+ROW_POSITIONS = 256
 #: Word counts that a task merges before it passes them on.
-MOST_COUNTS = 1 << 19
+MOST_COUNTS = 1 << 18
 _NAMES = ["lang", "words", "id", "word", "n"]
 
 
@@ -110,11 +112,11 @@ def _occurrences(seed: int):
                     counts, waiting = [], 0
 
             order = np.argsort(lang, kind="stable")
-            lang, piece = lang[order], piece[order]
+            lang, text, piece = lang[order], text[order], piece[order]
             place = np.arange(len(order)) + np.cumsum(np.append(True, piece[1:] != piece[:-1]))
             flat = np.full(place[-1] + 1, GAP, np.int64)
             flat[place] = ids[index[order]]
-            first = np.flatnonzero(np.append(True, lang[1:] != lang[:-1]))
+            first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
             none = pa.nulls(len(first), pa.int64())
             yield pa.record_batch([langs.dictionary.take(pa.array(lang[first])), _packed(flat, np.append(place[first] - 1, len(flat))),
                                    none, pa.nulls(len(first), pa.string()), none], _NAMES)
@@ -142,7 +144,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
         for lang, words in zip(batch.column("lang").to_pylist(), batch.column("words")):
             waiting.setdefault(lang, []).append(np.frombuffer(words.as_buffer(), np.int64).copy())
             sizes[lang] = sizes.get(lang, 0) + len(waiting[lang][-1])
-            full = [lang] if sizes[lang] >= SLICE_POSITIONS else list(sizes) if sum(sizes.values()) >= 4 * SLICE_POSITIONS else []
+            full = [lang] if sizes[lang] >= SLICE_POSITIONS else list(sizes) if sum(sizes.values()) >= 2 * SLICE_POSITIONS else []
             for name in full:
                 del sizes[name]
                 yield name, np.concatenate(waiting.pop(name))
@@ -207,7 +209,8 @@ def _merge_neighbours(frequent, size: int):
             begin = np.cumsum(length) - length
             stretches = words[np.arange(length.sum()) + np.repeat(place[first] - 1 - begin, length)]
             stretches[begin] = GAP
-            yield pa.record_batch([pa.array([lang]), _packed(stretches, np.array([0, len(stretches)]))], ["lang", "words"])
+            row = begin[np.append(True, np.diff(begin // ROW_POSITIONS) > 0)]
+            yield pa.record_batch([pa.array([lang] * len(row)), _packed(stretches, np.append(row, len(stretches)))], ["lang", "words"])
 
     return of
 
