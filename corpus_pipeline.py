@@ -9,15 +9,20 @@ from statline.llm import decontamination, pii, sentencepiece_codec, simhash, tox
 from statline.session import read_table, stage, unstage
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """Each row as one column, next to its text, so that it passes through an operator unchanged."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def _parted(docs: DataFrame) -> DataFrame:
+    """Each row as its text and one column of all else, so that both pass through an operator unchanged, and the text once."""
+    return docs.select(F.struct("*").dropFields("text").alias("row"), "text")
+
+
+def _joined(parted: DataFrame, docs: DataFrame) -> DataFrame:
+    """Rows with the columns of ``docs`` again."""
+    return parted.select("row.*", "text").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are toxic with a probability of one half or more."""
     model = toxicity.train_on_documents(spark, docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(_whole_rows(docs), model, carry="row").where("score < 0.5").select("row.*")
+    return _joined(toxicity.score(_parted(docs), model, carry="row", keep_text=True).where("score < 0.5"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold 10 words in a row of a benchmark item."""
-    found = decontamination.find_benchmark_passages(_whole_rows(docs), read_table(spark, sf_dir, "benchmark"), window=10, carry="row")
-    return found.where("n_hit = 0").select("row.*")
+    found = decontamination.find_benchmark_passages(_parted(docs), read_table(spark, sf_dir, "benchmark"), window=10, carry="row", keep_text=True)
+    return _joined(found.where("n_hit = 0"), docs)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

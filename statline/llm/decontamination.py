@@ -147,14 +147,14 @@ def _mark(matcher: Matcher, keep: list[str]):
     return of
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, carry: str = "doc_id") -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, carry: str = "doc_id", keep_text: bool = False) -> DataFrame:
     """Which words of each document lie in a passage of ``window`` words that a benchmark item has, too.
 
     Takes docs (text, and the column ``carry``, which is handed through) and
     benchmark (item_id, text); an item of fewer words is searched as a whole.
     Case of A-Z and all ASCII characters but letters and digits are ignored.
     Returns ``carry``, n_words, n_hit and items (ids as text, sorted) for
-    every row.  Texts that are null or have no words match nothing.  An item
+    every row, and its text if ``keep_text``.  Texts that are null or have no words match nothing.  An item
     without an id marks words, but isn't listed.  A benchmark of more than
     ``BLOCK_WORDS`` words is searched in blocks, each with tables of bounded
     size, that add to one another's findings.
@@ -167,7 +167,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         matcher = Matcher([(row.item_id, row.text.encode()) for row in part], window)
-        result = found.select("carried", "n_words", "n_hit", "items") if block == blocks - 1 else found
+        result = found.select("carried", *["text"] * keep_text, "n_words", "n_hit", "items") if block == blocks - 1 else found
         found = found.mapInArrow(_mark(matcher, result.columns), result.schema)
     return found.withColumnRenamed("carried", carry)
 

@@ -142,16 +142,17 @@ def _fit(toxic: np.ndarray, found: list[list[int]], changes: list[list[list[int]
     return {feature: float(w) for feature, w in zip(vocabulary, weights) if abs(w) > 1e-4}, bias
 
 
-def score(docs: DataFrame, model: Model, carry: str = "doc_id") -> DataFrame:
-    """(carry, text) -> (carry, score) for every row; a null text scores as an empty one."""
+def score(docs: DataFrame, model: Model, carry: str = "doc_id", keep_text: bool = False) -> DataFrame:
+    """(carry, text) -> (carry, score) for every row, and its text if ``keep_text``; a null text scores as an empty one."""
+    kept = ["carried", "text"] if keep_text else ["carried"]
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             scores = [model.score(text) for text in utf8(batch.column("text"))]
-            yield pa.record_batch([batch.column("carried"), pa.array(scores, pa.float64())], ["carried", "score"])
+            yield pa.record_batch([*map(batch.column, kept), pa.array(scores, pa.float64())], [*kept, "score"])
 
     texts = docs.select(F.col(carry).alias("carried"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(of, texts.select("carried").schema.add("score", "double")).withColumnRenamed("carried", carry)
+    return texts.mapInArrow(of, texts.select(kept).schema.add("score", "double")).withColumnRenamed("carried", carry)
 
 
 def train_on_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, max_texts: int = 20_000) -> Model:

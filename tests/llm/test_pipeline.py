@@ -24,3 +24,12 @@ def test_near_duplicates_are_dropped_by_row(spark):
     got = corpus_pipeline.drop_near_duplicates(spark, docs, "")
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()), key=str) == sorted([(1, text), (2, other), (3, "alone"), (None, "no id")], key=str)
+
+
+def test_texts_pass_through_operators_once(spark):
+    """The other columns travel beside the text; all come back in their order."""
+    rows = [(1, "one", "a"), (2, None, "b"), (None, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    parted = corpus_pipeline._parted(docs)
+    assert parted.columns == ["row", "text"] and parted.schema["row"].dataType.names == ["doc_id", "lang"]
+    assert list(map(tuple, corpus_pipeline._joined(parted, docs).collect())) == rows
