@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from statline.llm.arrow import lists, text_slices
+from statline.llm.arrow import lists, release_memory, small_batches, text_slices
 from statline.session import read_table, stage, unstage
 
 _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
@@ -148,8 +148,12 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray
             for name in full:
                 del sizes[name]
                 yield name, np.concatenate(waiting.pop(name))
-    for lang, parts in waiting.items():
+                release_memory()
+    while waiting:
+        lang, parts = waiting.popitem()
         yield lang, np.concatenate(parts)
+        del parts
+        release_memory()
 
 
 def _starts(words: np.ndarray, size: int) -> np.ndarray:
@@ -254,6 +258,7 @@ def _frequent(size: int, least: int):
     """Add up the counts of one bucket, and return the phrases found ``least`` times or more."""
 
     def of(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        release_memory()  # of the bucket before
         phrases = _unpacked(rows["phrases"]).reshape(-1, size)
         _, phrases, n = _tally(key[0].as_py(), [phrases[:, i].copy() for i in range(size)], _unpacked(rows["n"]))
         phrases, n = phrases[n >= least], n[n >= least]
@@ -313,7 +318,8 @@ def collocations(spark: SparkSession, docs: DataFrame, most_words: int = 5, leas
     (all words of the language) and score.  A null text is empty and a null
     language is ``und``; repeated rows count each time.
     """
-    words, groups = frequent_phrases(spark, docs, most_words, least)
+    with small_batches(spark):
+        words, groups = frequent_phrases(spark, docs, most_words, least)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     phrases = groups.where(F.size("phrase") > 1)
     part = F.explode(F.array(F.expr("slice(phrase, 1, size(phrase) - 1)"), F.expr("slice(phrase, 2, size(phrase) - 1)")))

@@ -83,3 +83,13 @@ def test_phrases_that_share_a_hash_are_counted_apart(monkeypatch):
     assert dict(zip(map(tuple, phrases.tolist()), n.tolist())) == {(1, 5): 3, (2, 5): 1, (2, 6): 1}
     _, phrases, n = module._tally("en", [np.array([2, 1, 2])], np.array([10, 20, 30]))
     assert dict(zip(phrases[:, 0].tolist(), n.tolist())) == {1: 20, 2: 40}
+
+
+def test_rows_reach_python_in_small_batches(spark, monkeypatch):
+    setting, stage, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", module.stage, []
+    monkeypatch.setattr(module, "stage", lambda *args: seen.append(int(spark.conf.get(setting))) or stage(*args))
+    before = spark.conf.get(setting)
+    docs = spark.createDataFrame([("en", "red fox")] * 3, "lang string, text string")
+    assert collocations(spark, docs, most_words=2, least=2).count() == 1
+    assert seen and max(seen) <= 1000
+    assert spark.conf.get(setting) == before
