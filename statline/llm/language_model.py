@@ -28,7 +28,6 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statline.llm.arrow import text_slices
-from statline.session import read_table, stage
+from statline.llm.arrow import release_memory, small_batches, text_slices
+from statline.session import read_table, stage, unstage
 
 #: Each context of a spelling has a table of 2 ** SLOT_BITS pairs of counts, whatever the corpus.
 SLOT_BITS = 18
@@ -289,18 +288,6 @@ def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(group.astype(np.int32)), pa.array(counts[group].astype(np.int64))], ["group", "n"])
 
 
-@contextmanager
-def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
-    """Let the jobs inside send texts to Python in small batches, each of which is held several times on its way."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, rows)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broadcast, np.ndarray]:
     """(tables, weights) learned from all rows, which ``blocks`` turns into symbols and how often each occurs."""
     size = contexts << slot_bits
@@ -423,7 +410,8 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     parts = docs.rdd.getNumPartitions()
     texts = docs.select(F.col("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
                         F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(max(1, parts))).alias("bucket")).repartition("bucket")
-    vocabulary = stage(spark, texts.groupBy("bucket").applyInArrow(_vocabulary, "bucket long, word binary, n long"), "vocabulary")
+    with small_batches(spark):
+        vocabulary = stage(spark, texts.groupBy("bucket").applyInArrow(_vocabulary, "bucket long, word binary, n long"), "vocabulary")
     counts = stage(spark, vocabulary.groupBy("word").agg(F.sum("n").alias("n")), "words")
     ends = docs.where(training).count()
     known = counts.where("n > 0")
@@ -432,7 +420,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     seen = known.union(spark.createDataFrame([(b"", ends)], "word binary, n long").where("n > 0"))
     tables, weights, code = fit_spelling(seen)
     training_texts = docs.where(training).select(F.col("text").cast("string").alias("text"))
-    with _small_batches(spark):
+    with small_batches(spark):
         order_tables, order_weights, group_code, group_tokens = fit_order(training_texts, seen)
 
     def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -445,6 +433,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
     whole = tokens + 0.5 * (distinct + 1)
 
     def score(texts: pa.Table, words: pa.Table) -> pa.Table:
+        release_memory()  # of the bucket before
         starts, numbers, distinct_words = _tokens(texts["text"])
         order = pc.index_in(distinct_words, value_set=words["word"].combine_chunks()).to_numpy(zero_copy_only=False).astype(np.int64)
         n, cost = words["n"].to_numpy()[order], words["cost"].to_numpy()[order]
@@ -469,8 +458,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
         return pa.table({"doc_id": texts["doc_id"], "training": texts["training"]} | columns)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.groupBy("bucket").cogroup(costs.groupBy("bucket")).applyInArrow(
+    scores = texts.groupBy("bucket").cogroup(costs.groupBy("bucket")).applyInArrow(
         score, f"doc_id {kind}, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
+    with small_batches(spark):
+        scores = stage(spark, scores, "scores")
+    unstage(spark, vocabulary)
+    unstage(spark, counts)
+    return scores
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -69,3 +69,13 @@ def test_known_words_are_priced_by_the_words_before(spark):
 
 def test_an_empty_table(spark):
     assert language_model.score_texts(spark, spark.createDataFrame([], "doc_id long, text string"), "true").count() == 0
+
+
+def test_texts_reach_python_in_small_batches(spark, monkeypatch):
+    setting, stage, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", language_model.stage, {}
+    monkeypatch.setattr(language_model, "stage", lambda s, df, label: seen.update({label: int(spark.conf.get(setting))}) or stage(s, df, label))
+    before = spark.conf.get(setting)
+    docs = spark.createDataFrame([(1, "red fox"), (2, "red dog")], "doc_id long, text string")
+    assert language_model.score_texts(spark, docs, "true").count() == 2
+    assert seen["vocabulary"] <= 1000 and seen["scores"] <= 1000
+    assert spark.conf.get(setting) == before
