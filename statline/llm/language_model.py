@@ -28,6 +28,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,8 @@ BLOCK = 2048
 ORDER_SLOT_BITS, ORDER_CONTEXTS, GROUP_BITS = 20, 3, 16
 #: Words in their places coded at once, unless a single text has more.
 ORDER_BLOCK = 1 << 15
+#: Places whose slots are counted at once, since each time takes a pass over the tables.
+COUNTED = 1 << 21
 #: Slots of a table that a task sends at once.
 SLOTS_SENT = 1 << 17
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -84,17 +87,30 @@ class _Bits:
 
     slot_bits = SLOT_BITS
 
+    @cached_property
+    def order(self) -> np.ndarray:
+        """All places by falling length of their code, then by its start.
+
+        Those that have a certain bit then come first, and neighbours mostly share their slots in the first context's table.
+        """
+        start = self.codes >> np.maximum(self.lengths - 10, 0)
+        return np.argsort((63 - self.lengths << 10 | start).astype(np.uint16), kind="stable")
+
     def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each bit of the code: the places whose bytes have it, the bit there, and its slot in every context's table."""
-        places, codes, lengths, contexts = np.arange(len(self.codes)), self.codes, self.lengths, np.stack(self.contexts)
+        codes, lengths, contexts = self.codes[self.order], self.lengths[self.order], np.stack([context[self.order] for context in self.contexts])
         tables = np.arange(len(contexts))[:, None] << self.slot_bits
-        for k in range(int(lengths.max())):
-            longer = lengths > k
-            if not longer.all():
-                places, codes, lengths, contexts = places[longer], codes[longer], lengths[longer], contexts[:, longer]
-            rest = lengths - k
-            node = ((1 << k) | (codes >> rest)).astype(np.uint64) * _ODD[0]
-            yield places, codes >> (rest - 1) & 1, ((contexts ^ node) * _ODD[1] >> np.uint64(64 - self.slot_bits)).astype(np.int64) + tables
+        having = len(lengths) - np.cumsum(np.bincount(lengths))
+        for k in range(len(having) - 1):
+            n = having[k]
+            rest = lengths[:n] - k
+            node = ((1 << k) | (codes[:n] >> rest)).view(np.uint64) * _ODD[0]
+            slots = contexts[:, :n] ^ node
+            slots *= _ODD[1]
+            slots >>= np.uint64(64 - self.slot_bits)
+            slots = slots.view(np.int64)
+            slots += tables
+            yield self.order[:n], codes[:n] >> (rest - 1) & 1, slots
 
 
 class Coded(_Bits):
@@ -108,21 +124,21 @@ class Coded(_Bits):
         self.codes, self.lengths, self.first = code[0][data], code[1][data], first
         place = np.arange(len(data)) - first[self.word]
         sums = np.append(np.uint64(0), np.cumsum(_mixed(data.astype(np.uint64) * np.uint64(65537) + place.astype(np.uint64) + np.uint64(1))))
+        before = [np.where(place >= back, np.roll(data, back), 0).astype(np.uint64) for back in range(1, max(SUFFIXES) + 1)]
         self.contexts = []
         for i, length in enumerate((*SUFFIXES, None)):
             if length is None:
                 seen = sums[:-1] - sums[first][self.word]
             else:
                 seen = np.minimum(place, length).astype(np.uint64)
-                for back in range(1, length + 1):
-                    before = np.where(place >= back, np.roll(data, back), 0).astype(np.uint64)
-                    seen = seen * np.uint64(263) + before
+                for byte in before[:length]:
+                    seen = seen * np.uint64(263) + byte
             self.contexts.append(_mixed(seen + _ODD[1] // np.uint64(i + 1)))
 
 
 def names_of(words: pa.Array) -> np.ndarray:
     """64-bit hashes of words."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False)), np.uint64, len(words))
 
 
 def groups_of(names: np.ndarray) -> np.ndarray:
@@ -159,11 +175,43 @@ def _predictions(zeros: np.ndarray, ones: np.ndarray, contexts: int) -> tuple[np
     return np.log((ones + np.float32(0.3)) / (zeros + np.float32(0.3))), gates.ravel()
 
 
+def _shared_gate(gates: np.ndarray, contexts: int, slots: int) -> np.int8 | None:
+    """The gate that every place takes if all slots of the last context open the same, as they do once they have filled up."""
+    last = gates.reshape(-1, contexts, slots)[:, -1]
+    return last[0, 0] if 0 < last.min() == last.max() else None
+
+
+def _highest(gates: np.ndarray, slots: np.ndarray) -> np.ndarray | np.int8:
+    """The highest gate that the slots of each place open, or just one if it is the same for all.
+
+    Any gate of a later context is above those of earlier ones.
+    """
+    found = gates.take(slots[-1])
+    for shorter in slots[-2::-1]:
+        closed = np.flatnonzero(found == 0)
+        if not len(closed):
+            break
+        found[closed] = gates.take(shorter[closed])
+    return found if found.min() < found.max() else found[0]
+
+
 def _mix(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The weighted sum of predictions and the gate's constant; weights by context, then by place."""
     return np.clip(np.einsum("ij,ij->j", inputs, weights[:-1]) + weights[-1], -30, 30)
 
 
+def _mix_by_gate(inputs: np.ndarray, weights: np.ndarray, gate: np.ndarray | np.int8) -> np.ndarray:
+    """The same, with weights by context, then by gate, and the gate of each place or of all."""
+    if np.ndim(gate):
+        return _mix(inputs, weights.take(gate, axis=1))
+    *factors, constant = weights[:, gate]
+    mixed = inputs[0] * factors[0]
+    for row, factor in zip(inputs[1:], factors[1:]):
+        mixed += row * factor
+    mixed += constant
+    return np.clip(mixed, -30, 30, out=mixed)
+
+
 def first_weights(contexts: int) -> np.ndarray:
     """Weights (gates, contexts + 1) before any learning."""
     weights = np.full((1 + contexts * len(STEPS), contexts + 1), 0.25)
@@ -171,8 +219,33 @@ def first_weights(contexts: int) -> np.ndarray:
     return weights
 
 
-def learn_weights(blocks: Iterator[tuple[_Bits, np.ndarray]], tables: np.ndarray, contexts: int) -> np.ndarray:
-    """Weights (gates, contexts + 1), refined after each bit of each block of (symbols, how often each occurs)."""
+def count_slots(blocks: Iterator[tuple[_Bits, np.ndarray | None]], contexts: int, slot_bits: int) -> np.ndarray:
+    """How often each slot has had a bit of 0, and of 1, in all blocks of (symbols, how often each occurs or None for once)."""
+    tables = np.zeros((contexts, 2 << slot_bits))
+    first = np.arange(contexts)[:, None] << slot_bits
+    waiting, places_waiting = [], 0
+
+    def add() -> None:
+        times = None if waiting[0][1] is None else np.concatenate([times for _, times in waiting])
+        for i, table in enumerate(tables):
+            table += np.bincount(np.concatenate([slots[i] for slots, _ in waiting]), times, len(table))
+        waiting.clear()
+
+    for coded, times in blocks:
+        for places, bit, slots in coded.bits():
+            slots += (bit << slot_bits) - first
+            waiting.append((slots, None if times is None else times[places]))
+            places_waiting += len(places)
+            if places_waiting >= COUNTED:
+                add()
+                places_waiting = 0
+    if waiting:
+        add()
+    return tables.reshape(contexts, 2, -1).swapaxes(0, 1).reshape(2, -1)
+
+
+def learn_weights(blocks: Iterator[tuple[_Bits, np.ndarray | None]], tables: np.ndarray, contexts: int) -> np.ndarray:
+    """Weights (gates, contexts + 1), refined after each bit of each block of (symbols, how often each occurs or None for once)."""
     weights = first_weights(contexts)
     gates = len(weights)
     seen = np.zeros(gates)
@@ -180,20 +253,27 @@ def learn_weights(blocks: Iterator[tuple[_Bits, np.ndarray]], tables: np.ndarray
     without = [_predictions(np.maximum(tables[0] - (1 - bit), 0), np.maximum(tables[1] - bit, 0), contexts) for bit in np.float32([0, 1])]
     inputs_without, gates_without = (np.concatenate(found) for found in zip(*without))
     del without
+    shared = _shared_gate(gates_without, contexts, tables.shape[1] // contexts)
     for coded, times in blocks:
-        shares = np.sqrt(times)
+        shares = None if times is None else np.sqrt(times)[coded.order]
         for places, bit, slots in coded.bits():
-            share, slots = shares[places], slots + bit * tables.shape[1]
-            inputs, gate = inputs_without.take(slots), gates_without.take(slots).max(axis=0)
-            guess = 1 / (1 + np.exp(-_mix(inputs, weights.T.astype(np.float32).take(gate, axis=1))))
-            error = (bit - guess) * share
-            total = np.bincount(gate, share, gates)
-            size = np.bincount(gate, share * (np.einsum("ij,ij->j", inputs, inputs) + 1), gates)
-            seen += total > 0
-            step = 4 / np.maximum(size, 1e-9) / np.sqrt(np.maximum(seen / 8, 1))
-            for i in range(contexts):
-                weights[:, i] += step * np.bincount(gate, error * inputs[i], gates)
-            weights[:, -1] += step * np.bincount(gate, error, gates)
+            slots += bit * tables.shape[1]
+            inputs, gate = inputs_without.take(slots, mode="clip"), _highest(gates_without, slots) if shared is None else shared
+            guess = 1 / (1 + np.exp(-_mix_by_gate(inputs, weights.T.astype(np.float32), gate)))
+            error, square = bit - guess, np.einsum("ij,ij->j", inputs, inputs) + 1
+            if shares is not None:
+                error *= shares[: len(places)]
+                square *= shares[: len(places)]
+            if np.ndim(gate):
+                gate = gate.astype(np.intp)
+                size = np.bincount(gate, square, gates)
+                change = np.stack([*(np.bincount(gate, error * row, gates) for row in inputs), np.bincount(gate, error, gates)], axis=1)
+            else:
+                size, change = np.zeros(gates), np.zeros(weights.shape)
+                size[gate] = square.sum(dtype=float)
+                change[gate] = *np.einsum("ij,j->i", inputs, error), error.sum()
+            seen += size > 0
+            weights += (4 / np.maximum(size, 1e-9) / np.sqrt(np.maximum(seen / 8, 1)))[:, None] * change
     return weights
 
 
@@ -203,17 +283,21 @@ class Mixer:
     def __init__(self, tables: np.ndarray, weights: np.ndarray):
         self.predictions, self.gates = _predictions(*tables.astype(np.float32), weights.shape[1] - 1)
         self.weights = weights.T.astype(np.float32)
+        self.shared_gate = _shared_gate(self.gates, weights.shape[1] - 1, len(self.gates) // (weights.shape[1] - 1))
 
     def logs(self, coded: _Bits) -> np.ndarray:
         """The natural logarithm of each symbol's probability."""
         total, inverse = np.zeros(len(coded.codes)), np.ones(len(coded.codes))
         for k, (places, bit, slots) in enumerate(coded.bits(), 1):
-            mixed = _mix(self.predictions.take(slots), self.weights.take(self.gates.take(slots).max(axis=0), axis=1))
-            inverse[places] *= 1 + np.exp((mixed * (1 - 2 * bit).astype(np.float32)).astype(np.float64))
+            mixed = _mix_by_gate(self.predictions.take(slots, mode="clip"), self.weights, _highest(self.gates, slots) if self.shared_gate is None else self.shared_gate)
+            mixed *= 1 - 2 * bit.astype(np.float32)
+            inverse[: len(places)] *= 1 + np.exp(mixed).astype(np.float64)
             if k % 16 == 0:  # before the product can overflow
                 total -= np.log(inverse)
                 inverse[:] = 1
-        return total - np.log(inverse)
+        logs = np.empty(len(total))
+        logs[coded.order] = total - np.log(inverse)
+        return logs
 
 
 class Speller(Mixer):
@@ -268,7 +352,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             part = batch.slice(start, BLOCK)
-            yield part.column("word").to_pylist(), part.column("n").to_numpy(zero_copy_only=False)
+            yield part.column("word").to_numpy(zero_copy_only=False).tolist(), part.column("n").to_numpy(zero_copy_only=False)
 
 
 def _count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -293,11 +377,7 @@ def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broa
     size = contexts << slot_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(2 * size)
-        for coded, times in blocks(batches):
-            for places, bit, slots in coded.bits():
-                np.add.at(tables, (slots + bit * size).ravel(), np.tile(times[places], contexts))
-        zeros, ones = tables.reshape(2, size)
+        zeros, ones = count_slots(blocks(batches), contexts, slot_bits)
         for first in range(0, size, SLOTS_SENT):
             slot = first + np.flatnonzero(zeros[first : first + SLOTS_SENT] + ones[first : first + SLOTS_SENT])
             yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(zeros[slot].astype(np.float32)), pa.array(ones[slot].astype(np.float32))], ["slot", "zeros", "ones"])
@@ -314,7 +394,7 @@ def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broa
         def counted():
             nonlocal n
             for coded, times in blocks(batches):
-                n += len(times)
+                n += len(coded.codes)
                 yield coded, times
 
         weights = learn_weights(counted(), shared.value, contexts)
@@ -354,8 +434,7 @@ def fit_order(texts: DataFrame, words: DataFrame) -> tuple[Broadcast, np.ndarray
             starts, numbers, words = _tokens(pa.chunked_array([batch.column("text")]))
             names = names_of(words)
             for low, high in _spans(starts):
-                coded = Ordered(names[numbers[starts[low] : starts[high]]], starts[low + 1 : high + 1] - starts[low], code)
-                yield coded, np.ones(len(coded.codes))
+                yield Ordered(names[numbers[starts[low] : starts[high]]], starts[low + 1 : high + 1] - starts[low], code), None
 
     # each task sends tables of its own, so there are no more tasks than cores
     return *_learn(texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism), blocks, ORDER_CONTEXTS, ORDER_SLOT_BITS), code, counts
