@@ -47,19 +47,29 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, bounded by rows and by bytes of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], text: str = "text", release_after: int = 0) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, bounded by rows and by bytes of text.
+
+    Freed memory returns to the system whenever more than ``release_after`` bytes of text have passed.
+    """
+    passed = 0
     for batch in batches:
         start = taken = 0
         for row, size in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
             if row > start and (taken + size > SLICE_BYTES or row - start >= SLICE_ROWS):
                 yield batch.slice(start, row - start)
-                release_memory()
+                passed += taken
+                if passed >= release_after:
+                    release_memory()
+                    passed = 0
                 start, taken = row, 0
             taken += size
         if batch.num_rows:
             yield batch.slice(start)
-            release_memory()
+            passed += taken
+            if passed >= release_after:
+                release_memory()
+                passed = 0
 
 
 def lists(values: np.ndarray, lengths: list[int] | np.ndarray) -> pa.ListArray:

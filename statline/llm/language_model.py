@@ -10,7 +10,10 @@ occurrence itself out.  There are two such models.
 One predicts each word in its place.  Words are dealt to groups by a hash, and
 the group's code gives frequent groups few bits.  Its contexts are none, which
 makes the frequency of words one of the predictions, the word before, and the
-two words before.  Within its group, a word gets a share by its frequency.
+two words before.  The code is read in digits of four bits.  A context's hash
+leads to the counts of all 16 digits, from which those of each bit follow, so
+that memory is read once in four bits.  Within its group, a word gets a share
+by its frequency.
 
 The other spells words that training has not seen, byte by byte with an end
 mark; its contexts are the word's last bytes and all of it so far.  The bits of
@@ -53,10 +56,12 @@ GATES = 1 + CONTEXTS * len(STEPS)
 BLOCK = 2048
 #: The same for words in their places: contexts of 0, 1 and 2 words before, and groups that words are dealt to.
 ORDER_SLOT_BITS, ORDER_CONTEXTS, GROUP_BITS = 20, 3, 16
+#: Bits of a digit of the groups' code.
+DIGIT_BITS = 4
 #: Words in their places coded at once, unless a single text has more.
 ORDER_BLOCK = 1 << 15
-#: Places whose slots are counted at once, since each time takes a pass over the tables.
-COUNTED = 1 << 21
+#: Bytes of text after which freed memory returns to the system.
+RELEASE_AFTER = 16 << 20
 #: Slots of a table that a task sends at once.
 SLOTS_SENT = 1 << 17
 _ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
@@ -67,18 +72,24 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(29))) * _ODD[1]
 
 
-def byte_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(codes, lengths in bits) of all bytes, or groups of words, by Huffman's method from how often each occurs."""
+def byte_code(counts: np.ndarray, digit_bits: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """(codes, lengths in bits) of all bytes, or groups of words, by Huffman's method from how often each occurs.
+
+    Lengths are multiples of ``digit_bits``, for which one less than the number of counts must be a multiple of one less than that of digits.
+    """
     shares = counts / max(counts.sum(), 1) + 1e-6  # those that don't occur get a code too, and none gets over 40 bits
     heap = [(share, byte, [byte]) for byte, share in enumerate(shares.tolist())]
     heapq.heapify(heap)
     codes, lengths = np.zeros((2, len(counts)), np.int64)
-    for node in range(len(counts), 2 * len(counts) - 1):
-        low, high = heapq.heappop(heap), heapq.heappop(heap)
-        codes[high[2]] |= 1 << lengths[high[2]]
-        members = low[2] + high[2]
-        lengths[members] += 1
-        heapq.heappush(heap, (low[0] + high[0], node, members))
+    node = len(counts)
+    while len(heap) > 1:
+        merged = [heapq.heappop(heap) for _ in range(1 << digit_bits)]
+        for digit, (_, _, members) in enumerate(merged):
+            codes[members] |= digit << lengths[members]
+        members = sum((members for _, _, members in merged), [])
+        lengths[members] += digit_bits
+        heapq.heappush(heap, (sum(share for share, _, _ in merged), node, members))
+        node += 1
     return codes, lengths
 
 
@@ -149,11 +160,9 @@ def groups_of(names: np.ndarray) -> np.ndarray:
 END = np.uint64(xxhash.xxh3_64_intdigest(b""))
 
 
-class Ordered(_Bits):
+class Ordered:
     """All words of some texts in their places, with an end token after each text; contexts don't reach into other texts."""
 
-    slot_bits = ORDER_SLOT_BITS
-
     def __init__(self, names: np.ndarray, ends: np.ndarray, code: tuple[np.ndarray, np.ndarray]):
         names = np.insert(names, ends, END)
         self.groups = groups_of(names)
@@ -162,6 +171,22 @@ class Ordered(_Bits):
         two = np.where(one == END, END, np.append(END, one[:-1]))
         self.contexts = [_mixed(seen + _ODD[1] // np.uint64(i + 1)) for i, seen in enumerate((np.zeros_like(one), one, one * np.uint64(263) + two))]
 
+    def digits(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each digit of the code: the places whose groups have it, and its slot in every context's table."""
+        order = np.argsort((63 - self.lengths).astype(np.uint8), kind="stable")
+        lengths, contexts = self.lengths[order], np.stack([context[order] for context in self.contexts])
+        codes = (1 << lengths | self.codes[order]) << 60 - lengths  # all start at the same bit, with a 1 before it
+        tables = np.arange(len(contexts))[:, None] << ORDER_SLOT_BITS
+        for k in range(0, lengths[0], DIGIT_BITS):
+            n = np.searchsorted(-lengths, -k)
+            slots = contexts[:, :n] ^ (codes[:n] >> 60 - k).view(np.uint64) * _ODD[0]
+            slots *= _ODD[1]
+            slots >>= np.uint64(64 - ORDER_SLOT_BITS + DIGIT_BITS)
+            slots <<= np.uint64(DIGIT_BITS)
+            slots = slots.view(np.int64)
+            slots += tables + (codes[:n] >> 60 - DIGIT_BITS - k & (1 << DIGIT_BITS) - 1)
+            yield order[:n], slots
+
 
 def _predictions(zeros: np.ndarray, ones: np.ndarray, contexts: int) -> tuple[np.ndarray, np.ndarray]:
     """For all slots: (predictions in the logistic domain, gates that their counts open).
@@ -223,24 +248,12 @@ def count_slots(blocks: Iterator[tuple[_Bits, np.ndarray | None]], contexts: int
     """How often each slot has had a bit of 0, and of 1, in all blocks of (symbols, how often each occurs or None for once)."""
     tables = np.zeros((contexts, 2 << slot_bits))
     first = np.arange(contexts)[:, None] << slot_bits
-    waiting, places_waiting = [], 0
-
-    def add() -> None:
-        times = None if waiting[0][1] is None else np.concatenate([times for _, times in waiting])
-        for i, table in enumerate(tables):
-            table += np.bincount(np.concatenate([slots[i] for slots, _ in waiting]), times, len(table))
-        waiting.clear()
-
     for coded, times in blocks:
         for places, bit, slots in coded.bits():
             slots += (bit << slot_bits) - first
-            waiting.append((slots, None if times is None else times[places]))
-            places_waiting += len(places)
-            if places_waiting >= COUNTED:
-                add()
-                places_waiting = 0
-    if waiting:
-        add()
+            added = 1.0 if times is None else times[places].astype(float)
+            for table, row in zip(tables, slots):
+                np.add.at(table, row, added)
     return tables.reshape(contexts, 2, -1).swapaxes(0, 1).reshape(2, -1)
 
 
@@ -333,8 +346,14 @@ def with_repeats(words: np.ndarray, costs: np.ndarray) -> float:
     if len(words) < 4:
         return float(costs.sum())
     context = np.append([-1, -2], words[:-2] * (words.max() + 1) + words[1:-1])
-    order = np.argsort(context, kind="stable")
-    again = context[order[1:]] == context[order[:-1]]
+    if context.max() < (1 << 62) // len(words):  # sorting numbers that end in the place is faster than a stable sort
+        context, order = np.divmod(np.sort(context * len(words) + np.arange(len(words))), len(words))
+    else:
+        order = np.argsort(context, kind="stable")
+        context = context[order]
+    again = context[1:] == context[:-1]
+    if not again.any():
+        return float(costs.sum())
     at, before = order[1:][again], order[:-1][again]
     guessed, right = np.zeros((2, len(words)), bool)
     guessed[at], right[at] = True, words[at] == words[before]
@@ -348,6 +367,112 @@ def with_repeats(words: np.ndarray, costs: np.ndarray) -> float:
     return float(costs.sum())
 
 
+#: Each digit's bits as 1 and -1, packed like the predictions of DigitTables.
+_SIGNS = np.float32([[1 if digit >> bit & 1 else -1 for bit in range(DIGIT_BITS)][::-1] for digit in range(1 << DIGIT_BITS)]).view(np.complex128).ravel()
+
+
+class DigitTables:
+    """What the counts of digits say about each bit of a digit.
+
+    A slot holds a prediction for each of its digit's bits: the logarithm of
+    the odds that the bit is as it is, given those before it.  They are packed
+    in one value of 16 bytes, so that one look-up reads all.
+    """
+
+    def __init__(self, counts: np.ndarray, left_out: int = 0):
+        """``left_out`` is 1 if each looked-up digit should not count itself, else 0."""
+        self.packed = np.empty(len(counts), np.complex128)
+        self.gates = np.empty((len(counts), DIGIT_BITS), np.int8)
+        size = 1 << ORDER_SLOT_BITS
+        for i in range(ORDER_CONTEXTS):
+            own = slice(i * size, (i + 1) * size)
+            predictions = self.packed[own].view(np.float32).reshape(size, DIGIT_BITS)
+            shared = counts[own]  # of all digits that have the same bits up to this one
+            for bit in reversed(range(DIGIT_BITS)):
+                pairs = shared.reshape(-1, 2)
+                before = pairs[:, 0] + pairs[:, 1]
+                odds = np.log((np.maximum(pairs - left_out, 0) + np.float32(0.3)) / (pairs[:, ::-1] + np.float32(0.3)))
+                steps = sum((before - left_out >= step).astype(np.int8) for step in STEPS)
+                gates = np.where(steps > 0, steps + np.int8(len(STEPS) * i), np.int8(0))
+                digits = size // len(shared)
+                predictions.reshape(-1, digits, DIGIT_BITS)[:, :, bit] = odds.reshape(-1, 1)
+                self.gates[own].reshape(-1, 2 * digits, DIGIT_BITS)[:, :, bit] = gates[:, None]
+                shared = before
+        last = self.gates[-size:]
+        self.shared_gate = last[0, 0] if 0 < last.min() == last.max() else None
+        self.gates = self.gates.view(np.int32).ravel()
+
+    def look_up(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray | np.int8]:
+        """(predictions by context, with the gate's constant last, for all bits of each place; their gates or the one of all)."""
+        found = np.empty((len(slots) + 1, slots.shape[1]), np.complex128)
+        self.packed.take(slots, mode="clip", out=found[:-1])
+        _SIGNS.take(slots[0] & (1 << DIGIT_BITS) - 1, mode="clip", out=found[-1])
+        gate = self.shared_gate
+        if gate is None:
+            gate = self.gates.take(slots, mode="clip").view(np.int8).max(axis=0)
+        return found.view(np.float32), gate
+
+
+def _mix_bits(inputs: np.ndarray, weights: np.ndarray, gate: np.ndarray | np.int8) -> np.ndarray:
+    """The logarithm of the odds that each bit is as it is; weights by context, then by gate."""
+    if np.ndim(gate):
+        mixed = np.einsum("ij,ij->j", inputs, weights.take(gate, axis=1))
+    else:
+        mixed = inputs[0] * weights[0, gate]
+        for row, factor in zip(inputs[1:], weights[1:, gate]):
+            mixed += row * factor
+    return np.clip(mixed, -30, 30, out=mixed)
+
+
+def count_digits(blocks: Iterator[tuple[Ordered, None]]) -> np.ndarray:
+    """How often each slot has had its digit, in one row."""
+    counts = np.zeros(ORDER_CONTEXTS << ORDER_SLOT_BITS, np.int64)
+    for coded, _ in blocks:
+        for _, slots in coded.digits():
+            np.add.at(counts, slots.ravel(), np.int64(1))
+    return counts[None]
+
+
+def learn_order_weights(blocks: Iterator[tuple[Ordered, None]], counts: np.ndarray) -> np.ndarray:
+    """Weights (gates, contexts + 1), refined after each digit of each block."""
+    weights = first_weights(ORDER_CONTEXTS)
+    gates = len(weights)
+    seen = np.zeros(gates)
+    tables = DigitTables(counts[0], left_out=1)
+    for coded, _ in blocks:
+        for _, slots in coded.digits():
+            inputs, gate = tables.look_up(slots)
+            missed = 1 / (1 + np.exp(_mix_bits(inputs, weights.T.astype(np.float32), gate)))
+            if np.ndim(gate):
+                gate = gate.astype(np.intp)
+                size = np.bincount(gate, np.einsum("ij,ij->j", inputs, inputs), gates)
+                change = np.stack([np.bincount(gate, missed * row, gates) for row in inputs], axis=1)
+            else:
+                size, change = np.zeros(gates), np.zeros(weights.shape)
+                size[gate] = np.einsum("ij,ij->", inputs, inputs)
+                change[gate] = np.einsum("ij,j->i", inputs, missed)
+            seen += size > 0
+            weights += (4 / np.maximum(size, 1e-9) / np.sqrt(np.maximum(seen / 8, 1)))[:, None] * change
+    return weights
+
+
+class OrderMixer:
+    """What groups of words cost in their places, by learned counts and weights."""
+
+    def __init__(self, counts: np.ndarray, weights: np.ndarray):
+        self.tables, self.weights = DigitTables(counts[0]), weights.T.astype(np.float32)
+
+    def logs(self, coded: Ordered) -> np.ndarray:
+        """The natural logarithm of the probability of each place's group."""
+        logs = np.zeros(len(coded.codes))
+        for places, slots in coded.digits():
+            inputs, gate = self.tables.look_up(slots)
+            inverse = np.exp(-_mix_bits(inputs, self.weights, gate)) + 1
+            pairs = inverse[::2] * inverse[1::2]
+            logs[places] -= np.log(pairs[::2].astype(np.float64) * pairs[1::2])
+        return logs
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
@@ -372,20 +497,24 @@ def _count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch([pa.array(group.astype(np.int32)), pa.array(counts[group].astype(np.int64))], ["group", "n"])
 
 
-def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broadcast, np.ndarray]:
-    """(tables, weights) learned from all rows, which ``blocks`` turns into symbols and how often each occurs."""
+def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int, kinds: tuple[str, ...], count_blocks, learn_blocks) -> tuple[Broadcast, np.ndarray]:
+    """(tables, weights) learned from all rows, which ``blocks`` turns into symbols and how often each occurs.
+
+    ``count_blocks`` counts ``kinds`` of events in each slot, and ``learn_blocks`` learns weights from these tables.
+    """
     size = contexts << slot_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zeros, ones = count_slots(blocks(batches), contexts, slot_bits)
+        counts = count_blocks(blocks(batches))
         for first in range(0, size, SLOTS_SENT):
-            slot = first + np.flatnonzero(zeros[first : first + SLOTS_SENT] + ones[first : first + SLOTS_SENT])
-            yield pa.record_batch([pa.array(slot.astype(np.int32)), pa.array(zeros[slot].astype(np.float32)), pa.array(ones[slot].astype(np.float32))], ["slot", "zeros", "ones"])
-
-    sums = rows.mapInArrow(count, "slot int, zeros float, ones float").groupBy("slot").agg(
-        F.sum("zeros").cast("float").alias("zeros"), F.sum("ones").cast("float").alias("ones")).toArrow()
-    tables = np.zeros((2, size), np.float32)
-    tables[:, sums["slot"].to_numpy()] = sums["zeros"].to_numpy(), sums["ones"].to_numpy()
+            slot = first + np.flatnonzero(counts[:, first : first + SLOTS_SENT].any(axis=0))
+            yield pa.record_batch([pa.array(slot.astype(np.int32)), *(pa.array(row[slot].astype(np.float32)) for row in counts)], ["slot", *kinds])
+
+    sums = rows.mapInArrow(count, ", ".join(["slot int", *(f"{kind} float" for kind in kinds)])).groupBy("slot").agg(
+        *(F.sum(kind).cast("float").alias(kind) for kind in kinds)).toArrow()
+    tables = np.zeros((len(kinds), size), np.float32)
+    for table, kind in zip(tables, kinds):
+        table[sums["slot"].to_numpy()] = sums[kind].to_numpy()
     shared = rows.sparkSession.sparkContext.broadcast(tables)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -397,7 +526,7 @@ def _learn(rows: DataFrame, blocks, contexts: int, slot_bits: int) -> tuple[Broa
                 n += len(coded.codes)
                 yield coded, times
 
-        weights = learn_weights(counted(), shared.value, contexts)
+        weights = learn_blocks(counted(), shared.value)
         if n:
             yield pa.record_batch([pa.array(range(weights.size), pa.int32()), pa.array(weights.ravel()), pa.array(np.full(weights.size, float(n)))], ["i", "weight", "n"])
 
@@ -419,7 +548,8 @@ def fit_spelling(words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndar
             coded = Coded(block, code)
             yield coded, times[coded.word].astype(float)
 
-    return *_learn(words, blocks, CONTEXTS, SLOT_BITS), code
+    return *_learn(words, blocks, CONTEXTS, SLOT_BITS, ("zeros", "ones"), lambda found: count_slots(found, CONTEXTS, SLOT_BITS),
+                   lambda found, tables: learn_weights(found, tables, CONTEXTS)), code
 
 
 def fit_order(texts: DataFrame, words: DataFrame) -> tuple[Broadcast, np.ndarray, tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -427,17 +557,19 @@ def fit_order(texts: DataFrame, words: DataFrame) -> tuple[Broadcast, np.ndarray
     counts = np.zeros(1 << GROUP_BITS, np.int64)
     for group, n in words.mapInArrow(_count_groups, "group int, n long").groupBy("group").agg(F.sum("n")).collect():
         counts[group] = n
-    code = byte_code(counts)
+    code = byte_code(counts, DIGIT_BITS)
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Ordered, np.ndarray]]:
-        for batch in text_slices(batches):
-            starts, numbers, words = _tokens(pa.chunked_array([batch.column("text")]))
-            names = names_of(words)
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Ordered, None]]:
+        for batch in text_slices(batches, release_after=RELEASE_AFTER):
+            counted, words = _split(batch.column("text"))
+            starts = np.append(0, np.cumsum(counted))
+            names = names_of(words.dictionary.cast(pa.binary()))[words.indices.to_numpy()]
             for low, high in _spans(starts):
-                yield Ordered(names[numbers[starts[low] : starts[high]]], starts[low + 1 : high + 1] - starts[low], code), None
+                yield Ordered(names[starts[low] : starts[high]], starts[low + 1 : high + 1] - starts[low], code), None
 
     # each task sends tables of its own, so there are no more tasks than cores
-    return *_learn(texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism), blocks, ORDER_CONTEXTS, ORDER_SLOT_BITS), code, counts
+    return *_learn(texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism), blocks, ORDER_CONTEXTS, ORDER_SLOT_BITS,
+                   ("digits",), count_digits, learn_order_weights), code, counts
 
 
 def _spans(starts: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -449,20 +581,26 @@ def _spans(starts: np.ndarray) -> Iterator[tuple[int, int]]:
         low = high
 
 
+def _split(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """(how many words each text has; all words)."""
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = found.flatten()
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves blanks
+    before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
+    offsets = found.offsets.to_numpy()
+    return np.diff(before[offsets - offsets[0]]), words.filter(real).dictionary_encode()
+
+
 def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """(where each text's words start, and the last ones' end; each word's number; the distinct words).
 
     Texts are split a few megabytes at a time, as their separate words take many times the room of their numbers.
     """
     counts, coded = [np.zeros(1, np.int64)], [pa.array([], pa.string()).dictionary_encode()]
-    for part in text_slices(pa.table({"text": texts}).to_batches()):
-        found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(part.column("text"), "")))
-        words = found.flatten()
-        real = pc.greater(pc.binary_length(words), 0)  # white space at either end of a text leaves blanks
-        before = np.append(0, np.cumsum(real.to_numpy(zero_copy_only=False)))
-        offsets = found.offsets.to_numpy()
-        counts.append(np.diff(before[offsets - offsets[0]]))
-        coded.append(words.filter(real).dictionary_encode())
+    for part in text_slices(pa.table({"text": texts}).to_batches(), release_after=RELEASE_AFTER):
+        found, words = _split(part.column("text"))
+        counts.append(found)
+        coded.append(words)
     coded = pa.chunked_array(coded).unify_dictionaries()
     numbers = np.concatenate([chunk.indices.to_numpy() for chunk in coded.chunks])
     return np.cumsum(np.concatenate(counts)), numbers, coded.chunk(0).dictionary.cast(pa.binary())
@@ -518,7 +656,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: str) -> DataFram
         n, cost = words["n"].to_numpy()[order], words["cost"].to_numpy()[order]
         base = np.log10((n + 0.5) / whole) if whole else np.zeros(len(n))
         base_end = math.log10((ends + 0.5) / whole)
-        mixer, names = Mixer(order_tables.value, order_weights), names_of(distinct_words)
+        mixer, names = OrderMixer(order_tables.value, order_weights), names_of(distinct_words)
         sizes = pc.fill_null(pc.binary_length(texts["text"]), 0).to_pylist()
         rows = []
         for low, high in _spans(starts):

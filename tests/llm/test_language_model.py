@@ -50,6 +50,29 @@ def test_each_byte_has_a_code_that_starts_no_other():
         assert not any(after.startswith(before) for before, after in zip(written, written[1:]))
 
 
+def test_a_code_of_digits_starts_no_other():
+    counts = np.random.default_rng(4).integers(0, 1000, 1 << 12) ** 3
+    codes, lengths = language_model.byte_code(counts, language_model.DIGIT_BITS)
+    written = sorted(format(code, f"0{length}b") for code, length in zip(codes, lengths))
+    assert not (lengths % language_model.DIGIT_BITS).any()
+    assert not any(after.startswith(before) for before, after in zip(written, written[1:]))
+
+
+def test_words_in_their_places_read_memory_once_in_a_digit():
+    """All groups have probabilities that sum to one, after no more look-ups than the code has digits."""
+    rng = np.random.default_rng(5)
+    code = language_model.byte_code(rng.integers(0, 1000, 1 << language_model.GROUP_BITS) ** 3, language_model.DIGIT_BITS)
+    groups = np.arange(1 << language_model.GROUP_BITS, dtype=np.uint64)
+    names = groups << np.uint64(64 - language_model.GROUP_BITS)
+    for fewest in (0, 50):  # with a gate for each place, and with one for all
+        counts = rng.integers(fewest, 90, (1, language_model.ORDER_CONTEXTS << language_model.ORDER_SLOT_BITS)).astype(np.float32)
+        mixer = language_model.OrderMixer(counts, rng.normal(0.2, 0.1, language_model.first_weights(language_model.ORDER_CONTEXTS).shape))
+        coded = language_model.Ordered(names, np.array([len(names)]), code)
+        coded.contexts = [np.full_like(context, context[5]) for context in coded.contexts]  # all groups after the same words
+        assert len(list(coded.digits())) == code[1].max() // language_model.DIGIT_BITS
+        assert math.isclose(np.exp(mixer.logs(coded))[:-1].sum(), 1, rel_tol=1e-4)
+
+
 def test_beats_word_frequencies_on_held_out_documents(spark, sf_small):
     got = [r for r in language_model.document_scores(spark, sf_small).collect() if r.held_out]
     assert all(zlib.crc32(str(r.doc_id).encode()) % 5 == 1 for r in got)
